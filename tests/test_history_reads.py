@@ -1,0 +1,26 @@
+"""History and snapshot queries against their reference SQL."""
+
+from __future__ import annotations
+
+import pytest
+
+from quotelake.plans import history_reads, snapshot_reads, sql
+from tests.compare import duck, rows_of_duck, rows_of_spark, same_bag
+
+QUERIES = {
+    name: getattr(history_reads, name, None) or getattr(snapshot_reads, name)
+    for name in ["last_two_prices", "newest_price", "previous_price", "current_previous",
+                 "latest_change", "pct_change_series", "hourly_prices", "ohlc_bars",
+                 "retry_duplicates", "current_prices", "price_history", "volume_comparison",
+                 "freshness", "stale_pairs", "pct_change", "rolling_volatility"]
+}
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+@pytest.mark.parametrize("scale", ["small_dir", "mid_dir"])
+def test_matches_reference_sql(spark, request, name, scale):
+    tables_dir = request.getfixturevalue(scale)
+    got = rows_of_spark(QUERIES[name](spark, tables_dir))
+    want = rows_of_duck(duck(tables_dir), sql.load(name))
+    ok, why = same_bag(got, want)
+    assert ok, why
