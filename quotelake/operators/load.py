@@ -20,6 +20,7 @@ key and payload text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -46,7 +47,7 @@ class GoldState:
 @dataclass
 class LoadResult:
     appended: DataFrame
-    """History rows this load appended."""
+    """History rows this load appended, with their delivery window."""
     state: GoldState
     """Gold after the load."""
     quarantined: DataFrame
@@ -92,10 +93,17 @@ def upsert(base: DataFrame, updates: DataFrame, columns: list[str]) -> DataFrame
     return kept.select(*columns).unionByName(updates.select(*columns))
 
 
-def load(state: GoldState, new_rows: DataFrame, loaded_at) -> LoadResult:
-    """Apply one load of loadable quotes (with arrival columns) to Gold."""
+def load(state: GoldState, new_rows: DataFrame, loaded_at,
+         persist: Callable[[DataFrame, str], DataFrame] | None = None) -> LoadResult:
+    """Apply one load of loadable quotes (with arrival columns) to Gold.
+
+    ``persist`` materializes the sequenced rows once (they feed several
+    outputs); without it they are recomputed per output.
+    """
     stamp = instant(loaded_at)
     seq = sequence(new_rows, max_load_seq(state.history), loaded_at)
+    if persist is not None:
+        seq = persist(seq, "sequenced")
     touched = seq.select("pair").distinct()
     candidate = state.history.select(*HISTORY_COLUMNS).unionByName(seq.select(*HISTORY_COLUMNS))
     scored = hist.with_change(hist.current_previous(candidate)).join(touched, "pair", "left_semi")
@@ -103,14 +111,16 @@ def load(state: GoldState, new_rows: DataFrame, loaded_at) -> LoadResult:
     accepted = seq.join(blocked, "pair", "left_anti")
     quarantined = (seq.join(blocked, "pair", "left_semi")
                    .select("object_key", "batch_id", "pair",
-                           F.lit("change").alias("stage"), F.lit(CHANGE_OVERFLOW).alias("reason")))
-    appended = accepted.select(*HISTORY_COLUMNS)
+                           F.lit("change").alias("stage"), F.lit(CHANGE_OVERFLOW).alias("reason"),
+                           "landed_at"))
+    appended = accepted.select(*HISTORY_COLUMNS, "batch_id")
     current_updates = (last_arrival(accepted, CURRENT_COLUMNS[:-1] + ARRIVAL)
                        .withColumn("updated_at", stamp))
     changed = (scored.where(~F.col("overflow"))
                .withColumn("calculated_at", stamp).select(*CHANGE_COLUMNS))
     new_state = GoldState(
-        history=state.history.select(*HISTORY_COLUMNS).unionByName(appended),
+        history=state.history.select(*HISTORY_COLUMNS).unionByName(
+            appended.select(*HISTORY_COLUMNS)),
         current=upsert(state.current, current_updates, CURRENT_COLUMNS),
         change=upsert(state.change, changed, CHANGE_COLUMNS),
     )

@@ -94,13 +94,20 @@ def latest_per_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return last_arrival(loadable_rows(spark, tables_dir), fields).select(*fields)
 
 
+def history_records(spark: SparkSession, tables_dir: str,
+                    loaded_at=params.LOAD_TIME) -> DataFrame:
+    """History records of the loadable quotes with their delivery window."""
+    after = max_load_seq(tables.history_base(spark, tables_dir))
+    seq = sequence(loadable_rows(spark, tables_dir, loaded_at), after, loaded_at)
+    return seq.select("load_seq", "pair", "price", "volume_24h", "extracted_at", "inserted_at",
+                      "batch_id")
+
+
 def history_project(spark: SparkSession, tables_dir: str,
                     loaded_at=params.LOAD_TIME) -> DataFrame:
     """Loadable quotes as history records: ``load_seq`` above the stored
     history and rising in arrival order, ``inserted_at`` the load time."""
-    after = max_load_seq(tables.history_base(spark, tables_dir))
-    seq = sequence(loadable_rows(spark, tables_dir, loaded_at), after, loaded_at)
-    return seq.select("load_seq", "pair", "price", "volume_24h", "extracted_at", "inserted_at")
+    return history_records(spark, tables_dir, loaded_at).drop("batch_id")
 
 
 def empty_batch_guard(spark: SparkSession, tables_dir: str) -> DataFrame:

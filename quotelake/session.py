@@ -10,12 +10,15 @@ UTC = "UTC"
 
 
 def build_session(app_name: str = "quotelake", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  small_partitions: bool = False) -> SparkSession:
     """A session configured the way the pipeline expects.
 
     Adaptive execution is on so that shuffle partitions are coalesced or split
     at run time and skewed joins are rebalanced; the session time zone is UTC
-    because every stored instant is UTC.
+    because every stored instant is UTC.  ``small_partitions`` lets adaptive
+    execution keep many small shuffle partitions, which keeps all local
+    threads busy when a small table is written into many folders.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -28,6 +31,8 @@ def build_session(app_name: str = "quotelake", master: str | None = None,
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if small_partitions:
+        builder = builder.config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
     return builder.getOrCreate()
 
 
@@ -42,13 +47,14 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The cluster's shared checkpoint folder.
 
     Jobs that persist intermediate tables or streaming checkpoints put them
     under this folder so that any executor and a restarted driver can read
-    them.  It must be configured by whoever owns the cluster.
+    them.  It is ``spark.checkpoint.dir`` as configured for the cluster, or
+    the folder set on the context with ``setCheckpointDir``.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for "
@@ -56,6 +62,14 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
+    """Use ``fallback`` as the checkpoint folder only when none is set
+    (local runs and tests); a cluster's own setting always wins."""
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        spark.sparkContext.setCheckpointDir(fallback)
+    return shared_root(spark)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"

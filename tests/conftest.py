@@ -11,7 +11,7 @@ import tempfile
 
 import pytest
 
-from quotelake.session import build_session
+from quotelake.session import build_session, ensure_checkpoint_dir
 
 
 def data_root() -> str:
@@ -22,8 +22,7 @@ def data_root() -> str:
 def spark():
     session = build_session("quotelake-tests", master="local[4]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="quotelake-tests-"))
+    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="quotelake-tests-"))
     yield session
     session.stop()
 
