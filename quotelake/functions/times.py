@@ -40,3 +40,10 @@ def minutes_between(later: Column, earlier: Column) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """(later - earlier) in seconds as a double, exact to the microsecond."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
+
+
+def window_end(batch_id: Column, origin: str, minutes: int) -> Column:
+    """End instant of delivery window ``batch_id``: origin + (id + 1) x
+    ``minutes``; window 0 starts at ``origin`` (UTC)."""
+    start = F.unix_micros(F.lit(origin).cast("timestamp"))
+    return F.timestamp_micros(start + (batch_id + 1) * F.lit(minutes * 60_000_000))

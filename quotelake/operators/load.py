@@ -94,14 +94,16 @@ def upsert(base: DataFrame, updates: DataFrame, columns: list[str]) -> DataFrame
 
 
 def load(state: GoldState, new_rows: DataFrame, loaded_at,
-         persist: Callable[[DataFrame, str], DataFrame] | None = None) -> LoadResult:
+         persist: Callable[[DataFrame, str], DataFrame] | None = None,
+         after: int | None = None) -> LoadResult:
     """Apply one load of loadable quotes (with arrival columns) to Gold.
 
     ``persist`` materializes the sequenced rows once (they feed several
-    outputs); without it they are recomputed per output.
+    outputs); without it they are recomputed per output.  ``after`` is the
+    highest ``load_seq`` so far, read from the history when not given.
     """
     stamp = instant(loaded_at)
-    seq = sequence(new_rows, max_load_seq(state.history), loaded_at)
+    seq = sequence(new_rows, max_load_seq(state.history) if after is None else after, loaded_at)
     if persist is not None:
         seq = persist(seq, "sequenced")
     touched = seq.select("pair").distinct()

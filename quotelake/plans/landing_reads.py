@@ -45,6 +45,11 @@ def silver_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver.normalize(_landings(spark, tables_dir))
 
 
+def payload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct landing Silver refuses, with the first failing reason."""
+    return silver.refused(decoded_landings(spark, tables_dir))
+
+
 def pair_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver quotes of the pairs currently tracked (exact match)."""
     tracked = tables.pairs(spark, tables_dir).where(F.col("tracked")).select("pair")
@@ -308,3 +313,19 @@ def missing_slots(spark: SparkSession, tables_dir: str, start: str = params.SPAN
         "pair", F.coalesce("filled_slots", F.lit(0)).cast("long").alias("filled_slots"),
         F.when(F.col("_last").isNull(), n_slots)
         .otherwise(F.greatest(F.col("_inner"), tail)).cast("long").alias("longest_gap"))
+
+
+def change_after_each_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the load window by window on top of the stored history and
+    record each loaded pair's percent-change row after every window."""
+    from quotelake.functions import change
+    from quotelake.operators import sequence
+
+    rows = loadable_rows(spark, tables_dir)
+    state = sequence.state_candidates(hist.last_two(tables.history_base(spark, tables_dir)))
+    replayed = sequence.replay(state, sequence.window_candidates(rows), refuse_overflow=False)
+    cur, prev = F.col("price"), F.col("price_previous")
+    return (replayed.where(F.col("kind") == "change")
+            .where(~change.pct_overflows(cur, prev))
+            .select("batch_id", "pair", cur.alias("price_current"), prev.alias("price_previous"),
+                    change.pct_change(cur, prev).alias("pct_change")))

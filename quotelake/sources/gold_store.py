@@ -7,7 +7,9 @@ Layout under one root folder::
     quarantine/version=<v>/    landings refused by load v
     current/version=<v>/       current quotes after load v
     change/version=<v>/        percent-change rows after load v
-    loads/version=<v>/         the delivery windows load v committed (written last)
+    top_two/version=<v>/       each pair's two newest history rows after load v
+    loads/version=<v>/         the delivery windows load v committed and the
+                               highest load_seq so far (written last)
 
 A load never overwrites what readers are reading: snapshot v is written from
 snapshot v-1 into its own folder.  The ``loads`` entry is the commit: readers
@@ -15,7 +17,8 @@ only see history, quarantine and snapshots of committed versions.  A load
 that stopped before its commit is redone under the same version number and
 overwrites its own partial folders, so nothing is appended twice; a window
 already committed is skipped by later loads, so replaying it changes
-nothing.
+nothing.  The small ``top_two`` table is the state an incremental load needs
+to recompute percent changes without reading the whole history.
 """
 
 from __future__ import annotations
@@ -26,12 +29,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotelake.operators.load import GoldState, LoadResult
-from quotelake.schemas import CHANGE, CURRENT, HISTORY, QUARANTINE
+from quotelake.operators import history as hist
+from quotelake.operators.load import GoldState
+from quotelake.schemas import CHANGE, CURRENT, HISTORY, QUARANTINE, column_names
 
 BASE_WINDOW = -1
 LOADS = T.StructType([T.StructField("batch_id", T.LongType()),
+                      T.StructField("max_seq", T.LongType()),
                       T.StructField("version", T.LongType())])
+TOP_TWO = T.StructType([T.StructField("pair", T.StringType()),
+                        T.StructField("load_seq", T.LongType()),
+                        T.StructField("price", HISTORY["price"].dataType),
+                        T.StructField("extracted_at", T.TimestampType())])
+
+
+def _missing(err: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err)
 
 
 @dataclass
@@ -53,15 +66,26 @@ class GoldStore:
     def loads(self) -> DataFrame:
         return self.spark.read.schema(LOADS).parquet(self._path("loads"))
 
-    def version(self) -> int | None:
-        """The newest committed version, None before the store is seeded."""
+    def head(self) -> tuple[int, int] | None:
+        """(newest committed version, highest load_seq), None before the
+        store is seeded.  One tiny aggregate over the commit entries."""
         try:
-            row = self.loads().agg(F.max("version").alias("v")).first()
-        except Exception as err:  # the folder does not exist yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            row = self.loads().agg(F.max("version").alias("v"), F.max("max_seq").alias("s")).first()
+        except Exception as err:
+            if _missing(err):
                 return None
             raise
-        return None if row is None or row["v"] is None else int(row["v"])
+        if row is None or row["v"] is None:
+            return None
+        return int(row["v"]), int(row["s"] or 0)
+
+    def version(self) -> int | None:
+        h = self.head()
+        return None if h is None else h[0]
+
+    def max_seq(self) -> int:
+        h = self.head()
+        return 0 if h is None else h[1]
 
     def loaded_windows(self) -> DataFrame:
         return self.loads().select("batch_id").distinct()
@@ -74,13 +98,18 @@ class GoldStore:
         schema = T.StructType(QUARANTINE.fields + [T.StructField("version", T.LongType())])
         return self._committed(self.spark.read.schema(schema).parquet(self._path("quarantine")))
 
-    def current(self, version: int | None = None) -> DataFrame:
+    def _snapshot(self, name: str, schema: T.StructType, version: int | None) -> DataFrame:
         v = self.version() if version is None else version
-        return self.spark.read.schema(CURRENT).parquet(self._path(f"current/version={v}"))
+        return self.spark.read.schema(schema).parquet(self._path(f"{name}/version={v}"))
+
+    def current(self, version: int | None = None) -> DataFrame:
+        return self._snapshot("current", CURRENT, version)
 
     def change(self, version: int | None = None) -> DataFrame:
-        v = self.version() if version is None else version
-        return self.spark.read.schema(CHANGE).parquet(self._path(f"change/version={v}"))
+        return self._snapshot("change", CHANGE, version)
+
+    def top_two(self, version: int | None = None) -> DataFrame:
+        return self._snapshot("top_two", TOP_TWO, version)
 
     def state(self) -> GoldState:
         return GoldState(history=self.history(), current=self.current(), change=self.change())
@@ -88,27 +117,31 @@ class GoldStore:
     # -- writing ---------------------------------------------------------
     def seed(self, history: DataFrame, current: DataFrame, change: DataFrame) -> None:
         """Version 0: the Gold state that existed before any load."""
-        self._write_version(history.select(*[f.name for f in HISTORY.fields]), "history", 0)
+        history = history.select(*column_names(HISTORY))
+        self._write_version(history, "history", 0)
         self._write_version(self.spark.createDataFrame([], QUARANTINE), "quarantine", 0)
-        self._write_version(current, "current", 0)
-        self._write_version(change, "change", 0)
-        self._commit(0, self.spark.createDataFrame([(BASE_WINDOW,)], "batch_id bigint"))
-
-    def _commit(self, version: int, windows: DataFrame) -> None:
-        (windows.select("batch_id").distinct().withColumn("version", F.lit(version).cast("long"))
+        self._write_version(current.select(*column_names(CURRENT)), "current", 0)
+        self._write_version(change.select(*column_names(CHANGE)), "change", 0)
+        self._write_version(hist.last_two(history).select(*column_names(TOP_TWO)), "top_two", 0)
+        top = history.agg(F.max("load_seq")).first()[0] or 0
+        self._commit(0, self.spark.createDataFrame([(BASE_WINDOW,)], "batch_id bigint"), int(top))
+
+    def _commit(self, version: int, windows: DataFrame, max_seq: int) -> None:
+        (windows.select("batch_id").distinct()
+         .withColumn("max_seq", F.lit(max_seq).cast("long"))
+         .withColumn("version", F.lit(version).cast("long"))
          .coalesce(1).write.mode("overwrite")
          .parquet(self._path(f"loads/version={version}")))
 
-    def commit(self, result: LoadResult, appended_with_window: DataFrame,
-               quarantined: DataFrame, windows: DataFrame) -> int:
+    def commit(self, appended: DataFrame, quarantined: DataFrame, current: DataFrame,
+               change: DataFrame, top_two: DataFrame, windows: DataFrame, max_seq: int) -> int:
         """Write one load's outputs, the commit entry last; returns its
         version."""
         version = (self.version() or 0) + 1
-        self._write_version(appended_with_window.select(*[f.name for f in HISTORY.fields]),
-                            "history", version)
-        self._write_version(quarantined.select(*[f.name for f in QUARANTINE.fields]),
-                            "quarantine", version)
-        self._write_version(result.state.current, "current", version)
-        self._write_version(result.state.change, "change", version)
-        self._commit(version, windows)
+        self._write_version(appended.select(*column_names(HISTORY)), "history", version)
+        self._write_version(quarantined.select(*column_names(QUARANTINE)), "quarantine", version)
+        self._write_version(current.select(*column_names(CURRENT)), "current", version)
+        self._write_version(change.select(*column_names(CHANGE)), "change", version)
+        self._write_version(top_two.select(*column_names(TOP_TWO)), "top_two", version)
+        self._commit(version, windows, max_seq)
         return version
