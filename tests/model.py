@@ -200,3 +200,53 @@ def load(history: list[dict], current: list[dict], change: list[dict], new: list
     chg.update(changes)
     quarantined = [g["object_key"] for g in seq_rows if g["pair"] in blocked]
     return cur, chg, quarantined
+
+
+def load_windows(history: list[dict], current: list[dict], change: list[dict], new: list[dict],
+                 window_end, refuse_overflow: bool = True):
+    """Every delivery window applied as its own load, in window order.
+
+    Returns (history rows, current by pair, change by pair, per-window change
+    rows).  ``window_end(batch_id)`` gives a window's load instant.
+    """
+    seq = max((h["load_seq"] for h in history), default=0)
+    rows_by_pair: dict[str, list] = {}
+    hist_rows = [dict(h) for h in history]
+    for h in history:
+        rows_by_pair.setdefault(h["pair"], []).append((h["extracted_at"], h["load_seq"], h["price"]))
+    cur = {c["pair"]: dict(c) for c in current}
+    chg = {c["pair"]: (c["price_current"], c["price_previous"], c["pct_change"],
+                       c["calculated_at"]) for c in change}
+    per_window = []
+    windows: dict[int, list] = {}
+    for g in new:
+        windows.setdefault(g["batch_id"], []).append(g)
+    for w in sorted(windows):
+        by_pair: dict[str, list] = {}
+        for g in windows[w]:
+            by_pair.setdefault(g["pair"], []).append(g)
+        numbered = []
+        for g in windows[w]:
+            seq += 1
+            numbered.append((seq, g))
+        for p, rows in by_pair.items():
+            mine = [(s, g) for s, g in numbered if g["pair"] == p]
+            cand = rows_by_pair.get(p, []) + [(g["extracted_at"], s, g["price"]) for s, g in mine]
+            top = sorted(cand, reverse=True)[:2]
+            value = pct(top[0][2], top[1][2]) if len(top) == 2 else None
+            if len(top) == 2 and value == "overflow":
+                if refuse_overflow:
+                    continue
+            rows_by_pair[p] = cand
+            for s, g in mine:
+                hist_rows.append({"load_seq": s, "pair": p, "price": g["price"],
+                                  "volume_24h": g["volume_24h"], "extracted_at": g["extracted_at"]})
+            last = mine[-1][1]
+            cur[p] = {"pair": p, "price": last["price"], "bid": last["bid"], "ask": last["ask"],
+                      "volume_24h": last["volume_24h"], "exchange_time": last["exchange_time"],
+                      "updated_at": window_end(w)}
+            if len(top) == 2:
+                if value != "overflow":
+                    chg[p] = (top[0][2], top[1][2], value, window_end(w))
+                    per_window.append((w, p, top[0][2], top[1][2], value))
+    return hist_rows, cur, chg, per_window
