@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions import amounts, times
+from quotelake.functions.once import with_columns_once
 
 PAIR_MAX_CHARS = 20
 AMOUNTS = ("price", "bid", "ask", "volume_24h")
@@ -32,32 +33,29 @@ def instant(value: dt.datetime | str | Column) -> Column:
     return F.lit(value).cast("timestamp")
 
 
-def gold_reason(silver: DataFrame) -> Column:
-    """The first Gold rule a Silver quote breaks, NULL when loadable."""
-    overflow = None
-    for a in AMOUNTS:
-        bad = ~amounts.fits_gold(F.col(a))
-        overflow = bad if overflow is None else overflow | bad
-    extracted = times.parse_instant(F.col("extracted_at"))
-    exchange = times.parse_instant(F.col("exchange_time"))
-    return (F.when(F.length("pair") > PAIR_MAX_CHARS, F.lit("pair_too_long"))
-            .when(overflow, F.lit("amount_overflow"))
-            .when(extracted.isNull(), F.lit("bad_extracted_at"))
-            .when(F.col("exchange_time").isNotNull() & exchange.isNull(),
-                  F.lit("bad_exchange_time")))
-
-
 def conform(silver: DataFrame) -> DataFrame:
     """Silver rows with ``gold_reason`` and the typed Gold columns.
 
     Amount columns are replaced by their decimals and the two time texts by
-    instants; lineage and other carried columns stay.
+    instants; lineage and other carried columns stay.  Each value is
+    computed once per row, even when later filters test ``gold_reason``.
     """
-    df = silver.withColumn("gold_reason", gold_reason(silver))
-    typed = {a: amounts.gold_decimal(F.col(a)) for a in AMOUNTS}
-    typed["exchange_time"] = times.parse_instant(F.col("exchange_time"))
-    typed["extracted_at"] = times.parse_instant(F.col("extracted_at"))
-    return df.withColumns(typed)
+    typed = {f"_g_{a}": amounts.gold_decimal(F.col(a)) for a in AMOUNTS}
+    typed["_g_exchange_time"] = times.parse_instant(F.col("exchange_time"))
+    typed["_g_extracted_at"] = times.parse_instant(F.col("extracted_at"))
+    df = with_columns_once(silver, typed)
+    overflow = None
+    for a in AMOUNTS:
+        bad = F.col(f"_g_{a}").isNull() & F.col(a).isNotNull()
+        overflow = bad if overflow is None else overflow | bad
+    reason = (F.when(F.length("pair") > PAIR_MAX_CHARS, F.lit("pair_too_long"))
+              .when(overflow, F.lit("amount_overflow"))
+              .when(F.col("_g_extracted_at").isNull(), F.lit("bad_extracted_at"))
+              .when(F.col("exchange_time").isNotNull() & F.col("_g_exchange_time").isNull(),
+                    F.lit("bad_exchange_time")))
+    names = list(typed)
+    return (df.withColumn("gold_reason", reason)
+            .withColumns({n[3:]: F.col(n) for n in names}).drop(*names))
 
 
 def loadable(silver: DataFrame, loaded_at=None) -> DataFrame:
@@ -73,5 +71,5 @@ def loadable(silver: DataFrame, loaded_at=None) -> DataFrame:
 
 def refused(silver: DataFrame) -> DataFrame:
     """Silver quotes that Gold refuses, with the rule they break."""
-    return (silver.withColumn("reason", gold_reason(silver))
+    return (conform(silver).withColumnRenamed("gold_reason", "reason")
             .where(F.col("reason").isNotNull()))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions import amounts, payload as pl
+from quotelake.functions.once import with_columns_once
 from quotelake.schemas import AMOUNT_FIELDS, column_names, LANDINGS, SILVER_QUOTE
 
 MALFORMED = "malformed"
@@ -38,22 +39,32 @@ def _amount_column(name: str) -> str:
 
 
 def decode(landings: DataFrame) -> DataFrame:
-    """Adds ``doc`` (the decoded top-level map, NULL unless one JSON object)
-    and ``reason`` (NULL when Silver accepts the landing)."""
+    """Adds ``doc`` (the decoded top-level map, NULL unless one JSON object),
+    per amount key ``has_<key>`` and ``num_<key>`` (its valid double), and
+    ``reason`` (NULL when Silver accepts the landing).
+
+    The payload is decoded once per row, and the amounts are evaluated once,
+    even when later filters test ``reason``.
+    """
     df = landings.withColumn("doc", pl.decode(F.col("payload")))
     doc = F.col("doc")
+    parsed = {}
+    for field in AMOUNT_FIELDS:
+        parsed[f"has_{field}"] = pl.has_key(doc, field)
+        parsed[f"num_{field}"] = amounts.parsed_double(doc.getItem(field))
+    df = with_columns_once(df, parsed)
     reason: Column = F.when(doc.isNull(), F.lit(MALFORMED))
     for field in AMOUNT_FIELDS:
-        bad = pl.has_key(doc, field) & amounts.parsed_double(doc.getItem(field)).isNull()
+        bad = F.col(f"has_{field}") & F.col(f"num_{field}").isNull()
         reason = reason.when(bad, F.lit(f"bad_{field}"))
     return df.withColumn("reason", reason)
 
 
 def quote_columns(doc: Column) -> list[Column]:
-    """The eight Silver quote columns of an accepted landing's ``doc``."""
+    """The eight Silver quote columns of an accepted, decoded landing."""
     cols = [F.col("pair")]
     for field in AMOUNT_FIELDS:
-        cols.append(amounts.silver_double(pl.has_key(doc, field), doc.getItem(field))
+        cols.append(F.when(F.col(f"has_{field}"), F.col(f"num_{field}")).otherwise(F.lit(0.0))
                     .alias(_amount_column(field)))
     cols += [
         doc.getItem("trade_id").try_cast("bigint").alias("trade_id"),
@@ -93,10 +104,13 @@ def amount_states(decoded: DataFrame) -> DataFrame:
     """Per object landing and amount key: absent, valid or invalid, and the
     double Silver would keep."""
     doc = F.col("doc")
-    entries = [F.struct(F.lit(f).alias("field"),
-                        amounts.state(pl.has_key(doc, f), doc.getItem(f)).alias("state"),
-                        amounts.silver_double(pl.has_key(doc, f), doc.getItem(f)).alias("value"))
-               for f in AMOUNT_FIELDS]
+    entries = []
+    for f in AMOUNT_FIELDS:
+        has, num = F.col(f"has_{f}"), F.col(f"num_{f}")
+        state = (F.when(~has, F.lit(amounts.ABSENT)).when(num.isNotNull(), F.lit(amounts.VALID))
+                 .otherwise(F.lit(amounts.INVALID)))
+        value = F.when(~has, F.lit(0.0)).otherwise(num)
+        entries.append(F.struct(F.lit(f).alias("field"), state.alias("state"), value.alias("value")))
     return (decoded.where(doc.isNotNull())
             .select("object_key", "batch_id", "payload", F.explode(F.array(*entries)).alias("e"))
             .select("object_key", "batch_id", "payload", "e.field", "e.state", "e.value"))
