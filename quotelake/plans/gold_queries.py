@@ -134,14 +134,17 @@ def current_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The history rows one load appends.  History is written per delivery
-    window with dynamic partition overwrite, so appending a window a second
-    time replaces it with the same rows instead of adding copies."""
-    use_utc(spark)
-    work = Workspace.create(spark, "history_append")
+    """The history rows one load appends.  The same windows are then offered
+    again: windows already committed are skipped, so the second append adds
+    nothing."""
+    zones, store = _seeded(spark, tables_dir, "history_append")
+    base_max = store.max_seq()
     records = history_records(spark, tables_dir)
-    path = work.path("history")
-    for _ in range(2):
-        (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(path))
-    return spark.read.schema(HISTORY).parquet(path)
+    for attempt in range(2):
+        fresh = records.join(store.loaded_windows(), "batch_id", "left_anti")
+        fresh = zones.work.persist(fresh, f"append-{attempt}")
+        if fresh.isEmpty():
+            break
+        top = fresh.agg(F.max("load_seq")).first()[0]
+        store.append_history(fresh, fresh.select("batch_id"), int(top))
+    return store.history().where(F.col("load_seq") > base_max)

@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions import amounts, paths, payload as pl, times
+from quotelake.functions import amounts, change, paths, payload as pl, times
 from quotelake.operators import arrival, conform, coverage, silver
 from quotelake.operators import history as hist
+from quotelake.operators import sequence as window_replay
 from quotelake.operators.load import last_arrival, max_load_seq, sequence
 from quotelake.plans import params
 from quotelake.session import use_utc
@@ -318,14 +319,29 @@ def missing_slots(spark: SparkSession, tables_dir: str, start: str = params.SPAN
 def change_after_each_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the load window by window on top of the stored history and
     record each loaded pair's percent-change row after every window."""
-    from quotelake.functions import change
-    from quotelake.operators import sequence
-
     rows = loadable_rows(spark, tables_dir)
-    state = sequence.state_candidates(hist.last_two(tables.history_base(spark, tables_dir)))
-    replayed = sequence.replay(state, sequence.window_candidates(rows), refuse_overflow=False)
+    state = window_replay.state_candidates(hist.last_two(tables.history_base(spark, tables_dir)))
+    replayed = window_replay.replay(state, window_replay.window_candidates(rows),
+                                    refuse_overflow=False)
     cur, prev = F.col("price"), F.col("price_previous")
     return (replayed.where(F.col("kind") == "change")
             .where(~change.pct_overflows(cur, prev))
             .select("batch_id", "pair", cur.alias("price_current"), prev.alias("price_previous"),
                     change.pct_change(cur, prev).alias("pct_change")))
+
+
+def spread_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair and UTC day of extraction, the bid-ask spread of loadable
+    quotes in basis points of the mid price, and how many quotes had a
+    crossed book (ask below bid).  Quotes without a positive bid and ask
+    (absent amounts read as 0) are counted but not measured."""
+    rows = loadable_rows(spark, tables_dir)
+    measurable = (F.col("bid") > 0) & (F.col("ask") > 0)
+    mid = (F.col("bid") + F.col("ask")).cast("double") / 2
+    bps = F.when(measurable, (F.col("ask") - F.col("bid")).cast("double") / mid * 10000)
+    return (rows.groupBy("pair", F.to_date("extracted_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("quotes"),
+                 F.count(bps).alias("measured"),
+                 F.avg(bps).alias("avg_spread_bps"),
+                 F.max(bps).alias("max_spread_bps"),
+                 F.count(F.when(measurable & (F.col("ask") < F.col("bid")), 1)).alias("crossed")))

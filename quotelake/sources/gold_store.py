@@ -145,3 +145,10 @@ class GoldStore:
         self._write_version(top_two.select(*column_names(TOP_TWO)), "top_two", version)
         self._commit(version, windows, max_seq)
         return version
+
+    def append_history(self, appended: DataFrame, windows: DataFrame, max_seq: int) -> int:
+        """Commit a history-only load: new history rows, snapshots carried
+        over unchanged (they hold one row per pair)."""
+        empty = self.spark.createDataFrame([], QUARANTINE)
+        return self.commit(appended, empty, self.current(), self.change(), self.top_two(),
+                           windows, max_seq)

@@ -209,3 +209,23 @@ def test_missing_slots(spark, small_dir, landings):
         assert count == len(slots)
         edges = [-1] + slots + [n]
         assert gap == max(b - a - 1 for a, b in zip(edges, edges[1:]))
+
+
+def test_spread_report(spark, small_dir, landings):
+    want = {}
+    for g in model.loadable(landings):
+        k = (g["pair"], g["extracted_at"].date())
+        q, vals, crossed = want.get(k, (0, [], 0))
+        if g["bid"] > 0 and g["ask"] > 0:
+            mid = float(g["bid"] + g["ask"]) / 2
+            vals = vals + [float(g["ask"] - g["bid"]) / mid * 10000]
+            crossed += g["ask"] < g["bid"]
+        want[k] = (q + 1, vals, crossed)
+    got = {(r.pair, r.day): r for r in lr.spread_report(spark, small_dir).collect()}
+    assert set(got) == set(want)
+    for k, (q, vals, crossed) in want.items():
+        r = got[k]
+        assert (r.quotes, r.measured, r.crossed) == (q, len(vals), crossed)
+        if vals:
+            assert math.isclose(r.avg_spread_bps, sum(vals) / len(vals), rel_tol=1e-9, abs_tol=1e-9)
+            assert math.isclose(r.max_spread_bps, max(vals), rel_tol=1e-12)
