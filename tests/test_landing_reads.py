@@ -229,3 +229,32 @@ def test_spread_report(spark, small_dir, landings):
         if vals:
             assert math.isclose(r.avg_spread_bps, sum(vals) / len(vals), rel_tol=1e-9, abs_tol=1e-9)
             assert math.isclose(r.max_spread_bps, max(vals), rel_tol=1e-12)
+
+
+def test_precision_loss_report(spark, small_dir, landings):
+    import re
+    want = []
+    for g in model.loadable(landings):
+        doc = model.decode(g["payload"])
+        if "price" not in doc:
+            continue
+        v = doc["price"]
+        if isinstance(v, str):
+            text = v.strip()
+        else:
+            m = re.search(r'"price"\s*:\s*(-?[0-9][0-9.eE+-]*)', g["payload"])
+            text = m.group(1)
+        if Decimal(text) != g["price"]:
+            want.append((g["object_key"], g["batch_id"], g["pair"], text, g["price"]))
+    got = [tuple(r) for r in lr.precision_loss_report(spark, small_dir).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_gold_conform_mid_scale(spark, mid_dir):
+    land = model.read(os.path.join(mid_dir, "ticker_landings.parquet"))
+    want = sorted(((g["object_key"], g["batch_id"], g["price"], g["bid"], g["ask"], g["volume_24h"],
+                    g["exchange_time"], g["extracted_at"]) for g in model.loadable(land)), key=repr)
+    got = sorted(((r.object_key, r.batch_id, r.price, r.bid, r.ask, r.volume_24h,
+                   r.exchange_time, r.extracted_at)
+                  for r in lr.gold_conform(spark, mid_dir).collect()), key=repr)
+    assert got == want
