@@ -11,7 +11,8 @@ UTC = "UTC"
 
 def build_session(app_name: str = "quotelake", master: str | None = None,
                   shuffle_partitions: int | None = None,
-                  small_partitions: bool = False) -> SparkSession:
+                  small_partitions: bool = False,
+                  initial_partitions: int | None = None) -> SparkSession:
     """A session configured the way the pipeline expects.
 
     Adaptive execution is on so that shuffle partitions are coalesced or split
@@ -19,6 +20,9 @@ def build_session(app_name: str = "quotelake", master: str | None = None,
     because every stored instant is UTC.  ``small_partitions`` lets adaptive
     execution keep many small shuffle partitions, which keeps all local
     threads busy when a small table is written into many folders.
+    ``initial_partitions`` is the shuffle width adaptive execution starts
+    from before coalescing; on a large cluster set it to a few times the
+    number of cores so that no shuffle partition outgrows executor memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -31,6 +35,9 @@ def build_session(app_name: str = "quotelake", master: str | None = None,
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if initial_partitions:
+        builder = builder.config("spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+                                 str(initial_partitions))
     if small_partitions:
         builder = builder.config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
     return builder.getOrCreate()
