@@ -76,15 +76,17 @@ def state_candidates(top_two: DataFrame) -> DataFrame:
 def _scan_pair(pdf: pd.DataFrame, refuse_overflow: bool) -> pd.DataFrame:
     pair = pdf["pair"].iloc[0]
     key_cols = ["ext", "tier", "k1", "k2", "k3", "k4"]
-    recs = pdf.to_dict("records")
-    keyed = [(tuple(r[c] for c in key_cols), r) for r in recs]
-    top = sorted([kr for kr in keyed if r_batch(kr) == STATE_WINDOW], key=lambda kr: kr[0],
-                 reverse=True)[:2]
+    by_window: dict[int, list] = {}
+    for r in pdf.to_dict("records"):
+        by_window.setdefault(int(r["batch_id"]), []).append((tuple(r[c] for c in key_cols), r))
+
+    def newest_two(rows):
+        return sorted(rows, key=lambda kr: kr[0], reverse=True)[:2]
+
+    top = newest_two(by_window.pop(STATE_WINDOW, []))
     out = []
-    windows = sorted({r_batch(kr) for kr in keyed} - {STATE_WINDOW})
-    for w in windows:
-        merged = sorted(top + [kr for kr in keyed if r_batch(kr) == w], key=lambda kr: kr[0],
-                        reverse=True)[:2]
+    for w in sorted(by_window):
+        merged = newest_two(top + by_window[w])
         ok = True
         if len(merged) == 2 and _overflows(merged[0][1]["price"], merged[1][1]["price"]):
             ok = not refuse_overflow
@@ -102,10 +104,6 @@ def _scan_pair(pdf: pd.DataFrame, refuse_overflow: bool) -> pd.DataFrame:
     return pd.DataFrame(out, columns=cols)
 
 
-def r_batch(kr) -> int:
-    return kr[1]["batch_id"]
-
-
 def replay(state: DataFrame, candidates: DataFrame, refuse_overflow: bool = True) -> DataFrame:
     """Replay windows in order per pair.
 

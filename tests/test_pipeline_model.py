@@ -91,3 +91,17 @@ def test_pct_model_cases():
     assert model.pct(Decimal("0"), Decimal("5")) == Decimal("-100.0000")
     assert model.pct(Decimal("5"), Decimal("0")) is None
     assert model.pct(Decimal("100.01"), Decimal("0.01")) == "overflow"
+
+
+def test_change_after_each_window(spark, small_dir, tables_small):
+    import datetime as dt
+
+    def window_end(batch_id):
+        return dt.datetime(2026, 3, 1) + dt.timedelta(minutes=15 * (batch_id + 1))
+
+    new = model.loadable(tables_small["landings"])
+    _, _, _, per_window = model.load_windows(tables_small["history"], tables_small["current"],
+                                             tables_small["change"], new, window_end, False)
+    got = sorted((r.batch_id, r.pair, r.price_current, r.price_previous, r.pct_change)
+                 for r in landing_reads.change_after_each_batch(spark, small_dir).collect())
+    assert got == sorted(per_window)
