@@ -81,3 +81,21 @@ def test_silver_compaction_keeps_rows(spark, small_dir):
     before = _bag(silver_store.scan(spark, root))
     silver_store.compact(spark, root)
     assert _bag(silver_store.scan(spark, root)) == before
+
+
+def test_fail_mode_stops_on_refused_quotes(spark, small_dir):
+    zones = jobs.Zones.under(Workspace.create(spark, "failmode"))
+    store = GoldStore(spark, zones.gold)
+    store.seed(tables.history_base(spark, small_dir), tables.current_base(spark, small_dir),
+               tables.change_base(spark, small_dir))
+    staged = jobs.stage_landings(zones.work, tables.landings(spark, small_dir))
+    accepted = staged.where(F.col("reason").isNull()).drop("reason")
+    with pytest.raises(jobs.RefusedRows):
+        jobs.load_gold_job(spark, accepted, store, params.LOAD_TIME, zones.work, on_refused="fail")
+    assert store.version() == 0
+
+
+def test_duplicate_pairs_are_caught(spark):
+    df = spark.createDataFrame([("A",), ("A",)], "pair string")
+    with pytest.raises(ValueError, match="appears 2 times"):
+        jobs.require_one_row_per_pair(df, "current quotes")
