@@ -5,10 +5,12 @@ from zero.  Spark types ``(a-b)/b*100`` as a rounded DECIMAL(38,13), so
 rounding that again to 4 places can be off by one unit.  Instead the result
 is computed in units of 0.0001 as an exact integer division:
 
-    units = floor((2 * |a-b| * 10^6 + |b|) / (2 * |b|)) * sign(a-b) * sign(b)
+    units = floor((2 * |a-b| * 10^6 + |b|) / (2 * |b|)), negated when exactly
+            one of (a - b) and b is negative
 
 The floor is taken as ``(n - n % d) / d``; decimal remainder and an exactly
-divisible quotient are both exact, so no intermediate rounding happens.
+divisible quotient are both exact, and the sign is applied without leaving
+decimal arithmetic, so no intermediate rounding happens.
 """
 
 from __future__ import annotations
@@ -33,7 +35,8 @@ def pct_units(current: Column, previous: Column) -> Column:
     num = F.abs(diff) * F.lit(2_000_000) + F.abs(previous)
     den = F.abs(previous) * F.lit(2)
     floor_units = (num - num % den) / den
-    signed = floor_units * F.signum(diff) * F.signum(previous)
+    negative = (diff < 0) != (previous < 0)
+    signed = F.when(negative, -floor_units).otherwise(floor_units)
     return F.when((previous != 0) & current.isNotNull(), signed)
 
 

@@ -37,7 +37,8 @@ def _full_run(spark: SparkSession, tables_dir: str, job: str) -> tuple[jobs.Zone
 
 
 def transform_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver rows written from the landings, read back with lineage."""
+    """The Silver rows the job writes from the landings, with lineage (the
+    staged accepted landings the write was made from)."""
     use_utc(spark)
     zones = jobs.Zones.under(Workspace.create(spark, "transform_silver"))
     staged = jobs.transform_silver_job(spark, tables.landings(spark, tables_dir), zones)
