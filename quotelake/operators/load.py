@@ -15,7 +15,7 @@ state before it, and returns the state after it:
   were.
 
 Arrival order is delivery window (``batch_id``), then arrival time, object
-key and payload text.
+key and payload text (carried as the small ``arrival_tie`` rank).
 """
 
 from __future__ import annotations

@@ -28,9 +28,9 @@ STATE_WINDOW = -1
 """Window tag of the saved top two rows a replay starts from."""
 
 CANDIDATE_SCHEMA = ("pair string, batch_id long, ext long, tier int, k1 long, k2 long, "
-                    "k3 string, k4 string, price decimal(20,8)")
+                    "k3 string, k4 long, price decimal(20,8)")
 RESULT_SCHEMA = ("kind string, pair string, batch_id long, accepted boolean, rank int, "
-                 "ext long, tier int, k1 long, k2 long, k3 string, k4 string, "
+                 "ext long, tier int, k1 long, k2 long, k3 string, k4 long, "
                  "price decimal(20,8), price_previous decimal(20,8)")
 
 _UNITS_LIMIT = 10 ** 10
@@ -61,7 +61,7 @@ def window_candidates(rows: DataFrame) -> DataFrame:
     return top.select("pair", "batch_id", F.unix_micros("extracted_at").alias("ext"),
                       F.lit(1).alias("tier"), F.col("batch_id").alias("k1"),
                       F.unix_micros("landed_at").alias("k2"), F.col("object_key").alias("k3"),
-                      F.col("payload").alias("k4"), "price")
+                      F.col("arrival_tie").cast("long").alias("k4"), "price")
 
 
 def state_candidates(top_two: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def state_candidates(top_two: DataFrame) -> DataFrame:
     return top_two.select("pair", F.lit(STATE_WINDOW).cast("long").alias("batch_id"),
                           F.unix_micros("extracted_at").alias("ext"), F.lit(0).alias("tier"),
                           F.col("load_seq").alias("k1"), F.lit(0).cast("long").alias("k2"),
-                          F.lit("").alias("k3"), F.lit("").alias("k4"), "price")
+                          F.lit("").alias("k3"), F.lit(0).cast("long").alias("k4"), "price")
 
 
 def _scan_pair(pdf: pd.DataFrame, refuse_overflow: bool) -> pd.DataFrame:

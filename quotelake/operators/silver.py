@@ -15,7 +15,7 @@ and the time texts kept as written.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions import amounts, payload as pl
@@ -25,8 +25,10 @@ from quotelake.schemas import AMOUNT_FIELDS, column_names, LANDINGS, SILVER_QUOT
 MALFORMED = "malformed"
 LINEAGE = ["object_key", "batch_id", "landed_at", "year", "month", "day"]
 SILVER_COLUMNS = column_names(SILVER_QUOTE) + LINEAGE
-ARRIVAL = ["batch_id", "landed_at", "object_key", "payload"]
-"""Arrival order of landings: delivery window, then arrival time, key, text."""
+ARRIVAL = ["batch_id", "landed_at", "object_key", "arrival_tie"]
+"""Arrival order of landings: delivery window, then arrival time, object key,
+then payload text; ``arrival_tie`` stands for the text (see ``ranked``)."""
+ARRIVAL_KEY = ["batch_id", "landed_at", "object_key"]
 
 
 def distinct_landings(landings: DataFrame) -> DataFrame:
@@ -34,6 +36,21 @@ def distinct_landings(landings: DataFrame) -> DataFrame:
     return landings.select(*column_names(LANDINGS)).distinct()
 
 
+def ranked_landings(landings: DataFrame) -> DataFrame:
+    """Distinct landings with ``arrival_tie``: the rank of the payload text
+    among landings sharing window, arrival time and object key.
+
+    The rows are shuffled once, by those three columns: that partitioning
+    already satisfies the deduplication and the ranking, and the keys are
+    nearly unique, so no partition is skewed.  Later ordering by arrival
+    carries a small integer instead of the payload text.
+    """
+    rows = (landings.select(*column_names(LANDINGS))
+            .repartition(*ARRIVAL_KEY).distinct())
+    w = Window.partitionBy(*ARRIVAL_KEY).orderBy("payload")
+    return rows.withColumn("arrival_tie", F.row_number().over(w))
+
+
 def _amount_column(name: str) -> str:
     return "volume_24h" if name == "volume" else name
 
@@ -74,12 +91,10 @@ def quote_columns(doc: Column) -> list[Column]:
     return cols
 
 
-def accepted(decoded: DataFrame, keep_payload: bool = False) -> DataFrame:
-    """Silver quotes with lineage (object key, window, arrival, date parts).
-
-    ``keep_payload`` carries the raw text along for arrival ordering.
-    """
-    extra = [F.col("payload")] if keep_payload else []
+def accepted(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Silver quotes with lineage (object key, window, arrival, date parts),
+    plus the ``keep`` columns (such as ``arrival_tie`` or ``payload``)."""
+    extra = [F.col(c) for c in keep]
     return (decoded.where(F.col("reason").isNull())
             .select(*quote_columns(F.col("doc")), *[F.col(c) for c in LINEAGE], *extra))
 
@@ -95,9 +110,16 @@ def normalize(landings: DataFrame) -> DataFrame:
     return accepted(decode(distinct_landings(landings))).select(*column_names(SILVER_QUOTE))
 
 
-def with_lineage(landings: DataFrame, keep_payload: bool = False) -> DataFrame:
+def with_lineage(landings: DataFrame) -> DataFrame:
     """Silver quotes plus lineage columns of the distinct valid landings."""
-    return accepted(decode(distinct_landings(landings)), keep_payload)
+    return accepted(decode(distinct_landings(landings)))
+
+
+def with_arrival(landings: DataFrame, keep_payload: bool = False) -> DataFrame:
+    """Silver quotes with lineage and the arrival-order columns; the raw
+    payload text too when ``keep_payload``."""
+    keep = ("arrival_tie", "payload") if keep_payload else ("arrival_tie",)
+    return accepted(decode(ranked_landings(landings)), keep)
 
 
 def amount_states(decoded: DataFrame) -> DataFrame:

@@ -25,9 +25,11 @@ def decoded_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver.decode(silver.distinct_landings(_landings(spark, tables_dir)))
 
 
-def loadable_rows(spark: SparkSession, tables_dir: str, loaded_at=params.LOAD_TIME) -> DataFrame:
-    """Loadable quotes with arrival columns (including the payload text)."""
-    return conform.loadable(silver.with_lineage(_landings(spark, tables_dir), keep_payload=True),
+def loadable_rows(spark: SparkSession, tables_dir: str, loaded_at=params.LOAD_TIME,
+                  keep_payload: bool = False) -> DataFrame:
+    """Loadable quotes with arrival columns (and the payload text when
+    ``keep_payload``)."""
+    return conform.loadable(silver.with_arrival(_landings(spark, tables_dir), keep_payload),
                             loaded_at)
 
 
@@ -234,7 +236,7 @@ def pair_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def precision_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loadable prices whose stored decimal differs from the price as
     written."""
-    rows = loadable_rows(spark, tables_dir)
+    rows = loadable_rows(spark, tables_dir, keep_payload=True)
     doc = pl.decode(F.col("payload"))
     text = amounts.trim_space(pl.key_text(doc, F.col("payload"), "price"))
     written = amounts.exact_text_decimal(text)

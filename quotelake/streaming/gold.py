@@ -46,8 +46,8 @@ class WindowedGoldLoader:
         """Load the windows of ``landings`` not committed yet; returns the
         committed version, None when there was nothing to load."""
         done = self.store.loaded_windows()
-        decoded = silver.decode(silver.distinct_landings(landings.join(done, "batch_id", "left_anti")))
-        conformed = conform.conform(silver.accepted(decoded, keep_payload=True))
+        decoded = silver.decode(silver.ranked_landings(landings.join(done, "batch_id", "left_anti")))
+        conformed = conform.conform(silver.accepted(decoded, ("arrival_tie",)))
         staged = self.work.persist(conformed.withColumn("updated_at", self.window_end()),
                                    f"{tag}/conformed")
         if staged.isEmpty():
@@ -90,7 +90,7 @@ class WindowedGoldLoader:
             F.timestamp_micros("ext").alias("extracted_at"))
         keys = seq.select("load_seq", F.col("batch_id").alias("k1"),
                           F.unix_micros("landed_at").alias("k2"), F.col("object_key").alias("k3"),
-                          F.col("payload").alias("k4"))
+                          F.col("arrival_tie").cast("long").alias("k4"))
         new_top = (tops.where(F.col("tier") == 1).join(keys, ["k1", "k2", "k3", "k4"])
                    .select("pair", "load_seq", "price",
                            F.timestamp_micros("ext").alias("extracted_at")))

@@ -26,7 +26,7 @@ from quotelake.sources import epoch_log, silver_store
 def loadable(batch: DataFrame, window_origin: str, window_minutes: int) -> DataFrame:
     """Loadable quotes of one micro-batch, stamped with their window's end."""
     end = times.window_end(F.col("batch_id"), window_origin, window_minutes)
-    return conform.loadable(silver.with_lineage(batch, keep_payload=True), end)
+    return conform.loadable(silver.with_arrival(batch), end)
 
 
 def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -103,7 +103,7 @@ class CurrentQuotes:
     def table(self, base: DataFrame) -> DataFrame:
         schema = ("pair string, price decimal(20,8), bid decimal(20,8), ask decimal(20,8), "
                   "volume_24h decimal(20,8), exchange_time timestamp, updated_at timestamp, "
-                  "batch_id long, landed_at timestamp, object_key string, payload string")
+                  "batch_id long, landed_at timestamp, object_key string, arrival_tie int")
         parts = epoch_log.read_epochs(self.spark, self.root, _struct(schema))
         latest = last_arrival(parts, column_names(CURRENT))
         return upsert(base, latest, column_names(CURRENT))

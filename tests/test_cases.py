@@ -134,8 +134,8 @@ def _new(spark, rows):
     """rows: (price, extracted_at, batch, landed) quotes of pair P."""
     schema = ("object_key string, batch_id bigint, landed_at timestamp, pair string, "
               "price decimal(20,8), bid decimal(20,8), ask decimal(20,8), volume_24h decimal(20,8), "
-              "exchange_time timestamp, extracted_at timestamp, payload string")
-    data = [(f"k{i}", b, landed, "P", Decimal(p), None, None, None, None, ext, f"{{{i}}}")
+              "exchange_time timestamp, extracted_at timestamp, arrival_tie int")
+    data = [(f"k{i}", b, landed, "P", Decimal(p), None, None, None, None, ext, 1)
             for i, (p, ext, b, landed) in enumerate(rows)]
     return spark.createDataFrame(data, schema)
 
