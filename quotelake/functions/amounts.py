@@ -32,18 +32,14 @@ def parsed_double(text: Column) -> Column:
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 
-def state(present: Column, text: Column) -> Column:
-    """``absent``, ``valid`` or ``invalid`` for one amount key."""
+def state(present: Column, parsed: Column) -> Column:
+    """``absent``, ``valid`` or ``invalid`` for one amount key, from whether
+    the key is present and its ``parsed_double``."""
     return (F.when(~present, F.lit(ABSENT))
-            .when(parsed_double(text).isNotNull(), F.lit(VALID))
+            .when(parsed.isNotNull(), F.lit(VALID))
             .otherwise(F.lit(INVALID)))
 
 
-def silver_double(present: Column, text: Column) -> Column:
-    """Silver's value: 0.0 for an absent key, else the parsed double."""
-    return F.when(~present, F.lit(0.0)).otherwise(parsed_double(text))
-
-
 def rounded_wide(value: Column) -> Column:
     """A double rounded half away from zero to 8 places, as DECIMAL(38,8).
 

@@ -46,8 +46,3 @@ def key_text(doc: Column, payload: Column, key: str) -> Column:
     value = doc.getItem(key)
     return F.when(value.isNull(), F.lit(None).cast("string")).when(
         literal != "", literal).otherwise(value)
-
-
-def key_names(doc: Column) -> Column:
-    """Top-level key names sorted by code point."""
-    return F.array_sort(F.map_keys(doc))

@@ -129,10 +129,9 @@ def amount_states(decoded: DataFrame) -> DataFrame:
     entries = []
     for f in AMOUNT_FIELDS:
         has, num = F.col(f"has_{f}"), F.col(f"num_{f}")
-        state = (F.when(~has, F.lit(amounts.ABSENT)).when(num.isNotNull(), F.lit(amounts.VALID))
-                 .otherwise(F.lit(amounts.INVALID)))
         value = F.when(~has, F.lit(0.0)).otherwise(num)
-        entries.append(F.struct(F.lit(f).alias("field"), state.alias("state"), value.alias("value")))
+        entries.append(F.struct(F.lit(f).alias("field"), amounts.state(has, num).alias("state"),
+                                value.alias("value")))
     return (decoded.where(doc.isNotNull())
             .select("object_key", "batch_id", "payload", F.explode(F.array(*entries)).alias("e"))
             .select("object_key", "batch_id", "payload", "e.field", "e.state", "e.value"))
