@@ -35,3 +35,9 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def mid_dir() -> str:
     return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """A small table set with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")

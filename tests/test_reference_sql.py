@@ -13,7 +13,7 @@ QUERIES = {name: next(getattr(m, name) for m in MODULES if hasattr(m, name))
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-@pytest.mark.parametrize("scale", ["small_dir", "mid_dir"])
+@pytest.mark.parametrize("scale", ["small_dir", "mid_dir", "odd_dir"])
 def test_matches_reference_sql(spark, request, name, scale):
     tables_dir = request.getfixturevalue(scale)
     got = rows_of_spark(QUERIES[name](spark, tables_dir))
