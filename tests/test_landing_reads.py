@@ -258,3 +258,29 @@ def test_gold_conform_mid_scale(spark, mid_dir):
                    r.exchange_time, r.extracted_at)
                   for r in lr.gold_conform(spark, mid_dir).collect()), key=repr)
     assert got == want
+
+
+def test_late_quotes(spark, small_dir, landings):
+    history = model.read(os.path.join(small_dir, "quote_history_base.parquet"))
+    newest = {}
+    for h in history:
+        newest[h["pair"]] = max(newest.get(h["pair"], h["extracted_at"]), h["extracted_at"])
+    top_seq = max(h["load_seq"] for h in history)
+    ranked = {}
+    for h in history:
+        ranked.setdefault(h["pair"], []).append(((h["extracted_at"], h["load_seq"]), None))
+    want_late = {}
+    for i, g in enumerate(model.loadable(landings)):
+        p = g["pair"]
+        key = (g["object_key"], g["batch_id"], g["landed_at"], g["payload"])
+        ranked.setdefault(p, []).append(((g["extracted_at"], top_seq + 1 + i), key))
+        before = newest.get(p)
+        if before is not None and g["extracted_at"] < before:
+            want_late[key] = (p, g["extracted_at"], before)
+        newest[p] = g["extracted_at"] if before is None else max(before, g["extracted_at"])
+    counted = {k for rows in ranked.values() for _, k in sorted(rows, reverse=True)[:2] if k}
+    want = sorted((k[0], k[1], p, ext, before, k in counted)
+                  for k, (p, ext, before) in want_late.items())
+    got = sorted((r.object_key, r.batch_id, r.pair, r.extracted_at, r.newest_before,
+                  r.counts_in_change) for r in lr.late_quotes(spark, small_dir).collect())
+    assert got == want
