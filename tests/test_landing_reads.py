@@ -260,8 +260,11 @@ def test_gold_conform_mid_scale(spark, mid_dir):
     assert got == want
 
 
-def test_late_quotes(spark, small_dir, landings):
-    history = model.read(os.path.join(small_dir, "quote_history_base.parquet"))
+@pytest.mark.parametrize("scale", ["small_dir", "mid_dir"])
+def test_late_quotes(spark, request, scale):
+    tables_dir = request.getfixturevalue(scale)
+    landings = model.read(os.path.join(tables_dir, "ticker_landings.parquet"))
+    history = model.read(os.path.join(tables_dir, "quote_history_base.parquet"))
     newest = {}
     for h in history:
         newest[h["pair"]] = max(newest.get(h["pair"], h["extracted_at"]), h["extracted_at"])
@@ -282,5 +285,5 @@ def test_late_quotes(spark, small_dir, landings):
     want = sorted((k[0], k[1], p, ext, before, k in counted)
                   for k, (p, ext, before) in want_late.items())
     got = sorted((r.object_key, r.batch_id, r.pair, r.extracted_at, r.newest_before,
-                  r.counts_in_change) for r in lr.late_quotes(spark, small_dir).collect())
+                  r.counts_in_change) for r in lr.late_quotes(spark, tables_dir).collect())
     assert got == want
