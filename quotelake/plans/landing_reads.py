@@ -14,6 +14,7 @@ from quotelake.operators.load import last_arrival, max_load_seq, sequence
 from quotelake.plans import params
 from quotelake.session import use_utc
 from quotelake.sources import tables
+from quotelake.sources.workspace import Workspace
 
 
 def _landings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,8 +50,10 @@ def silver_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct landing Silver refuses, with the first failing reason."""
-    return silver.refused(decoded_landings(spark, tables_dir))
+    """Every distinct landing Silver refuses, with the first failing reason,
+    written to a quarantine table in a fresh run folder and read back."""
+    work = Workspace.create(spark, "payload_rejects")
+    return work.persist(silver.refused(decoded_landings(spark, tables_dir)), "quarantine")
 
 
 def pair_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
