@@ -100,7 +100,10 @@ def test_gold_constraints_partition_silver(spark, small_dir, landings):
     assert sorted(got) == sorted(want)
 
 
-def test_late_arrival_report(spark, small_dir, landings):
+@pytest.mark.parametrize("scale", ["small_dir", "mid_dir"])
+def test_late_arrival_report(spark, request, scale):
+    tables_dir = request.getfixturevalue(scale)
+    landings = model.read(os.path.join(tables_dir, "ticker_landings.parquet"))
     newest, stats = {}, {}
     for g in model.loadable(landings):
         p = g["pair"]
@@ -113,7 +116,7 @@ def test_late_arrival_report(spark, small_dir, landings):
         stats[p] = (rows + 1, late, lag)
         newest[p] = g["extracted_at"] if before is None else max(before, g["extracted_at"])
     got = {r.pair: (r.rows, r.late_rows, r.max_lag_seconds)
-           for r in lr.late_arrival_report(spark, small_dir).collect()}
+           for r in lr.late_arrival_report(spark, tables_dir).collect()}
     assert set(got) == set(stats)
     for p, (rows, late, lag) in stats.items():
         g = got[p]
