@@ -290,3 +290,18 @@ def test_late_quotes(spark, request, scale):
     got = sorted((r.object_key, r.batch_id, r.pair, r.extracted_at, r.newest_before,
                   r.counts_in_change) for r in lr.late_quotes(spark, tables_dir).collect())
     assert got == want
+
+
+def test_exchange_lag(spark, small_dir, landings):
+    lags = {}
+    for g in model.loadable(landings):
+        if g["exchange_time"] is None:
+            continue
+        lags.setdefault(g["pair"], []).append((g["extracted_at"] - g["exchange_time"]).total_seconds())
+    got = {r.pair: r for r in lr.exchange_lag(spark, small_dir).collect()}
+    assert set(got) == set(lags)
+    for p, values in lags.items():
+        r = got[p]
+        assert r.quotes == len(values)
+        assert math.isclose(r.min_lag, min(values)) and math.isclose(r.max_lag, max(values))
+        assert math.isclose(r.avg_lag, sum(values) / len(values), rel_tol=1e-9, abs_tol=1e-9)
