@@ -305,3 +305,22 @@ def test_exchange_lag(spark, small_dir, landings):
         assert r.quotes == len(values)
         assert math.isclose(r.min_lag, min(values)) and math.isclose(r.max_lag, max(values))
         assert math.isclose(r.avg_lag, sum(values) / len(values), rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_latency_quantiles_within_rank_tolerance(spark, mid_dir):
+    land = model.read(os.path.join(mid_dir, "ticker_landings.parquet"))
+    delays = {}
+    for g in model.loadable(land):
+        delays.setdefault(g["pair"], []).append((g["landed_at"] - g["extracted_at"]).total_seconds())
+    got = {r.pair: r for r in lr.latency_quantiles(spark, mid_dir).collect()}
+    assert set(got) == set(delays)
+    for p, values in delays.items():
+        values.sort()
+        n = len(values)
+        r = got[p]
+        assert r.rows == n
+        for q, value in ((0.5, r.p50_delay), (0.99, r.p99_delay)):
+            target = math.ceil(q * n)
+            slack = max(1, int(0.01 * n))
+            ranks = [i + 1 for i, v in enumerate(values) if math.isclose(v, value, abs_tol=1e-6)]
+            assert ranks and min(abs(k - target) for k in ranks) <= slack, (p, q, value)
