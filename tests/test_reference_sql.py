@@ -20,3 +20,24 @@ def test_matches_reference_sql(spark, request, name, scale):
     want = rows_of_duck(duck(tables_dir), sql.load(name))
     ok, why = same_bag(got, want)
     assert ok, why
+
+
+def test_daily_median_within_rank_tolerance(spark, mid_dir):
+    import math
+    import os
+
+    from tests import model
+
+    rows = model.read(os.path.join(mid_dir, "quote_history_base.parquet"))
+    days = {}
+    for h in rows:
+        days.setdefault((h["pair"], h["extracted_at"].date()), []).append(float(h["price"]))
+    got = {(r.pair, r.day): r for r in history_reads.price_quantiles(spark, mid_dir).collect()}
+    assert set(got) == set(days)
+    for key, values in days.items():
+        values.sort()
+        n, r = len(values), got[key]
+        assert r.quotes == n
+        target, slack = math.ceil(0.5 * n), max(1, int(0.01 * n))
+        ranks = [i + 1 for i, v in enumerate(values) if v == r.median_price]
+        assert ranks and min(abs(k - target) for k in ranks) <= slack, key
