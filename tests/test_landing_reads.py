@@ -324,3 +324,17 @@ def test_latency_quantiles_within_rank_tolerance(spark, mid_dir):
             slack = max(1, int(0.01 * n))
             ranks = [i + 1 for i, v in enumerate(values) if math.isclose(v, value, abs_tol=1e-6)]
             assert ranks and min(abs(k - target) for k in ranks) <= slack, (p, q, value)
+
+
+def test_payload_key_profile(spark, small_dir, landings):
+    want = {}
+    for d in model.distinct_landings(landings):
+        doc = model.decode(d["payload"])
+        if doc is None:
+            continue
+        for k in doc:
+            n, first, last = want.get(k, (0, d["landed_at"], d["landed_at"]))
+            want[k] = (n + 1, min(first, d["landed_at"]), max(last, d["landed_at"]))
+    got = {r.key_name: (r.landings, r.first_seen, r.last_seen)
+           for r in lr.payload_key_profile(spark, small_dir).collect()}
+    assert got == want
