@@ -338,3 +338,16 @@ def test_payload_key_profile(spark, small_dir, landings):
     got = {r.key_name: (r.landings, r.first_seen, r.last_seen)
            for r in lr.payload_key_profile(spark, small_dir).collect()}
     assert got == want
+
+
+def test_pair_filter_keeps_tracked_pairs_exactly(spark, small_dir, landings):
+    tracked = {p["pair"] for p in model.read(os.path.join(small_dir, "tracked_pairs.parquet"))
+               if p["tracked"]}
+    want = []
+    for d in model.distinct_landings(landings):
+        reason, s = model.silver_row(d)
+        if reason is None and s["pair"] in tracked:
+            want.append((s["pair"], s["price"], s["trade_id"], s["extracted_at"]))
+    got = [(r.pair, r.price, r.trade_id, r.extracted_at)
+           for r in lr.pair_filter(spark, small_dir).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
