@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm import bpe, decontaminate, merkle, sharding, toxicity, warc
+from quotelake.llm import bpe, decontaminate, merkle, set_join, sharding, toxicity, warc
 from quotelake.llm.neighbours import with_previous
 from quotelake.session import run_folder
 from quotelake.sources.tables import table_path
@@ -128,3 +128,9 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         merkle.fingerprint(F.col("changed")).alias("edited_fingerprint"),
         merkle.likeness(F.col("own"), F.col("changed")).alias("near_edited"),
         merkle.likeness(F.col("own"), F.col("following")).alias("near_next"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents connected by nearly equal sets of three-word sequences."""
+    linked = set_join.link_sets(corpus_table(spark, tables_dir, "documents"), set_join.Similarity(words=3, percent=90))
+    return linked.select("doc_id", F.col("n_grams").alias("n_shingles"), F.col("component").alias("component_id"))
