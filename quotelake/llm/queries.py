@@ -8,7 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm import bpe, decontaminate, merkle, set_join, sharding, toxicity, warc
+from quotelake.llm import (bpe, decontaminate, extraction, merkle, passages, perplexity, set_join, sharding,
+                           toxicity, warc)
 from quotelake.llm.neighbours import with_previous
 from quotelake.session import run_folder
 from quotelake.sources.tables import table_path
@@ -37,12 +38,18 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
+def tokenizer(spark: SparkSession, tokenizer_dir: str | None = None) -> str:
+    """The description of the default tokenizer, from ``tokenizer_dir`` or
+    the folder that the environment variable TOKENIZER_DIR names."""
+    folder = os.path.abspath(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    return bpe.read_description(spark, f"file://{folder}/{TOKENIZER_FILE}")
+
+
 def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number of tokens of every document, with digests of its token ids and
     of the text they decode to."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    description = bpe.read_description(spark, f"file://{os.path.abspath(folder)}/{TOKENIZER_FILE}")
-    encoded = bpe.encode_texts(corpus_table(spark, tables_dir, "documents"), description, keep=["doc_id"])
+    encoded = bpe.encode_texts(corpus_table(spark, tables_dir, "documents"), tokenizer(spark, tokenizer_dir),
+                               keep=["doc_id"])
     return encoded.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
@@ -134,3 +141,34 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents connected by nearly equal sets of three-word sequences."""
     linked = set_join.link_sets(corpus_table(spark, tables_dir, "documents"), set_join.Similarity(words=3, percent=90))
     return linked.select("doc_id", F.col("n_grams").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of fifty or more words that an earlier document has too."""
+    return passages.repeated_passages(corpus_table(spark, tables_dir, "documents"))
+
+
+#: Share of a language's trusted documents that the quality filter lets pass.
+TRUSTED_SHARE = 0.99
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The perplexity of every document under a model of trusted text, and
+    whether it is as low as that of nearly all trusted text in its language.
+    Documents too short for a perplexity are kept."""
+    docs = corpus_table(spark, tables_dir, "documents").select("doc_id", "lang", "text")
+    good = corpus_table(spark, tables_dir, "labels").where("quality = 1").select("doc_id").distinct()
+    model = perplexity.train(docs.join(good, "doc_id", "left_semi"))
+    scored = Workspace.create(spark, "quality").persist(
+        perplexity.add_perplexity(docs, model, keep=["doc_id", "lang"]), "scored")
+    limits = perplexity.language_limits(scored.join(good, "doc_id", "left_semi"), TRUSTED_SHARE)
+    return (scored.join(F.broadcast(limits.withColumnRenamed("lang", "_lang")), F.col("lang").eqNullSafe(F.col("_lang")), "left")
+            .select("doc_id", "lang", "perplexity", "limit",
+                    F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True)).alias("keep")))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = corpus_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return extraction.extract_text(pages, keep=["page_id", "url"]).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
