@@ -9,8 +9,10 @@ share one for certain.  Sets are compared within bands of size; one emits
 signatures for its own band and for the next.
 
 Sets that share a signature are compared with the smallest id among them.
-Only if that leaves a group in several components are its other members
-compared too, in blocks of bounded size.
+If that leaves a group in several components, its other members meet in
+blocks of bounded size.  There a sketch of each set, one bit of parity for
+every part of the hash range, tells how much two sets differ at least, and
+only pairs that may still be similar are compared in full.
 """
 
 from __future__ import annotations
@@ -23,15 +25,16 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField
+from pyspark.sql.types import BinaryType, LongType, StructField
 
 from quotelake.llm.components import components
 from quotelake.llm.shipping import ship_package
 from quotelake.llm.words import SPACES, add_text_columns, batch_words, gram_hashes, mix, slices
 from quotelake.sources.workspace import Workspace
 
-#: Members of a group that are compared with each other at a time.
-BLOCK_SETS = 100
+#: Members of a group that meet the members of another block at a time.
+BLOCK_SETS = 1000
+SKETCH_WORDS = 16
 _PARTS = 3
 
 
@@ -74,12 +77,13 @@ class Similarity:
         """Most elements that only one of two similar sets up to ``size`` has."""
         return 2 * size * (100 - self.percent) // (100 + self.percent)
 
-    def signatures(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Signatures of all sets, and the text each belongs to."""
+    def signatures(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Signatures of all sets, the text each belongs to, and whether they
+        are those of its own band."""
         hashes, owners, sizes = self.sets(texts)
         lows = self.bands(int(sizes.max(initial=1)))
         own = np.searchsorted(lows, sizes, "right") - 1
-        made, of = [], []
+        made, of, at_home = [], [], []
         for band in (own, own + 1):
             most = self.differences(lows[band + 1] - 1)
             spoilt = most // 2
@@ -107,7 +111,8 @@ class Similarity:
                 emit = present & (filled.sum(axis=1) > filled[:, left_out]) | present & ~enough
                 made.append(mix(rest + label * np.uint64(2 * left_out + 3))[emit])
                 of.append(document[emit])
-        return np.concatenate(made), np.concatenate(of)
+                at_home.append(np.full(emit.sum(), band is own))
+        return np.concatenate(made), np.concatenate(of), np.concatenate(at_home)
 
     def similar(self, one: pa.Array, other: pa.Array) -> np.ndarray:
         """Whether the texts at each place have similar sets."""
@@ -134,10 +139,14 @@ def link_sets(docs: DataFrame, like: Similarity, key: str = "doc_id", text: str
         total, other = np.zeros(len(texts), np.uint64), np.zeros(len(texts), np.uint64)
         np.add.at(total, owners, mix(hashes))
         np.add.at(other, owners, mix(hashes + np.uint64(7)))
-        return [sizes, total.view(np.int64), other.view(np.int64)]
-
-    known = space.persist(add_text_columns(docs, text, [StructField(n, LongType()) for n in ("n_grams", "set_a", "set_b")],
-                                           identity, keep=[key]), "sets")
+        bits = np.bincount(owners * 64 * SKETCH_WORDS + (mix(hashes + np.uint64(9)) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64),
+                           minlength=len(texts) * 64 * SKETCH_WORDS) % 2
+        sketches = np.packbits(bits.astype(bool).reshape(len(texts), -1), axis=1)
+        return [sizes, total.view(np.int64), other.view(np.int64), [row.tobytes() for row in sketches]]
+
+    known = space.persist(add_text_columns(
+        docs, text, [*(StructField(n, LongType()) for n in ("n_grams", "set_a", "set_b")), StructField("sketch", BinaryType())],
+        identity, keep=[key]), "sets")
     same = ["set_a", "set_b", "n_grams"]
     classes = space.persist(known.where("n_grams > 0").groupBy(*same).agg(F.min(key).alias("first")), "classes")
     copies = known.join(classes, same).where(F.col(key) != F.col("first")).select(key)
@@ -147,29 +156,29 @@ def link_sets(docs: DataFrame, like: Similarity, key: str = "doc_id", text: str
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, "text"):
-                signature, owner = like.signatures(piece.column("text"))
+                signature, owner, own = like.signatures(piece.column("text"))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(signature.view(np.int64)), piece.column("id").take(pa.array(owner))],
-                    names=["signature", "id"])
+                    [pa.array(signature.view(np.int64)), piece.column("id").take(pa.array(owner)), pa.array(own)],
+                    names=["signature", "id", "own"])
 
     id_type = docs.schema[key].dataType.simpleString()
-    signed = different.where("id IS NOT NULL").mapInArrow(sign, f"signature long, id {id_type}")
-    shared = space.persist(
-        signed.withColumn("leader", F.min("id").over(Window.partitionBy("signature"))).where("id <> leader"), "shared")
+    signed = different.where("id IS NOT NULL").mapInArrow(sign, f"signature long, id {id_type}, own boolean")
+    group = Window.partitionBy("signature")
+    # two sets of one band meet there; the next band's groups are for pairs across bands
+    shared = space.persist(signed.withColumns({"leader": F.min("id").over(group), "_home": F.max("own").over(group)})
+                           .where("id <> leader AND _home").select("signature", "leader", "id"), "shared")
 
     links = space.persist(_verified(shared.select("leader", "id").distinct(), different, like), "links")
-    found = components(links, space, "components")
-    label = F.coalesce("component", "id")
-    labelled = shared.join(found, shared.id == found.node, "left").select("signature", "id", label.alias("label"))
-    # a group is settled if all but its leader, who met everyone, are connected
-    open_groups = (labelled.distinct().groupBy("signature").agg(
-        F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("members"),
-        F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("who"))
-        .where("low <> high").dropDuplicates(["who", "members"]).select("signature", "members"))
-    left = space.persist(labelled.distinct().join(open_groups, "signature"), "open")
-    if not left.isEmpty():
-        more = space.persist(_links_in_blocks(left, different, like, id_type), "more-links")
-        found = components(links.union(more), space, "all-components")
+    sketches = known.select(F.col(key).alias("id"), "n_grams", "sketch")
+    found = components(links, space, "components-0")
+    # first the closest pairs, which join most groups, and then all that are left
+    for step, closest in enumerate((True, False), start=1):
+        left = space.persist(_open_groups(shared, found), f"open-{step}")
+        if left.isEmpty():
+            break
+        pairs = space.persist(_pairs_in_blocks(left, sketches, like, id_type, closest).distinct(), f"pairs-{step}")
+        links = links.union(space.persist(_verified(pairs, different, like), f"links-{step}"))
+        found = components(links, space, f"components-{step}")
     return (known.join(classes, same, "left").join(found, F.col("first") == F.col("node"), "left")
             .select(F.col(key), "n_grams", F.coalesce("component", "first", key).alias("component")))
 
@@ -186,33 +195,46 @@ def _verified(pairs: DataFrame, texts: DataFrame, like: Similarity) -> DataFrame
     return both.select("leader", "id", "text", "other").mapInArrow(compare, pairs.schema)
 
 
-def _links_in_blocks(members: DataFrame, texts: DataFrame, like: Similarity, id_type: str) -> DataFrame:
-    """Links between members of one group that have different labels.
+def _open_groups(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """Members of the groups whose members, but for the leader, which has met
+    them all, are in several components.  Equal groups are returned once."""
+    labelled = (shared.join(found, shared.id == found.node, "left")
+                .select("signature", "id", F.coalesce("component", "id").alias("label")).distinct())
+    unsettled = (labelled.groupBy("signature").agg(
+        F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("members"),
+        F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("who"))
+        .where("low <> high").dropDuplicates(["who", "members"]).select("signature", "members"))
+    return labelled.join(unsettled, "signature")
+
+
+def _pairs_in_blocks(members: DataFrame, sketches: DataFrame, like: Similarity, id_type: str,
+                     closest: bool) -> DataFrame:
+    """Pairs of one group with different labels that may be similar; with
+    ``closest``, for each set only the likeliest one of every label.
 
-    A group is cut into blocks, and every two blocks meet in one task, which
-    returns links only; its memory does not depend on the group's size.
+    A group is cut into blocks, and every two blocks meet in one task, whose
+    memory does not depend on the group's size.
     """
     blocks = F.ceil(F.col("members") / BLOCK_SETS)
-    placed = (members.withColumn("mine", F.pmod(F.xxhash64("id"), blocks))
+    placed = (members.join(sketches, "id").withColumn("mine", F.pmod(F.xxhash64("id"), blocks))
               .withColumn("theirs", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-              .select("signature", "id", "label", "mine", F.least("mine", "theirs").alias("low"),
+              .select("signature", "id", "label", "n_grams", "sketch", "mine", F.least("mine", "theirs").alias("low"),
                       F.greatest("mine", "theirs").alias("high")))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        sets = [like.sets(pa.array([t]))[0] for t in group.text]
-        ids, labels, mine = group.id.tolist(), group.label.tolist(), group.mine.tolist()
+        bits = np.frombuffer(b"".join(group.sketch), np.uint64).reshape(-1, SKETCH_WORDS)
+        ids, labels, mine, sizes = (group[c].to_numpy() for c in ("id", "label", "mine", "n_grams"))
         crossing = group.low.iloc[0] != group.high.iloc[0]
         found = []
-        for i, a in enumerate(sets):
-            for j in range(i):
-                if labels[i] == labels[j] or (crossing and mine[i] == mine[j]):
-                    continue
-                b = sets[j]
-                if 100 * min(len(a), len(b)) >= like.percent * max(len(a), len(b)):
-                    common = len(np.intersect1d(a, b, assume_unique=True))
-                    if 100 * common >= like.percent * (len(a) + len(b) - common):
-                        found.append((ids[i], ids[j]))
+        for i in range(1, len(ids)):
+            apart = np.bitwise_count(bits[:i] ^ bits[i]).sum(axis=1)
+            may = ((apart * (100 + like.percent) <= (sizes[:i] + sizes[i]) * (100 - like.percent))
+                   & (labels[:i] != labels[i]) & ((mine[:i] != mine[i]) | (not crossing)))
+            others = np.flatnonzero(may)
+            if closest and len(others):
+                others = others[np.argsort(apart[others], kind="stable")]
+                others = others[np.unique(labels[others], return_index=True)[1]]
+            found += [(ids[i], ids[j]) for j in others]
         return pd.DataFrame(found, columns=["leader", "id"])
 
-    return placed.join(texts, "id").groupBy("signature", "low", "high").applyInPandas(
-        compare, f"leader {id_type}, id {id_type}")
+    return placed.groupBy("signature", "low", "high").applyInPandas(compare, f"leader {id_type}, id {id_type}")
