@@ -51,6 +51,12 @@ def ranked_landings(landings: DataFrame) -> DataFrame:
     return rows.withColumn("arrival_tie", F.row_number().over(w))
 
 
+def with_landing_id(landings: DataFrame) -> DataFrame:
+    """Adds ``landing_id``, a hash of all columns of the landing.  Within one
+    delivery window it tells whether a landing was loaded before."""
+    return landings.withColumn("landing_id", F.xxhash64(*column_names(LANDINGS)))
+
+
 def _amount_column(name: str) -> str:
     return "volume_24h" if name == "volume" else name
 

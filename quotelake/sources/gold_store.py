@@ -8,6 +8,7 @@ Layout under one root folder::
     current/version=<v>/       current quotes after load v
     change/version=<v>/        percent-change rows after load v
     top_two/version=<v>/       each pair's two newest history rows after load v
+    landings/version=<v>/      the landings load v took, by window and landing id
     loads/version=<v>/         the delivery windows load v committed and the
                                highest load_seq so far (written last)
 
@@ -15,9 +16,9 @@ A load never overwrites what readers are reading: snapshot v is written from
 snapshot v-1 into its own folder.  The ``loads`` entry is the commit: readers
 only see history, quarantine and snapshots of committed versions.  A load
 that stopped before its commit is redone under the same version number and
-overwrites its own partial folders, so nothing is appended twice; a window
-already committed is skipped by later loads, so replaying it changes
-nothing.  The small ``top_two`` table is the state an incremental load needs
+overwrites its own partial folders, so nothing is appended twice; a landing
+already committed is skipped by later loads, so replaying a window changes
+nothing, and a window may come in several parts.  The small ``top_two`` table is the state an incremental load needs
 to recompute percent changes without reading the whole history.
 """
 
@@ -37,6 +38,9 @@ BASE_WINDOW = -1
 LOADS = T.StructType([T.StructField("batch_id", T.LongType()),
                       T.StructField("max_seq", T.LongType()),
                       T.StructField("version", T.LongType())])
+LANDED = T.StructType([T.StructField("batch_id", T.LongType()),
+                       T.StructField("landing_id", T.LongType()),
+                       T.StructField("version", T.LongType())])
 TOP_TWO = T.StructType([T.StructField("pair", T.StringType()),
                         T.StructField("load_seq", T.LongType()),
                         T.StructField("price", HISTORY["price"].dataType),
@@ -90,6 +94,14 @@ class GoldStore:
     def loaded_windows(self) -> DataFrame:
         return self.loads().select("batch_id").distinct()
 
+    def not_loaded(self, rows: DataFrame) -> DataFrame:
+        """The rows whose landing (``batch_id``, ``landing_id``) no committed
+        load has taken."""
+        ends = rows.agg(F.min("batch_id"), F.max("batch_id")).first()
+        taken = self._committed(self.spark.read.schema(LANDED).parquet(self._path("landings"))
+                                .where(F.col("batch_id").between(*ends)))
+        return rows.join(taken, ["batch_id", "landing_id"], "left_anti")
+
     def history(self) -> DataFrame:
         schema = T.StructType(HISTORY.fields + [T.StructField("version", T.LongType())])
         return self._committed(self.spark.read.schema(schema).parquet(self._path("history")))
@@ -124,6 +136,7 @@ class GoldStore:
         self._write_version(change.select(*column_names(CHANGE)), "change", 0)
         self._write_version(hist.last_two(history).select(*column_names(TOP_TWO)), "top_two", 0)
         top = history.agg(F.max("load_seq")).first()[0] or 0
+        self._write_version(self.spark.createDataFrame([], LANDED).drop("version"), "landings", 0)
         self._commit(0, self.spark.createDataFrame([(BASE_WINDOW,)], "batch_id bigint"), int(top))
 
     def _commit(self, version: int, windows: DataFrame, max_seq: int) -> None:
@@ -136,13 +149,16 @@ class GoldStore:
     def commit(self, appended: DataFrame, quarantined: DataFrame, current: DataFrame,
                change: DataFrame, top_two: DataFrame, windows: DataFrame, max_seq: int) -> int:
         """Write one load's outputs, the commit entry last; returns its
-        version."""
+        version.  ``windows`` has the ``batch_id`` and, if the load may take
+        parts of a window, the ``landing_id`` of each landing."""
         version = (self.version() or 0) + 1
         self._write_version(appended.select(*column_names(HISTORY)), "history", version)
         self._write_version(quarantined.select(*column_names(QUARANTINE)), "quarantine", version)
         self._write_version(current.select(*column_names(CURRENT)), "current", version)
         self._write_version(change.select(*column_names(CHANGE)), "change", version)
         self._write_version(top_two.select(*column_names(TOP_TWO)), "top_two", version)
+        if "landing_id" in windows.columns:
+            self._write_version(windows.select("batch_id", "landing_id"), "landings", version)
         self._commit(version, windows, max_seq)
         return version
 

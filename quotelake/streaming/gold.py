@@ -43,11 +43,10 @@ class WindowedGoldLoader:
         self.apply(batch, f"epoch-{epoch_id}")
 
     def apply(self, landings: DataFrame, tag: str) -> int | None:
-        """Load the windows of ``landings`` not committed yet; returns the
+        """Load those of ``landings`` not committed yet; returns the
         committed version, None when there was nothing to load."""
-        done = self.store.loaded_windows()
-        decoded = silver.decode(silver.ranked_landings(landings.join(done, "batch_id", "left_anti")))
-        conformed = conform.conform(silver.accepted(decoded, ("arrival_tie",)))
+        fresh = self.store.not_loaded(silver.with_landing_id(silver.ranked_landings(landings)))
+        conformed = conform.conform(silver.accepted(silver.decode(fresh), ("arrival_tie", "landing_id")))
         staged = self.work.persist(conformed.withColumn("updated_at", self.window_end()),
                                    f"{tag}/conformed")
         if staged.isEmpty():
@@ -102,7 +101,7 @@ class WindowedGoldLoader:
             current=upsert(self.store.current(), current_updates, column_names(CURRENT)),
             change=upsert(self.store.change(), change_updates, column_names(CHANGE)),
             top_two=upsert(self.store.top_two(), top_updates, column_names(TOP_TWO)),
-            windows=staged.select("batch_id"),
+            windows=staged.select("batch_id", "landing_id"),
             max_seq=after if top_seq is None else int(top_seq))
 
 

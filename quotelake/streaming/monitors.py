@@ -126,16 +126,16 @@ class Rejects:
 
 @dataclass
 class SilverStream:
-    """Newly landed documents normalized into the Silver zone; windows
+    """Newly landed documents normalized into the Silver zone; landings
     already written are skipped, so a redone micro-batch adds nothing."""
     spark: SparkSession
     root: str
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        decoded = silver.decode(silver.distinct_landings(batch))
-        refused = silver.refused(decoded).select(
-            "object_key", "batch_id", "pair", F.lit("silver").alias("stage"), "reason", "landed_at")
-        silver_store.write(self.spark, self.root, silver.accepted(decoded), refused)
+        decoded = silver.decode(silver.with_landing_id(silver.distinct_landings(batch)))
+        refused = decoded.where(F.col("reason").isNotNull()).select(
+            "object_key", "batch_id", "pair", F.lit("silver").alias("stage"), "reason", "landed_at", "landing_id")
+        silver_store.write(self.spark, self.root, silver.accepted(decoded, ("landing_id",)), refused)
 
     def table(self) -> DataFrame:
         return silver_store.scan(self.spark, self.root)

@@ -10,6 +10,8 @@ from quotelake.schemas import LANDINGS
 from quotelake.sources import bronze_store, silver_store, tables
 from quotelake.sources.gold_store import GoldStore
 from quotelake.sources.workspace import Workspace
+from quotelake.streaming import monitors
+from quotelake.streaming.gold import WindowedGoldLoader
 
 
 def _bag(df):
@@ -56,6 +58,32 @@ def test_replaying_a_window_changes_nothing(spark, small_dir):
     assert (_bag(store.history()), _bag(store.current()), _bag(store.change())) == before
 
 
+def test_windows_that_come_in_parts(spark, small_dir):
+    """Every delivery window is cut in two; both parts reach Silver and Gold,
+    by batch jobs and by micro-batches."""
+    landings = tables.landings(spark, small_dir)
+    part = F.pmod(F.xxhash64("object_key"), F.lit(2))
+    base = [table(spark, small_dir) for table in (tables.history_base, tables.current_base, tables.change_base)]
+    keys = ["pair", "price", "volume_24h", "extracted_at"]
+    found = []
+    for parts in ([landings], [landings.where(part == 0), landings.where(part == 1)]):
+        zones = jobs.Zones.under(Workspace.create(spark, "parts"))
+        stores = [GoldStore(spark, zones.gold), GoldStore(spark, zones.work.path("streamed"))]
+        for store in stores:
+            store.seed(*base)
+        monitor = monitors.SilverStream(spark, zones.work.path("streamed-silver"))
+        loader = WindowedGoldLoader(stores[1], zones.work, params.WINDOW_ORIGIN, params.WINDOW_MINUTES)
+        for number, some in enumerate([*parts, parts[0]]):
+            jobs.bronze_to_gold_job(spark, some, zones, params.LOAD_TIME)
+            monitor(some, number)
+            loader(some, number)
+        found.append([_bag(silver_store.scan(spark, zones.silver)), _bag(monitor.table()),
+                      _bag(silver_store.read_quarantine(spark, zones.silver)),
+                      *(_bag(s.history().select(*keys)) for s in stores)])
+    assert found[0] == found[1]
+    assert found[0][0] == found[0][1]
+
+
 def test_empty_input_fails(spark):
     zones = jobs.Zones.under(Workspace.create(spark, "empty"))
     empty = spark.createDataFrame([], LANDINGS)
@@ -78,8 +106,12 @@ def test_silver_compaction_keeps_rows(spark, small_dir):
     staged = jobs.stage_landings(Workspace.create(spark, "compact-stage"),
                                  tables.landings(spark, small_dir))
     silver_store.write(spark, root, staged.where(F.col("reason").isNull()))
-    before = _bag(silver_store.scan(spark, root))
+    refused = jobs.silver_refusals(staged)
+    silver_store.write(spark, root, staged.where(F.col("reason").isNull()), refused)
+    before, quarantine = _bag(silver_store.scan(spark, root)), _bag(silver_store.read_quarantine(spark, root))
+    assert quarantine == _bag(refused.drop("landing_id"))
     silver_store.compact(spark, root)
+    assert _bag(silver_store.read_quarantine(spark, root)) == quarantine
     assert _bag(silver_store.scan(spark, root)) == before
 
 
