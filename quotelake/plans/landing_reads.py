@@ -266,12 +266,13 @@ def late_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = loadable_rows(spark, tables_dir)
     base = tables.history_base(spark, tables_dir)
     prior = base.groupBy("pair").agg(F.max("extracted_at").alias("prior_newest"))
-    late = arrival.late_rows(rows, prior).where(F.col("is_late"))
-    seq = sequence(rows, max_load_seq(base), params.LOAD_TIME)
+    # numbered once: both uses below must see the same numbers
+    seq = Workspace.create(spark, "late_quotes").persist(
+        sequence(rows, max_load_seq(base), params.LOAD_TIME), "sequenced")
+    late = arrival.late_rows(seq, prior).where(F.col("is_late"))
     top = hist.last_two(base.unionByName(seq.select(*base.columns)))
-    counted = seq.join(top.select("load_seq"), "load_seq", "left_semi").select(*silver.ARRIVAL)
-    flagged = counted.withColumn("counts_in_change", F.lit(True))
-    return (late.join(flagged, silver.ARRIVAL, "left")
+    flagged = top.select("load_seq").withColumn("counts_in_change", F.lit(True))
+    return (late.join(flagged, "load_seq", "left")
             .select("object_key", "batch_id", "pair", "extracted_at", "newest_before",
                     F.coalesce("counts_in_change", F.lit(False)).alias("counts_in_change")))
 

@@ -46,11 +46,10 @@ def fetch(pairs: DataFrame, base: str, template: str, transport: Transport = htt
     """One raw response per pair: ``pair``, ``url``, ``response``.
 
     Fails when any request returns a status of 400 or more.  ``tasks`` sets
-    how many tasks share the requests.
+    how many tasks share the requests; by default, one for each core.
     """
     with_url = pairs.select("pair", paths.ticker_url(F.col("pair"), base, template).alias("url"))
-    if tasks:
-        with_url = with_url.repartition(tasks)
+    with_url = with_url.repartition(tasks or pairs.sparkSession.sparkContext.defaultParallelism)
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
