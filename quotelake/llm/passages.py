@@ -137,6 +137,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
                      piece.column("first_id").take(pa.array(at)), pa.array(there)],
                     names=["doc_id", "start", "stop", "first_id", "first_start"])
 
+    # one shuffle of the texts serves both joins
+    texts = texts.repartition("id")
     both = pairs.join(texts, "id").join(texts.select(F.col("id").alias("first_id"), F.col("text").alias("other")), "first_id")
     return both.select("id", "first_id", "shifts", "text", "other").mapInArrow(
         compare, f"doc_id {id_type}, start long, stop long, first_id {id_type}, first_start long")
