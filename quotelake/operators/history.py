@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions import change
-
-
+from quotelake.functions.once import with_columns_once
 
 def newest_first() -> list[Column]:
     return [F.col("extracted_at").desc(), F.col("load_seq").desc()]
@@ -105,32 +104,57 @@ def pct_change_series(history: DataFrame, bucket: str = "hour") -> DataFrame:
                      .alias("pct_change"))
 
 
+def _moments(x: str) -> Column:
+    """Count, mean and population variance; an aggregate."""
+    return F.struct(F.count(x).alias("n"), F.avg(x).alias("mean"), F.var_pop(x).alias("variance"))
+
+
+def _merged(parts: Column) -> Column:
+    """The moments of disjoint sets of values taken together.  Nothing is
+    subtracted from a larger total, so no digits are lost."""
+    def add(a: Column, b: Column) -> Column:
+        n, apart = a["n"] + b["n"], b["mean"] - a["mean"]
+        return F.struct(
+            n.alias("n"), (a["mean"] + apart * b["n"] / n).alias("mean"),
+            ((a["n"] * a["variance"] + b["n"] * b["variance"] + apart * apart * a["n"] * b["n"] / n) / n).alias("variance"))
+    nothing = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("variance"))
+    return F.aggregate(F.filter(parts, lambda p: p["n"] > 0), nothing, add)
+
+
 def rolling_volatility(series: DataFrame, hours: int = 24) -> DataFrame:
     """Population standard deviation of each pair's non-null percent changes
     with ``extracted_at`` in (t - hours, t], ties at t included.
 
-    Rows are bucketed by UTC day; each row also joins the next day's bucket
-    as context, so a day's windows see the trailing hours of the day before
-    without putting a whole pair in one task.
+    A window is the start of its last clock hour, the whole hours before it,
+    and the end of its first clock hour.  The first and the last part are
+    running totals within one pair and hour, so the work is linear in the
+    rows and no task holds a whole pair.
     """
-    if hours > 24:
-        raise ValueError("trailing windows longer than a day are not supported")
-    micros = F.unix_micros("extracted_at")
-    day = F.date_trunc("day", F.col("extracted_at"))
-    base = series.select("pair", "load_seq", "extracted_at",
-                         F.col("pct_change").cast("double").alias("x"), micros.alias("_t"))
-    own = base.withColumn("_day", day).withColumn("_own", F.lit(True))
-    ctx = (base.where(F.col("x").isNotNull())
-           .withColumn("_day", day + F.expr("INTERVAL 1 DAY")).withColumn("_own", F.lit(False)))
-    width = hours * 3_600_000_000
-    w = (Window.partitionBy("pair", "_day").orderBy("_t")
-         .rangeBetween(-(width - 1), 0))
-    return (own.unionByName(ctx)
-            .withColumn("changes_in_window", F.count("x").over(w))
-            .withColumn("_sd", F.stddev_pop("x").over(w))
-            .where(F.col("_own"))
-            .select("pair", "load_seq", "extracted_at", "changes_in_window",
-                    F.when(F.col("changes_in_window") >= 2, F.col("_sd")).alias("volatility")))
+    hour_micros = 3_600_000_000
+    base = series.select("pair", "load_seq", "extracted_at", F.col("pct_change").cast("double").alias("x"),
+                         F.unix_micros("extracted_at").alias("_t"))
+    base = base.withColumn("_hour", F.floor(F.col("_t") / hour_micros))
+    of_hour = Window.partitionBy("pair", "_hour")
+    up_to = of_hour.orderBy("_t").rangeBetween(Window.unboundedPreceding, 0)
+    moments_over = lambda w: F.struct(F.count("x").over(w).alias("n"), F.avg("x").over(w).alias("mean"),
+                                      F.var_pop("x").over(w).alias("variance"))
+    last = base.withColumn("_last", moments_over(up_to))
+
+    # each row looks at its window's first hour, from the latest value backwards
+    looks = last.withColumns({"x": F.lit(None).cast("double"), "_own": F.lit(True), "_from": F.col("_t") - hours * hour_micros,
+                              "_end": F.col("_hour"), "_hour": F.col("_hour") - hours})
+    values = base.where("x IS NOT NULL").select("pair", "x", "_hour", F.col("_t").alias("_from"), F.lit(False).alias("_own"))
+    later = of_hour.orderBy(F.col("_from").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    both = (looks.drop("_t").unionByName(values, allowMissingColumns=True)
+            .withColumn("_first", moments_over(later)).where("_own"))
+
+    between = Window.partitionBy("pair").orderBy("_end").rangeBetween(1 - hours, -1)
+    whole = (base.groupBy("pair", F.col("_hour").alias("_end")).agg(_moments("x").alias("_all"))
+             .withColumn("_whole", _merged(F.collect_list("_all").over(between))).drop("_all"))
+    joined = both.join(whole, ["pair", "_end"])
+    return (with_columns_once(joined, {"_window": _merged(F.array("_first", "_whole", "_last"))})
+            .select("pair", "load_seq", "extracted_at", F.col("_window.n").alias("changes_in_window"),
+                    F.when(F.col("_window.n") >= 2, F.sqrt("_window.variance")).alias("volatility")))
 
 
 def hourly_prices(history: DataFrame) -> DataFrame:
