@@ -95,19 +95,21 @@ def upsert(base: DataFrame, updates: DataFrame, columns: list[str]) -> DataFrame
 
 def load(state: GoldState, new_rows: DataFrame, loaded_at,
          persist: Callable[[DataFrame, str], DataFrame] | None = None,
-         after: int | None = None) -> LoadResult:
+         after: int | None = None, newest: DataFrame | None = None) -> LoadResult:
     """Apply one load of loadable quotes (with arrival columns) to Gold.
 
     ``persist`` materializes the sequenced rows once (they feed several
     outputs); without it they are recomputed per output.  ``after`` is the
-    highest ``load_seq`` so far, read from the history when not given.
+    highest ``load_seq`` so far, and ``newest`` has the two newest history
+    rows of every pair; both are read from the history when not given.
     """
     stamp = instant(loaded_at)
     seq = sequence(new_rows, max_load_seq(state.history) if after is None else after, loaded_at)
     if persist is not None:
         seq = persist(seq, "sequenced")
     touched = seq.select("pair").distinct()
-    candidate = state.history.select(*HISTORY_COLUMNS).unionByName(seq.select(*HISTORY_COLUMNS))
+    ranked = ["pair", "load_seq", "price", "extracted_at"]
+    candidate = (state.history if newest is None else newest).select(*ranked).unionByName(seq.select(*ranked))
     scored = hist.with_change(hist.current_previous(candidate)).join(touched, "pair", "left_semi")
     blocked = scored.where(F.col("overflow")).select("pair")
     accepted = seq.join(blocked, "pair", "left_anti")

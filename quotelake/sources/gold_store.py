@@ -146,13 +146,22 @@ class GoldStore:
          .coalesce(1).write.mode("overwrite")
          .parquet(self._path(f"loads/version={version}")))
 
-    def commit(self, appended: DataFrame, quarantined: DataFrame, current: DataFrame,
+    def write_history(self, appended: DataFrame) -> DataFrame:
+        """Write the next load's history rows and return them as written.
+        Readers see them once the load is committed."""
+        version = (self.version() or 0) + 1
+        self._write_version(appended.select(*column_names(HISTORY)), "history", version)
+        return self.spark.read.schema(HISTORY).parquet(self._path(f"history/version={version}"))
+
+    def commit(self, appended: DataFrame | None, quarantined: DataFrame, current: DataFrame,
                change: DataFrame, top_two: DataFrame, windows: DataFrame, max_seq: int) -> int:
         """Write one load's outputs, the commit entry last; returns its
-        version.  ``windows`` has the ``batch_id`` and, if the load may take
+        version.  ``appended`` is None if ``write_history`` has written the
+        history rows.  ``windows`` has the ``batch_id`` and, if the load may take
         parts of a window, the ``landing_id`` of each landing."""
         version = (self.version() or 0) + 1
-        self._write_version(appended.select(*column_names(HISTORY)), "history", version)
+        if appended is not None:
+            self._write_version(appended.select(*column_names(HISTORY)), "history", version)
         self._write_version(quarantined.select(*column_names(QUARANTINE)), "quarantine", version)
         self._write_version(current.select(*column_names(CURRENT)), "current", version)
         self._write_version(change.select(*column_names(CHANGE)), "change", version)
