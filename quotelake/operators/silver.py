@@ -146,9 +146,10 @@ def amount_states(decoded: DataFrame) -> DataFrame:
 def fields_as_text(decoded: DataFrame) -> DataFrame:
     """Each landing's top-level fields as text, with object shape and key
     count."""
-    doc, payload = F.col("doc"), F.col("payload")
+    doc, outline = F.col("doc"), F.col("outline")
+    decoded = with_columns_once(decoded, {"outline": pl.outline(F.col("payload"))})
     is_obj = doc.isNotNull()
-    texts = [F.when(is_obj, pl.key_text(doc, payload, k)).alias(f"{k}_text")
+    texts = [F.when(is_obj, pl.key_text(doc, outline, k)).alias(f"{k}_text")
              for k in ("trade_id", "price", "time", "pair", "extracted_at")]
     return decoded.select("object_key", "batch_id", "payload", is_obj.alias("is_object"),
                           F.when(is_obj, F.size(doc)).cast("int").alias("key_count"), *texts)

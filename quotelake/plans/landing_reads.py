@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions import amounts, change, paths, payload as pl, times
+from quotelake.functions.once import with_columns_once
 from quotelake.operators import arrival, conform, coverage, silver
 from quotelake.operators import history as hist
 from quotelake.operators import sequence as window_replay
@@ -226,10 +227,10 @@ def payload_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pair_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landings whose embedded pair is null, not text, or another pair than
     the one the run fetched."""
-    dec = decoded_landings(spark, tables_dir)
-    doc, payload = F.col("doc"), F.col("payload")
-    is_text = payload.rlike(r'"pair"\s*:\s*"')
-    value = pl.key_text(doc, payload, "pair")
+    dec = with_columns_once(decoded_landings(spark, tables_dir), {"outline": pl.outline(F.col("payload"))})
+    doc = F.col("doc")
+    is_text = pl.literal(F.col("outline"), "pair") == ""
+    value = pl.key_text(doc, F.col("outline"), "pair")
     mismatch = (doc.getItem("pair").isNull() | ~is_text
                 | ~F.coalesce(value == F.col("pair"), F.lit(False)))
     return (dec.where(doc.isNotNull() & pl.has_key(doc, "pair") & mismatch)
@@ -241,7 +242,7 @@ def precision_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     written."""
     rows = loadable_rows(spark, tables_dir, keep_payload=True)
     doc = pl.decode(F.col("payload"))
-    text = amounts.trim_space(pl.key_text(doc, F.col("payload"), "price"))
+    text = amounts.trim_space(pl.key_text(doc, pl.outline(F.col("payload")), "price"))
     written = amounts.exact_text_decimal(text)
     return (rows.withColumn("price_text", text)
             .where(pl.has_key(doc, "price") & ~F.coalesce(written == F.col("price"), F.lit(False)))

@@ -11,8 +11,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from quotelake.functions import change
-from quotelake.operators import conform, silver
+from quotelake.functions import change, payload as pl
+from quotelake.operators import bronze, conform, history, silver
 from quotelake.operators.load import GoldState, load
 from quotelake.schemas import CHANGE, CURRENT, HISTORY, LANDINGS
 
@@ -177,3 +177,44 @@ def test_overflow_quarantines_the_pairs_rows(spark):
     assert result.appended.count() == 0
     assert result.quarantined.select("reason").first()[0] == "change_overflow"
     assert result.state.current.count() == 0 and result.state.change.count() == 0
+
+
+@pytest.mark.parametrize("payload, price", [
+    ('{"price":"1.5","meta":{"price":2}}', "1.5"),
+    ('{"meta":{"price":2,"a":[1,{"b":3}]},"price":1.50}', "1.50"),
+    ('{"price":1,"price":2.30}', "2.30"),
+    ('{"price":"3","price":null}', None),
+    ('{"price": 1e5 }', "1e5"),
+    ('{"notice":"a { \\"price\\": 7","price":-0.10}', "-0.10"),
+])
+def test_text_of_top_level_values(spark, payload, price):
+    row = decode_one(spark, payload)
+    assert row.reason is None or row.reason == "bad_price"
+    docs = spark.createDataFrame([(payload,)], "payload string").withColumn("doc", pl.decode(F.col("payload")))
+    assert docs.select(pl.key_text(F.col("doc"), pl.outline(F.col("payload")), "price")).first()[0] == price
+
+
+def test_enriching_keeps_the_last_value_of_a_repeated_key(spark):
+    fetched = spark.createDataFrame([("A-B", at(0), '{"price":"1","price":"2"}')],
+                                    "pair string, extracted_at timestamp, response string")
+    assert '"price":"2"' in bronze.enrich(fetched).first().document
+
+
+def test_load_from_the_two_newest_rows_equals_load_from_the_history(spark):
+    state = _state(spark, [("5", at(0)), ("7", at(2)), ("6", at(1))])
+    rows = _new(spark, [("8", at(3), 1, at(3))]).withColumn("updated_at", F.lit(at(99)))
+    newest = history.last_two(state.history).drop("rn")
+    got = load(state, rows, at(99), after=9, newest=newest)
+    assert got.changed.collect() == load(state, rows, at(99), after=9).changed.collect()
+
+
+def test_volatility_of_a_window_with_one_huge_change(spark):
+    changes = ["900000000000", "1", "2", None, "4"]
+    rows = [("A-B", i, T0 + dt.timedelta(hours=h), None if x is None else Decimal(x))
+            for i, (x, h) in enumerate(zip(changes, (0, 1, 2, 2, 24)))]
+    series = spark.createDataFrame(rows, "pair string, load_seq long, extracted_at timestamp, pct_change decimal(20,4)")
+    got = {r.load_seq: r for r in history.rolling_volatility(series).collect()}
+    assert [got[i].changes_in_window for i in range(5)] == [1, 2, 3, 3, 3]
+    assert got[0].volatility is None
+    # the huge change is exactly a day old and has left the window
+    assert got[4].volatility == pytest.approx((14 / 9) ** 0.5)
