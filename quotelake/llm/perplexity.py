@@ -1,10 +1,16 @@
-"""Text quality by the perplexity of a character n-gram model.
+"""Text quality by the perplexity of a word n-gram model.
 
-The model is an interpolated Kneser-Ney model with three discounts for each
-order, over classes of UTF-8 bytes.  Its counts come from all trusted text:
-tasks count n-grams, and the counts are summed by n-gram.  There are at most
-``CLASSES ** ORDER`` n-grams whatever the corpus, so the finished table of
-probabilities fits into every task, and texts are scored without a shuffle.
+The model is an interpolated Kneser-Ney model of word pairs with three
+discounts for each order, trained on trusted text.  A text is read as a ring
+that one end mark closes, so that every word both follows and precedes one.
+The vocabulary holds the most frequent words, ``VOCABULARY`` at most; all
+other words share the probability of a word outside it.
+
+The logarithm of a text's probability is a sum: one value for each word, and
+one more for each pair that the model knows.  The values of words and of the
+``FREQUENT_PAIRS`` most frequent pairs have a bounded size and go to every
+task.  All other pairs, whose number grows with the corpus, are divided into
+shards, and the pairs of the scored texts are sent there in compact blocks.
 """
 
 from __future__ import annotations
@@ -13,111 +19,262 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField
 
 from quotelake.llm.shipping import ship_package
-from quotelake.llm.words import add_text_columns, slices, text_bytes
-
-ORDER = 4
-CLASSES = 48
-#: Characters of average text that every text is taken to begin with, so that
-#: a short one is judged less surely.
-PRIOR_CHARACTERS = 60
-
-
-def _byte_classes() -> np.ndarray:
-    classes = np.full(256, 36, np.int32)
-    classes[0x61:0x7B] = np.arange(1, 27)
-    classes[0x41:0x5B] = 27
-    classes[0x30:0x3A] = 28
-    classes[0x20] = 29
-    classes[0x09:0x0E] = 30
-    for number, characters in ((31, b"."), (32, b","), (33, b"'-"), (34, b"!?"), (35, b"\"()[]{}:;")):
-        classes[list(characters)] = number
-    classes[0x80:0xC0] = 37 + np.arange(64) % 8
-    classes[0xC0:] = 45
-    return classes
-
-
-_CLASS_OF = _byte_classes()
-
-
-def text_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """N-gram numbers of all texts, and the text each belongs to."""
-    data, offsets = text_bytes(texts)
-    classes = _CLASS_OF[data]
-    count = max(0, len(data) - ORDER + 1)
-    grams = np.zeros(count, np.int32)
-    for i in range(ORDER):
-        grams = grams * CLASSES + classes[i:i + count]
-    owner = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    whole = owner[:count] == owner[ORDER - 1:]
-    return grams[whole], owner[:count][whole]
-
-
-def log_probabilities(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Natural logarithm of the probability of each n-gram's last class after
-    the classes before it, from the counts of n-grams in trusted text."""
-    table = np.zeros(CLASSES ** ORDER)
-    table[grams] = counts
-    levels = [table.reshape([CLASSES] * ORDER)]
-    for _ in range(ORDER - 1):
-        # a shorter n-gram counts once for each class that precedes it
-        levels.append((levels[-1] > 0).sum(axis=0).astype(float))
-    lower = np.full(CLASSES, 1 / CLASSES)
-    for level in reversed(levels):
-        n1, n2, n3, n4 = (max(1, np.count_nonzero(level == n)) for n in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2)
-        discounts = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 1, 2, 3])
-        taken = discounts[np.minimum(level, 3).astype(int)]
-        total = level.sum(axis=-1, keepdims=True)
-        spare = np.where(total > 0, taken.sum(axis=-1, keepdims=True) / np.maximum(total, 1), 1)
-        lower = np.maximum(level - taken, 0) / np.maximum(total, 1) + spare * lower
-    return np.log(np.maximum(lower, 1e-12)).astype(np.float32).ravel()
+from quotelake.llm.words import batch_words, mix, slices
+from quotelake.sources.workspace import Workspace
+
+VOCABULARY = 1 << 20
+FREQUENT_PAIRS = 1 << 20
+#: Rarer words are outside the vocabulary; rarer pairs have no value of their own.
+LEAST_COUNT = 2
+#: Different items that a task counts before it passes them on.
+COUNTED_AT_ONCE = 1 << 22
+#: Pairs that one shard of the model holds on average, and the fewest shards.
+SHARD_PAIRS, LEAST_SHARDS = 1 << 22, 16
+
+_END = np.uint64(0)
+_BLOCK = "shard int, kind int, docs array<long>, keys array<int>, numbers array<float>"
+_MODEL, _PAIRS, _WORDS = range(3)
+
+
+def rings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words and end marks, the place of the one before each,
+    and the text each belongs to.  A text without words has none."""
+    words = batch_words(texts)
+    filled = np.flatnonzero(np.diff(words.first))
+    stops = words.first[filled + 1]
+    hashes = np.insert(words.hashes, stops, _END)
+    owner = np.insert(words.document_of_word(), stops, filled)
+    marks = stops + np.arange(len(stops))
+    before = np.arange(len(hashes)) - 1
+    before[np.concatenate([[0], marks[:-1] + 1])[:len(marks)]] = marks
+    return hashes, before, owner
+
+
+def tally(parts: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Different values and their counts; a value comes again only if there
+    are more than ``COUNTED_AT_ONCE``."""
+    held, size = [], 0
+
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        values, place = np.unique(np.concatenate([v for v, _ in held]), return_inverse=True)
+        return values, np.bincount(place, weights=np.concatenate([n for _, n in held])).astype(np.int64)
+
+    for part in parts:
+        held.append(np.unique(part, return_counts=True))
+        size += len(held[-1][0])
+        if size > COUNTED_AT_ONCE:
+            held = [merged()]
+            size = len(held[0][0])
+            if size > COUNTED_AT_ONCE // 2:
+                yield held[0]
+                held, size = [], 0
+    if held:
+        yield merged()
 
 
 @dataclass
-class CharacterModel:
-    """``log_probabilities`` of trusted text, and its cost per character."""
-    table: np.ndarray
-    average: float
+class Vocabulary:
+    """Sorted word hashes; a word's number is its place plus one, and 0
+    stands for all words outside."""
+    hashes: np.ndarray
 
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
+        place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[place] == hashes, place + 1, 0)
 
-def train(trusted: DataFrame, text: str = "text") -> CharacterModel:
-    """The model of a table of trusted texts.  Without any n-gram in them,
-    all texts are equally likely."""
+    def pairs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Word numbers, the text of each, and each word with the one before
+        it as one number; -1 if either is outside the vocabulary."""
+        hashes, before, owner = rings(texts)
+        words = self.numbers(hashes)
+        known = (words > 0) & (words[before] > 0)
+        return words, owner, np.where(known, words << 32 | words[before], -1)
+
+
+def discounts(frequencies: list[float]) -> np.ndarray:
+    """What is taken from counts of 0, 1, 2 and 3 or more, given how many
+    items have the counts 1 to 4."""
+    n1, n2, n3, n4 = np.maximum(1.0, frequencies)
+    y = n1 / (n1 + 2 * n2)
+    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 0.95, 1.95, 2.95])
+
+
+@dataclass
+class WordModel:
+    """``word_values`` by word number; ``pairs``: the values of known pairs,
+    a table of ``pair, n, value``, the most frequent of them in ``frequent``."""
+    vocabulary: Vocabulary
+    word_values: np.ndarray
+    frequent: tuple[np.ndarray, np.ndarray]
+    pairs: DataFrame
+    n_pairs: int
+
+
+def train(trusted: DataFrame, space: Workspace, text: str = "text") -> WordModel:
+    """The model of a table of trusted texts.  Without any words in them, all
+    texts are equally likely."""
     ship_package(trusted.sparkSession)
+    shared = trusted.sparkSession.sparkContext.broadcast
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, n in tally(rings(p.column(text))[0] for b in batches for p in slices(b, text)):
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counted = space.persist(trusted.select(text).mapInArrow(count_words, "word long, n long")
+                            .groupBy("word").agg(F.sum("n").alias("n")), "words")
+    n_words, n_types = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    top = (counted.where((F.col("n") >= LEAST_COUNT) | (F.col("word") == 0))
+           .orderBy(F.desc("n"), "word").limit(VOCABULARY).toPandas())
+    hashes = top.word.to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    vocabulary = Vocabulary(hashes[order] if len(top) else np.zeros(1, np.uint64))
+    n_of = np.ones(len(vocabulary.hashes) + 1)
+    n_of[1:len(top) + 1] = top.n.to_numpy(float)[order]
+    shared_vocabulary = shared(vocabulary)
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (shared_vocabulary.value.pairs(p.column(text))[2] for b in batches for p in slices(b, text))
+        for pairs, n in tally(pairs[pairs >= 0] for pairs in found):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array((pairs >> 32).astype(np.int32)), pa.array(pairs.astype(np.int32)), pa.array(n)],
+                names=["word", "before", "n"])
+
+    # one shuffle by word serves both the counts of pairs and of the words before a word
+    times = lambda n: F.count_if(F.col("n") == n).alias(f"n{n}")
+    by_word = space.persist(
+        trusted.select(text).mapInArrow(count_pairs, "word int, before int, n long").repartition("word")
+        .groupBy("word", "before").agg(F.sum("n").alias("n")).groupBy("word")
+        .agg(F.count("*").alias("kinds"), *[times(n) for n in (1, 2, 3, 4)],
+             F.collect_list(F.when(F.col("n") >= LEAST_COUNT, F.struct("before", "n"))).alias("known")), "pairs")
+    stats = by_word.select("word", "kinds", "n1", "n2", "n3", "n4").toPandas()
+    taken = discounts([stats[f"n{n}"].sum() for n in (1, 2, 3, 4)])
+    kinds = np.zeros(len(n_of))
+    kinds[stats.word] = stats.kinds
+    taken_kinds = discounts([np.count_nonzero(kinds == n) for n in (1, 2, 3, 4)])[np.minimum(kinds, 3).astype(int)]
+    inside = n_of[1:].sum() / max(1, n_words) if len(top) else 0.5
+    chance = inside * (np.maximum(kinds - taken_kinds, 0) + taken_kinds.sum() / (len(n_of) - 1)) / max(1, kinds.sum())
+    if not kinds.any():
+        chance[:] = inside / (len(n_of) - 1)
+    chance[0] = max(1 - inside, 1 / max(2, n_words)) / max(1, n_types - len(top))
+
+    known = by_word.select("word", F.explode("known").alias("k")).select("word", "k.before", "k.n")
+    kept = F.col("n") - F.when(F.col("n") == 2, float(taken[2])).otherwise(float(taken[3]))
+    used = known.groupBy("before").agg(F.sum(kept).alias("kept")).toPandas()
+    spare = np.ones(len(n_of))
+    spare[used.before] = np.maximum(1 - used.kept.to_numpy(float) / n_of[used.before], 1e-9)
+    tables = shared((chance, spare, n_of, taken))
+
+    def value_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        chance, spare, n_of, taken = tables.value
+        for rows in batches:
+            word, before, n = (rows[c].to_numpy(np.int64) for c in ("word", "before", "n"))
+            backed = spare[before] * chance[word]
+            full = (n - taken[np.minimum(n, 3)]) / n_of[before] + backed
+            yield pd.DataFrame({"pair": word << 32 | before, "n": n, "value": np.log(full / backed).astype(np.float32)})
+
+    pairs = space.persist(known.mapInPandas(value_pairs, "pair long, n long, value float"), "values")
+    often = pairs.orderBy(F.desc("n"), "pair").limit(FREQUENT_PAIRS).toPandas().sort_values("pair")
+    return WordModel(vocabulary, np.log(chance) + np.log(spare),
+                     (often.pair.to_numpy(np.int64), often.value.to_numpy(np.float32)), pairs, pairs.count())
+
+
+def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``wanted`` are among the sorted keys, and their values."""
+    if not len(keys):
+        return np.zeros(len(wanted), bool), np.zeros(len(wanted), np.float32)
+    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    found = keys[place] == wanted
+    return found, np.where(found, values[place], 0)
+
+
+def _lists(values: pa.Array, cuts: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), values)
+
+
+def add_costs(docs: DataFrame, model: WordModel, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """For each id, the number of ``words`` of its text, end mark included,
+    and their ``cost``: the negative logarithm of the text's probability.
+    Rows of one id count as parts of one text; texts without words have no
+    words and no cost."""
+    ship_package(docs.sparkSession)
+    bits = max(LEAST_SHARDS, model.n_pairs // SHARD_PAIRS).bit_length() - 1
+    shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.word_values, model.frequent))
+
+    def shard_and_key(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        mixed = mix(pairs.astype(np.uint64))
+        return (mixed >> np.uint64(64 - bits)).astype(np.int32), mixed.astype(np.uint32).view(np.int32)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, word_values, frequent = shared.value
+        for piece in (p for b in batches for p in slices(b, text)):
+            ids = piece.column("id")
+            words, owner, pairs = vocabulary.pairs(piece.column(text))
+            found, values = look_up(*frequent, pairs)
+            cost = -np.bincount(owner, weights=word_values[words] + values, minlength=len(ids))
+            number = np.bincount(owner, minlength=len(ids)).astype(np.int32)
+            ends = np.array([0, len(ids)])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([int(number.sum()) % (1 << bits)], pa.int32()), pa.array([_WORDS], pa.int32()), _lists(ids, ends),
+                 _lists(pa.array(number), ends), _lists(pa.array(cost.astype(np.float32)), ends)], names=names)
+            rest = np.flatnonzero(~found & (pairs >= 0))
+            shard, low = shard_and_key(pairs[rest])
+            order = np.lexsort((low, owner[rest], shard))
+            shard, low, owner = shard[order], low[order], owner[rest][order]
+            new = np.ones(len(low), bool)
+            new[1:] = (np.diff(low) != 0) | (np.diff(owner) != 0) | (np.diff(shard) != 0)
+            first = np.flatnonzero(new)
+            times = np.diff(np.append(first, len(low))).astype(np.float32)
+            shards, starts = np.unique(shard[first], return_index=True)
+            cuts = np.append(starts, len(first))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(shards), pa.array(np.full(len(shards), _PAIRS, np.int32)), _lists(ids.take(pa.array(owner[first])), cuts),
+                 _lists(pa.array(low[first]), cuts), _lists(pa.array(times), cuts)], names=names)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch, text):
-                grams, counts = np.unique(text_grams(piece.column(text))[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts)], names=["gram", "n"])
-
-    totals = (trusted.select(text).mapInArrow(count, "gram int, n long").groupBy("gram")
-              .agg(F.sum("n").alias("n"))).toPandas()
-    grams, counts = totals.gram.to_numpy(np.int64), totals.n.to_numpy(float)
-    table = log_probabilities(grams, counts)
-    return CharacterModel(table, -float(np.sum(table[grams] * counts)) / max(1.0, counts.sum()))
-
-
-def add_perplexity(docs: DataFrame, model: CharacterModel, text: str = "text",
-                   keep: list[str] | None = None) -> DataFrame:
-    """Adds ``perplexity`` per character; null for texts of fewer than
-    ``ORDER`` bytes, which have no n-gram."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def compute(texts: pa.Array) -> list:
-        grams, owner = text_grams(texts)
-        number = np.bincount(owner, minlength=len(texts))
-        total = np.bincount(owner, weights=-shared.value.table[grams], minlength=len(texts))
-        value = np.exp((total + PRIOR_CHARACTERS * shared.value.average) / (number + PRIOR_CHARACTERS))
-        return [pa.array(value, mask=number == 0)]
-
-    return add_text_columns(docs, text, [StructField("perplexity", DoubleType())], compute, keep)
+            shard, low = shard_and_key(batch.column("pair").to_numpy())
+            order = np.argsort(shard, kind="stable")
+            shards, starts = np.unique(shard[order], return_index=True)
+            cuts = np.append(starts, len(order))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(shards), pa.array(np.full(len(shards), _MODEL, np.int32)),
+                 _lists(pa.array(np.zeros(len(order), np.int64)), cuts), _lists(pa.array(low[order]), cuts),
+                 _lists(batch.column("value").take(pa.array(order)), cuts)], names=names)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, parts, keys, values = None, [], None, None
+        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            shard, kind = row.column("shard")[0].as_py(), row.column("kind")[0].as_py()
+            ids, asked, numbers = (row.column(c).flatten() for c in ("docs", "keys", "numbers"))
+            asked, numbers = asked.to_numpy(), numbers.to_numpy()
+            if shard != current:
+                current, parts, keys = shard, [], None
+            if kind == _MODEL:
+                parts.append((asked, numbers))
+                continue
+            if kind == _PAIRS:
+                if keys is None:
+                    keys, values = (np.concatenate([p[i] for p in parts]) if parts else np.zeros(0) for i in (0, 1))
+                    order = np.argsort(keys)
+                    keys, values, parts = keys[order], values[order], []
+                found, value = look_up(keys, values, asked)
+                ids, numbers, asked = ids.filter(pa.array(found)), -(value * numbers)[found], np.zeros(found.sum())
+            sums = pa.table({key: ids, "words": asked.astype(np.int64), "cost": numbers.astype(float)}).group_by(key).aggregate(
+                [("words", "sum"), ("cost", "sum")]).select([key, "words_sum", "cost_sum"])
+            yield from sums.rename_columns([key, "words", "cost"]).to_batches()
+
+    names = ["shard", "kind", "docs", "keys", "numbers"]
+    asked = docs.select(F.col(key).cast("long").alias("id"), text).mapInArrow(ask, _BLOCK)
+    stored = model.pairs.select("pair", "value").mapInArrow(pack, _BLOCK)
+    return (stored.union(asked).repartition("shard").sortWithinPartitions("shard", "kind")
+            .mapInArrow(answer, f"`{key}` long, words long, cost double")
+            .groupBy(key).agg(F.sum("words").alias("words"), F.sum("cost").alias("cost")))
 
 
 def language_limits(scored: DataFrame, quantile: float, lang: str = "lang") -> DataFrame:

@@ -150,19 +150,30 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 #: Share of a language's trusted documents that the quality filter lets pass.
 TRUSTED_SHARE = 0.99
+#: Words of average trusted text that every text is taken to begin with, so
+#: that a short one is judged less surely.
+PRIOR_WORDS = 20
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The perplexity of every document under a model of trusted text, and
     whether it is as low as that of nearly all trusted text in its language.
-    Documents too short for a perplexity are kept."""
+    The limits come from a fifth of the trusted documents, which the model
+    has not seen.  Documents without words are kept, and so are those in
+    languages without trusted text."""
     docs = corpus_table(spark, tables_dir, "documents").select("doc_id", "lang", "text")
     good = corpus_table(spark, tables_dir, "labels").where("quality = 1").select("doc_id").distinct()
-    model = perplexity.train(docs.join(good, "doc_id", "left_semi"))
-    scored = Workspace.create(spark, "quality").persist(
-        perplexity.add_perplexity(docs, model, keep=["doc_id", "lang"]), "scored")
-    limits = perplexity.language_limits(scored.join(good, "doc_id", "left_semi"), TRUSTED_SHARE)
-    return (scored.join(F.broadcast(limits.withColumnRenamed("lang", "_lang")), F.col("lang").eqNullSafe(F.col("_lang")), "left")
+    space = Workspace.create(spark, "quality")
+    model = perplexity.train(docs.join(good.where(in_training_part(F.col("doc_id"))), "doc_id", "left_semi"), space)
+    costs = space.persist(perplexity.add_costs(docs, model), "costs")
+    scored = docs.select("doc_id", "lang").join(
+        costs.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
+    unseen = scored.join(good.where(~in_training_part(F.col("doc_id"))), "doc_id", "left_semi")
+    average = unseen.agg(F.sum("cost") / F.sum("words")).first()[0] or 0.0
+    value = F.exp((F.col("cost") + PRIOR_WORDS * average) / (F.col("words") + PRIOR_WORDS))
+    with_value = lambda rows: rows.withColumn("perplexity", F.when(F.col("words") > 0, value))
+    limits = perplexity.language_limits(with_value(unseen), TRUSTED_SHARE).withColumnRenamed("lang", "_lang")
+    return (with_value(scored).join(limits, F.col("lang").eqNullSafe(F.col("_lang")), "left")
             .select("doc_id", "lang", "perplexity", "limit",
                     F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True)).alias("keep")))
 

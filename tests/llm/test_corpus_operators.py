@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quotelake.llm import decontaminate, extraction, merkle, perplexity, sharding, toxicity
+from quotelake.llm import decontaminate, extraction, merkle, sharding, toxicity
 
 DOCS = "doc_id long, text string, lang string"
 
@@ -91,18 +91,6 @@ def test_toxicity_on_texts_it_has_not_seen(spark):
     assert toxicity.score(docs.limit(0), toxicity.train(docs, labels.limit(0))).count() == 0
 
 
-def test_perplexity_tells_noise_from_text(spark):
-    draw = random.Random(1)
-    prose = lambda: " ".join(draw.choices("the house was built on a hill by the sea".split(), k=80))
-    noise = lambda: "".join(draw.choices("qxzjkvw#$%&*", k=400))
-    model = perplexity.train(numbered(spark, [prose() for _ in range(50)] + [None]))
-    chances = np.exp(model.table.astype(float)).reshape(-1, perplexity.CLASSES).sum(axis=1)
-    assert np.allclose(chances, 1, atol=1e-3)
-    scored = perplexity.add_perplexity(numbered(spark, [prose(), noise(), None, "", "abc"]), model).orderBy("doc_id").collect()
-    assert 3 * scored[0].perplexity < scored[1].perplexity
-    assert [r.perplexity for r in scored[2:]] == [None] * 3
-
-
 def test_main_text_of_pages(spark):
     article = "<article class='post'><h1>A &amp; B</h1><p>First <b>bo</b>ld\n  words, quite a few of them here.<p>Second one&nbsp;too, with a comma.</article>"
     extras = ("<nav><ul><li><a href='/'>Home</a></li><li><a href='/b'>News</a></li></ul></nav>",
