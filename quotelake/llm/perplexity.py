@@ -130,7 +130,7 @@ def train(trusted: DataFrame, space: Workspace, text: str = "text") -> WordModel
                             .groupBy("word").agg(F.sum("n").alias("n")), "words")
     n_words, n_types = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = (counted.where((F.col("n") >= LEAST_COUNT) | (F.col("word") == 0))
-           .orderBy(F.desc("n"), "word").limit(VOCABULARY).toPandas())
+           .orderBy(F.desc("n"), "word").limit(VOCABULARY).toArrow().to_pandas())
     hashes = top.word.to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
     vocabulary = Vocabulary(hashes[order] if len(top) else np.zeros(1, np.uint64))
@@ -152,7 +152,7 @@ def train(trusted: DataFrame, space: Workspace, text: str = "text") -> WordModel
         .groupBy("word", "before").agg(F.sum("n").alias("n")).groupBy("word")
         .agg(F.count("*").alias("kinds"), *[times(n) for n in (1, 2, 3, 4)],
              F.collect_list(F.when(F.col("n") >= LEAST_COUNT, F.struct("before", "n"))).alias("known")), "pairs")
-    stats = by_word.select("word", "kinds", "n1", "n2", "n3", "n4").toPandas()
+    stats = by_word.select("word", "kinds", "n1", "n2", "n3", "n4").toArrow().to_pandas()
     taken = discounts([stats[f"n{n}"].sum() for n in (1, 2, 3, 4)])
     kinds = np.zeros(len(n_of))
     kinds[stats.word] = stats.kinds
@@ -165,7 +165,7 @@ def train(trusted: DataFrame, space: Workspace, text: str = "text") -> WordModel
 
     known = by_word.select("word", F.explode("known").alias("k")).select("word", "k.before", "k.n")
     kept = F.col("n") - F.when(F.col("n") == 2, float(taken[2])).otherwise(float(taken[3]))
-    used = known.groupBy("before").agg(F.sum(kept).alias("kept")).toPandas()
+    used = known.groupBy("before").agg(F.sum(kept).alias("kept")).toArrow().to_pandas()
     spare = np.ones(len(n_of))
     spare[used.before] = np.maximum(1 - used.kept.to_numpy(float) / n_of[used.before], 1e-9)
     tables = shared((chance, spare, n_of, taken))
@@ -179,7 +179,7 @@ def train(trusted: DataFrame, space: Workspace, text: str = "text") -> WordModel
             yield pd.DataFrame({"pair": word << 32 | before, "n": n, "value": np.log(full / backed).astype(np.float32)})
 
     pairs = space.persist(known.mapInPandas(value_pairs, "pair long, n long, value float"), "values")
-    often = pairs.orderBy(F.desc("n"), "pair").limit(FREQUENT_PAIRS).toPandas().sort_values("pair")
+    often = pairs.orderBy(F.desc("n"), "pair").limit(FREQUENT_PAIRS).toArrow().to_pandas().sort_values("pair")
     return WordModel(vocabulary, np.log(chance) + np.log(spare),
                      (often.pair.to_numpy(np.int64), often.value.to_numpy(np.float32)), pairs, pairs.count())
 
