@@ -150,21 +150,30 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 #: Share of a language's trusted documents that the quality filter lets pass.
 TRUSTED_SHARE = 0.99
+#: Most document ids that are sent to every task, about 250 MB in memory.
+BROADCAST_IDS = 5_000_000
 #: Words of average trusted text that every text is taken to begin with, so
 #: that a short one is judged less surely.
 PRIOR_WORDS = 20
 
 
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with one of these ids; texts are shuffled only if there
+    are too many ids to send to every task."""
+    few = ids.count() <= BROADCAST_IDS
+    return docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The perplexity of every document under a model of trusted text, and
     whether it is as low as that of nearly all trusted text in its language.
     The limits come from a fifth of the trusted documents, which the model
     has not seen.  Documents without words are kept, and so are those in
-    languages without trusted text."""
+    languages without such a document."""
     docs = corpus_table(spark, tables_dir, "documents").select("doc_id", "lang", "text")
     good = corpus_table(spark, tables_dir, "labels").where("quality = 1").select("doc_id").distinct()
     space = Workspace.create(spark, "quality")
-    model = perplexity.train(docs.join(good.where(in_training_part(F.col("doc_id"))), "doc_id", "left_semi"), space)
+    model = perplexity.train(with_ids(docs, good.where(in_training_part(F.col("doc_id")))), space)
     costs = space.persist(perplexity.add_costs(docs, model), "costs")
     scored = docs.select("doc_id", "lang").join(
         costs.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
