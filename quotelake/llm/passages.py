@@ -7,13 +7,16 @@ length.  The windows of several hash functions are intersected, and each
 intersection is one row: passages in it have the same smallest n-gram under
 all of them.  Nearly equal passages do so too in some of the ``BANDS``.
 
-Rows that agree are joined with the earliest document among them, and both
-texts are laid side by side there, to find exactly which words they share.
+Rows that agree form a group.  Its members are compared with the earliest
+document in it: both texts are laid side by side, to find exactly which words
+they share.  Members that share nothing there are compared with the next
+documents of the group, until none is left.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,8 @@ from quotelake.sources.workspace import Workspace
 PASSAGE_WORDS, GRAM_WORDS, SIMILARITY = 50, 5, 0.8
 #: Hash functions of each band.
 BANDS = ((1, 2, 3), (4, 5, 6))
+#: Most documents of a group that its members are compared with at a time.
+MOST_LEADERS = 64
 _GRAMS = PASSAGE_WORDS - GRAM_WORDS + 1
 #: Equal n-grams that two passages of ``_GRAMS`` need for this Jaccard similarity.
 _COMMON = int(np.ceil(2 * _GRAMS * SIMILARITY / (1 + SIMILARITY)))
@@ -117,11 +122,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
                      pa.array(anchor.astype(np.int32))], names=["signature", "id", "anchor"])
 
     windows = texts.mapInArrow(sign, f"signature long, id {id_type}, anchor int")
-    first = F.min(F.struct("id", "anchor")).over(Window.partitionBy("signature"))
-    pairs = (windows.withColumn("first", first).where(F.col("id") > F.col("first.id"))
-             .groupBy("id", F.col("first.id").alias("first_id"))
-             .agg(F.collect_set(F.col("anchor") - F.col("first.anchor")).alias("shifts")))
-    pairs = Workspace.create(spark, "passages").persist(pairs, "pairs")
+    space = Workspace.create(spark, "passages")
+    group = Window.partitionBy("signature")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,11 +139,37 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
                      piece.column("first_id").take(pa.array(at)), pa.array(there)],
                     names=["doc_id", "start", "stop", "first_id", "first_start"])
 
-    # one shuffle of the texts serves both joins
-    texts = texts.repartition("id")
-    both = pairs.join(texts, "id").join(texts.select(F.col("id").alias("first_id"), F.col("text").alias("other")), "first_id")
-    return both.select("id", "first_id", "shifts", "text", "other").mapInArrow(
-        compare, f"doc_id {id_type}, start long, stop long, first_id {id_type}, first_start long")
+    def with_open(rows: DataFrame) -> DataFrame:
+        """Groups with a member that has an earlier one and is not ``found``."""
+        return (rows.withColumns({"low": F.min("id").over(group),
+                                  "high": F.max(F.when(~F.col("found"), F.col("id"))).over(group)})
+                .where("low < high").select("signature", "id", "anchor", "found"))
+
+    members = space.persist(with_open(windows.withColumn("found", F.lit(False))), "members-0")
+    leaders, results = 1, []
+    while not results or not members.isEmpty():
+        step = len(results)
+        ranked = members.withColumn("rank", F.dense_rank().over(group.orderBy("id")))
+        leader = F.when(F.col("rank") <= leaders, F.struct("rank", "id", "anchor"))
+        pairs = space.persist(
+            ranked.withColumn("leaders", F.collect_list(leader).over(group)).where(~F.col("found"))
+            .select("id", "anchor", "rank", F.explode("leaders").alias("first")).where("first.rank < rank")
+            .groupBy("id", F.col("first.id").alias("first_id"))
+            .agg(F.collect_set(F.col("anchor") - F.col("first.anchor")).alias("shifts")), f"pairs-{step}")
+        others = (texts.join(pairs.select(F.col("first_id").alias("id")).distinct(), "id", "left_semi")
+                  .select(F.col("id").alias("first_id"), F.col("text").alias("other")))
+        both = pairs.join(texts, "id").join(others, "first_id")
+        spans = space.persist(both.select("id", "first_id", "shifts", "text", "other").mapInArrow(
+            compare, f"doc_id {id_type}, start long, stop long, first_id {id_type}, first_start long"), f"spans-{step}")
+        results.append(spans)
+        # a found member needs no other document, but those still open may need it
+        reached = spans.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+        inside = F.exists("spans", lambda s: (s["start"] <= F.col("anchor")) & (F.col("anchor") < s["stop"]))
+        members = space.persist(with_open(
+            ranked.where(F.col("rank") > leaders).join(reached, "id", "left")
+            .withColumn("found", F.col("found") | F.coalesce(inside, F.lit(False)))), f"members-{step + 1}")
+        leaders = min(4 * leaders, MOST_LEADERS)
+    return reduce(DataFrame.union, results).distinct()
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

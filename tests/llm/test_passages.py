@@ -34,3 +34,16 @@ def test_planted_passages(spark):
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_passages(docs).count() == 0 and without_repeats(docs).count() == 0
+
+
+def as_docs(spark, texts):
+    return spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+
+
+def test_earliest_document_has_only_part(spark):
+    texts = []
+    for _ in range(60):
+        shared = words(55)
+        texts += [words(60) + shared[:49] + words(60), words(30) + shared + words(20), words(80) + shared]
+    found = {(r.doc_id, r.first_id) for r in repeated_passages(as_docs(spark, texts)).collect()}
+    assert found == {(i + 2, i + 1) for i in range(0, len(texts), 3)}
