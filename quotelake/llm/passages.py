@@ -31,11 +31,11 @@ from quotelake.sources.workspace import Workspace
 PASSAGE_WORDS, GRAM_WORDS, SIMILARITY = 50, 5, 0.8
 #: Hash functions of each band.
 BANDS = ((1, 2, 3), (4, 5, 6))
+#: Words by which two parts of a passage may be shifted against each other.
+REACH = PASSAGE_WORDS // 2
 #: Most documents of a group that its members are compared with at a time.
 MOST_LEADERS = 64
 _GRAMS = PASSAGE_WORDS - GRAM_WORDS + 1
-#: Equal n-grams that two passages of ``_GRAMS`` need for this Jaccard similarity.
-_COMMON = int(np.ceil(2 * _GRAMS * SIMILARITY / (1 + SIMILARITY)))
 
 
 def _smallest(values: np.ndarray) -> np.ndarray:
@@ -77,25 +77,85 @@ def compact_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return np.concatenate(signatures), np.concatenate(owners), np.concatenate(anchors)
 
 
-def shared_words(one: np.ndarray, other: np.ndarray, shifts: np.ndarray) -> list[tuple[int, int, int]]:
-    """Spans (start, stop, start in the other) of ``one`` that ``other`` has,
-    ``shifts`` words earlier, with enough equal n-grams in every stretch of
-    ``PASSAGE_WORDS``."""
-    spans = []
-    for shift in np.unique(shifts):
+def _equal_stretches(one: np.ndarray, other: np.ndarray, shifts: range) -> np.ndarray:
+    """Rows (start, stop, shift) of the n-grams of ``one`` that ``other`` has,
+    each in the longest equal stretch it is part of, in order."""
+    longest, shift_of = np.zeros(len(one), np.int64), np.zeros(len(one), np.int64)
+    for shift in shifts:
         low, high = max(0, shift), min(len(one), len(other) + shift)
-        if high - low < PASSAGE_WORDS:
+        if high <= low:
             continue
-        same = np.concatenate([[0], np.cumsum(one[low:high] == other[low - shift:high - shift])])
-        whole = np.concatenate([[0], np.cumsum(same[GRAM_WORDS:] - same[:-GRAM_WORDS] == GRAM_WORDS)])
-        good = np.flatnonzero(whole[_GRAMS:] - whole[:-_GRAMS] >= _COMMON)
-        if len(good):
-            cuts = np.flatnonzero(np.diff(good) > PASSAGE_WORDS) + 1
-            for run in np.split(good, cuts):
-                # unequal words at either end are not part of it
-                equal = np.flatnonzero(np.diff(same[run[0]:run[-1] + PASSAGE_WORDS + 1]))
-                start = low + run[0] + equal[0]
-                spans.append((int(start), int(low + run[0] + equal[-1] + 1), int(start - shift)))
+        at = low + np.flatnonzero(one[low:high] == other[low - shift:high - shift])
+        if len(at):
+            edges = np.concatenate([[0], np.flatnonzero(np.diff(at) > 1) + 1, [len(at)]])
+            sizes = np.repeat(np.diff(edges), np.diff(edges))
+            better = sizes > longest[at]
+            longest[at[better]], shift_of[at[better]] = sizes[better], shift
+    at = np.flatnonzero(longest)
+    new = np.ones(len(at), bool)
+    new[1:] = (np.diff(at) > 1) | (np.diff(shift_of[at]) != 0)
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(at)) - 1
+    return np.stack([at[first], at[last] + 1, shift_of[at[first]]], axis=1) if len(at) else np.zeros((0, 3), np.int64)
+
+
+def _beyond_edit(one: np.ndarray, other: np.ndarray) -> int:
+    """Words at the start of ``one`` up to the end of a run, too short for an
+    n-gram, that follows one changed, added or missing word."""
+    reached = 0
+    for skip, skip_other in ((1, 1), (1, 0), (0, 1)):
+        a, b = one[skip:skip + GRAM_WORDS - 1], other[skip_other:skip_other + GRAM_WORDS - 1]
+        size = min(len(a), len(b))
+        run = int(np.argmin(np.append(a[:size] == b[:size], False)))
+        reached = max(reached, skip + run if run else 0)
+    return reached
+
+
+def shared_words(one: np.ndarray, other: np.ndarray, shifts: np.ndarray) -> list[tuple[int, int, int]]:
+    """Spans (start, stop, start in the other) of ``one`` that ``other`` has
+    about ``shifts`` words earlier.
+
+    Equal stretches are joined if no more words lie between them than the
+    shorter one has, and the n-grams of the whole are similar enough; only
+    then must it have ``PASSAGE_WORDS``.
+    """
+    if min(len(one), len(other)) < GRAM_WORDS:
+        return []
+    grams, others = gram_hashes(one, GRAM_WORDS), gram_hashes(other, GRAM_WORDS)
+    if np.count_nonzero(np.isin(grams, others)) < SIMILARITY * (_GRAMS - 1):
+        return []
+    spans = []
+    shifts = np.unique(shifts)
+    for near in np.split(shifts, np.flatnonzero(np.diff(shifts) > REACH) + 1):
+        start, stop, shift = _equal_stretches(grams, others, range(near[0] - REACH, near[-1] + REACH + 1)).T
+        size = stop - start + GRAM_WORDS - 1
+        between = start[1:] - stop[:-1] - GRAM_WORDS + 1
+        between_other = between - np.diff(shift)
+        joined = (np.maximum(between, between_other) <= np.minimum(size[1:], size[:-1])) & (between_other > -GRAM_WORDS)
+        found: list[tuple[int, int, int]] = []
+        for part in np.split(np.arange(len(start)), np.flatnonzero(~joined) + 1):
+            if not len(part):
+                continue
+            # similar from i to j if the equal n-grams up to j outweigh those before i
+            equal = np.cumsum(stop[part] - start[part])
+            weight = SIMILARITY / (1 + SIMILARITY)
+            upto = equal - weight * (2 * stop[part] - shift[part])
+            before = equal - (stop[part] - start[part]) - weight * (2 * start[part] - shift[part])
+            best = np.maximum.accumulate(upto[::-1])[::-1]
+            furthest = np.searchsorted(-best, -before + 1e-6, side="right") - 1
+            for i, j in zip(part, part[furthest]):
+                low, high, there = int(start[i]), int(stop[j]) + GRAM_WORDS - 1, int(start[i] - shift[i])
+                if high - low < PASSAGE_WORDS:
+                    high += _beyond_edit(one[high:], other[high - shift[j]:])
+                    more = _beyond_edit(one[:low][::-1], other[:there][::-1])
+                    low, there = low - more, max(0, there - more)
+                if high - low < PASSAGE_WORDS:
+                    continue
+                if found and low < found[-1][1]:
+                    found[-1] = (found[-1][0], max(high, found[-1][1]), found[-1][2])
+                else:
+                    found.append((low, high, there))
+        spans += found
     return spans
 
 

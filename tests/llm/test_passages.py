@@ -2,7 +2,9 @@
 
 import random
 
-from quotelake.llm.passages import repeated_passages, without_repeats
+import numpy as np
+
+from quotelake.llm.passages import repeated_passages, shared_words, without_repeats
 
 DRAW = random.Random(9)
 
@@ -47,3 +49,18 @@ def test_earliest_document_has_only_part(spark):
         texts += [words(60) + shared[:49] + words(60), words(30) + shared + words(20), words(80) + shared]
     found = {(r.doc_id, r.first_id) for r in repeated_passages(as_docs(spark, texts)).collect()}
     assert found == {(i + 2, i + 1) for i in range(0, len(texts), 3)}
+
+
+def test_edits_do_not_split_a_passage():
+    def spans(one, other, shift):
+        return shared_words(*(np.array([hash(w) for w in t]).view(np.uint64) for t in (one, other)), np.array([shift]))
+
+    before, shared, after = words(20), words(60), words(20)
+    longer = shared[:30] + ["more"] + shared[30:]
+    assert spans(before + longer + after, shared, 20) == [(20, 81, 0)]
+    assert spans(before + shared + after, longer, 20) == [(20, 80, 0)]
+    assert spans(before + shared + after, longer, 19) == [(20, 80, 0)]
+    near_end = shared[:2] + ["other"] + shared[3:50]
+    assert spans(before + near_end + after, shared[:50], 20) == [(20, 70, 0)]
+    assert spans(before + shared[:48] + after, shared[:48], 20) == []
+    assert spans(before + shared[:30] + words(12) + shared[30:], shared, 20) == []
