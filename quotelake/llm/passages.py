@@ -29,8 +29,9 @@ from quotelake.sources.workspace import Workspace
 
 #: Shortest passage, in words; n-gram size; share of n-grams that must agree.
 PASSAGE_WORDS, GRAM_WORDS, SIMILARITY = 50, 5, 0.8
-#: Hash functions of each band.
-BANDS = ((1, 2, 3), (4, 5, 6))
+#: Hash functions of each band; passages of the least similarity agree in all
+#: three of a band with probability 0.51, and in some band with 0.993.
+BANDS = tuple((i, i + 1, i + 2) for i in range(1, 22, 3))
 #: Words by which two parts of a passage may be shifted against each other.
 REACH = PASSAGE_WORDS // 2
 #: Most documents of a group that its members are compared with at a time.

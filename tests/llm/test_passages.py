@@ -51,6 +51,17 @@ def test_earliest_document_has_only_part(spark):
     assert found == {(i + 2, i + 1) for i in range(0, len(texts), 3)}
 
 
+def test_near_copies_are_found(spark):
+    texts = []
+    for i in range(300):
+        shared = words(50 + i % 11)
+        copy = list(shared)
+        copy[len(copy) // 2] = "changed"
+        texts += [words(40) + shared + words(40), words(70) + copy + words(10)]
+    found = {(r.doc_id, r.first_id) for r in repeated_passages(as_docs(spark, texts)).collect()}
+    assert found <= {(i + 1, i) for i in range(0, len(texts), 2)} and len(found) >= 0.98 * 300
+
+
 def test_edits_do_not_split_a_passage():
     def spans(one, other, shift):
         return shared_words(*(np.array([hash(w) for w in t]).view(np.uint64) for t in (one, other)), np.array([shift]))
