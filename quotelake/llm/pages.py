@@ -9,7 +9,7 @@ from html.parser import HTMLParser
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never text of the page.
-HIDDEN = frozenset("head script style template noscript svg math iframe object canvas select datalist".split())
+HIDDEN = frozenset("head title script style template noscript svg math iframe object canvas select datalist".split())
 #: Elements that do not break the line they stand in.
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark
     q s samp small span strike strong sub sup time tt u var wbr""".split())
@@ -20,6 +20,10 @@ _ENDS_PARAGRAPH = frozenset("""address article aside blockquote details div dl f
 _SIBLINGS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
              "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
              "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
+#: Elements that can stand in a head; any other one ends it.
+_IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+#: Elements of other languages, which a slash in the start tag closes.
+_FOREIGN = frozenset({"svg", "math"})
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -58,7 +62,14 @@ class PageParser(HTMLParser):
             at = at.parent
         return None
 
+    def _end_head(self) -> None:
+        """Closes the head, unless an element in it is still open."""
+        if self.open.tag == "head":
+            self.open = self.open.parent
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _IN_HEAD:
+            self._end_head()
         ended = None
         if tag in _ENDS_PARAGRAPH:
             ended = self._inside({"p"}, {"td", "th", "li", "div", "button"})
@@ -73,6 +84,8 @@ class PageParser(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if self._inside(_FOREIGN, set()) and self.open.tag == tag:
+            self.open = self.open.parent
 
     def handle_endtag(self, tag: str) -> None:
         ended = self._inside({tag}, set())
@@ -80,6 +93,8 @@ class PageParser(HTMLParser):
             self.open = ended.parent
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         self.open.content.append(data)
 
 
