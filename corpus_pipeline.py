@@ -16,8 +16,11 @@ from quotelake.sources.workspace import Workspace
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leaves out documents that are more likely toxic than not."""
+    """Leaves out documents that are more likely toxic than not; without
+    labels to learn from, none."""
     model = toxicity.train(docs, corpus_table(spark, tables_dir, "labels"))
+    if not len(model.features) and not model.intercept:
+        return docs
     scored = toxicity.score(docs, model, column="_toxicity")
     return scored.where("_toxicity < 0.5").select(*docs.columns)
 
