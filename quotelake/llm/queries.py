@@ -8,8 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm import (bpe, decontaminate, extraction, merkle, passages, perplexity, set_join, sharding,
-                           toxicity, warc)
+from quotelake.llm import (bpe, decontaminate, divergence, extraction, merkle, passages, perplexity, quality_rules,
+                           search, set_join, sharding, toxicity, warc)
 from quotelake.llm.neighbours import with_previous
 from quotelake.session import run_folder
 from quotelake.sources.tables import table_path
@@ -192,3 +192,34 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = corpus_table(spark, tables_dir, "pages").select("page_id", "url", "html")
     return extraction.extract_text(pages, keep=["page_id", "url"]).select(
         "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the wording of every source lies from the others in its
+    language, and the terms that it uses more than they do."""
+    return divergence.audit_sources(corpus_table(spark, tables_dir, "documents"), Workspace.create(spark, "divergence"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that match the words of each benchmark item best."""
+    return search.search(corpus_table(spark, tables_dir, "documents"), corpus_table(spark, tables_dir, "benchmark"),
+                         Workspace.create(spark, "search"))
+
+
+#: Fewest words of a document that can be kept, and the most words, in
+#: percent, that may lie in repeated three-word sequences.
+LEAST_WORDS, MOST_REPEATED = 50, 50
+
+
+def rule_checked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of every document, whether it fails the basic limits, and
+    whether it is kept by these and by rules learned from labels.  ``rule`` is
+    the number of the rule that rejects it, null if none does.  One fifth of
+    the documents is held out from learning, to measure the rules on."""
+    docs = corpus_table(spark, tables_dir, "documents")
+    labels = corpus_table(spark, tables_dir, "labels").where(in_training_part(F.col("doc_id")))
+    rules = quality_rules.train(docs, labels)
+    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
+    return (quality_rules.add_statistics(docs, keep=["doc_id"])
+            .select("doc_id", *quality_rules.COUNTS, failed.alias("base_failed"), quality_rules.rule_number(rules).alias("rule"))
+            .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()))

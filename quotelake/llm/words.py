@@ -28,6 +28,8 @@ SLICE_BYTES = 2 << 20
 _BYTES = np.arange(256)
 #: A-Z to a-z, all other bytes unchanged.
 LOWER = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES).astype(np.uint8)
+#: All bytes unchanged.
+AS_WRITTEN = _BYTES.astype(np.uint8)
 #: Bytes between words that are runs of anything but ASCII white space.
 SPACES = np.isin(_BYTES, [0x20, *range(0x09, 0x0E)])
 #: Bytes between words that are runs of letters, digits and non-ASCII text.
@@ -91,11 +93,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def batch_words(texts: pa.Array, between: np.ndarray = SPACES) -> Words:
-    """Words of every text with A-Z lower-cased; ``between`` marks the byte
-    values that separate words."""
+def batch_words(texts: pa.Array, between: np.ndarray = SPACES, letters: np.ndarray = LOWER) -> Words:
+    """Words of every text with A-Z lower-cased, or as the table ``letters``
+    maps bytes; ``between`` marks the byte values that separate words."""
     data, offsets = text_bytes(texts)
-    data = LOWER[data]
+    data = letters[data]
     gap = between[data]
     before, after = np.ones(len(gap), bool), np.ones(len(gap), bool)
     before[1:], after[:-1] = gap[:-1], gap[1:]
