@@ -19,6 +19,7 @@ the number of sources in a language.  All arithmetic is on integers and exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.llm.shipping import ship_package
-from quotelake.llm.words import LOWER, Words, batch_words, mix, slices, text_bytes
+from quotelake.llm.words import LOWER, batch_words, mix, slices, text_bytes
 from quotelake.sources.workspace import Workspace
 
 _BYTES = np.arange(256)
@@ -39,6 +40,8 @@ LEAST_DOCUMENTS = 3
 UNITS = 1_000_000_000
 #: Terms reported for each source.
 TOP_TERMS = 200
+#: Rows that a task adds up before it passes them on.
+TALLY_ROWS = 2_000_000
 #: Postings that one task compares, about.
 BLOCK_POSTINGS = 2_000_000
 #: Postings looked up in the index at once.
@@ -53,16 +56,54 @@ def _spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(sizes), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(picked))
 
 
-def _slice_counts(words: Words, data: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
-    """Of every term and owner: the owner, the term, how often it occurs, and
-    in how many texts.  ``owner`` has one number for each text."""
-    text = words.document_of_word()
-    spread = np.uint64(0x9E3779B97F4A7C15)
-    _, first_in_text = np.unique(mix(words.hashes + text.astype(np.uint64) * spread), return_index=True)
-    _, first, group, counts = np.unique(mix(words.hashes + owner[text].astype(np.uint64) * spread),
-                                        return_index=True, return_inverse=True, return_counts=True)
-    texts = np.bincount(group[first_in_text], minlength=len(first))
-    return owner[text[first]], _spans(data, words.starts[first], words.ends[first]), counts, texts
+@dataclass
+class Tally:
+    """Occurrences of terms by owner (a language and source), and the texts
+    that have them; ``keys`` are hashes of both."""
+    keys: np.ndarray
+    owners: np.ndarray
+    terms: pa.Array
+    counts: np.ndarray
+    texts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, owner: np.ndarray) -> "Tally":
+        """Counts some texts; ``owner`` has one number for each."""
+        words, (data, _) = batch_words(texts, NOT_LETTERS), text_bytes(texts)
+        text = words.document_of_word()
+        spread = np.uint64(0x9E3779B97F4A7C15)
+        _, first_in_text = np.unique(mix(words.hashes + text.astype(np.uint64) * spread), return_index=True)
+        keys, first, group, counts = np.unique(mix(words.hashes + owner[text].astype(np.uint64) * spread),
+                                               return_index=True, return_inverse=True, return_counts=True)
+        return cls(keys, owner[text[first]], _spans(LOWER[data], words.starts[first], words.ends[first]), counts,
+                   np.bincount(group[first_in_text], minlength=len(first)))
+
+    @classmethod
+    def sum(cls, parts: list["Tally"]) -> "Tally":
+        joined = lambda name: np.concatenate([getattr(part, name) for part in parts])
+        keys, first, group = np.unique(joined("keys"), return_index=True, return_inverse=True)
+        counts, texts = np.zeros((2, len(keys)), np.int64)
+        np.add.at(counts, group, joined("counts"))
+        np.add.at(texts, group, joined("texts"))
+        return cls(keys, joined("owners")[first], pa.concat_arrays([p.terms for p in parts]).take(pa.array(first)), counts, texts)
+
+
+def _tallies(batches: Iterator[pa.RecordBatch], numbers: dict[tuple[str, str], int]) -> Iterator[Tally]:
+    """Few large tallies of all texts.  ``numbers`` is filled with the owners."""
+    parts: list[Tally] = []
+    for batch in batches:
+        for piece in slices(batch, "text"):
+            lang, source = (piece.column(name).dictionary_encode() for name in ("lang", "source"))
+            pairs, pair = np.unique(np.stack([lang.indices.to_numpy(), source.indices.to_numpy()]), axis=1, return_inverse=True)
+            owners = [numbers.setdefault((lang.dictionary[i].as_py(), source.dictionary[j].as_py()), len(numbers))
+                      for i, j in pairs.T.tolist()]
+            parts.append(Tally.of(piece.column("text"), np.array(owners, np.int64)[pair.ravel()]))
+            if sum(len(part.keys) for part in parts) > TALLY_ROWS:
+                parts = [Tally.sum(parts)]
+                if len(parts[0].keys) > TALLY_ROWS // 2:
+                    yield parts.pop()
+    if parts:
+        yield Tally.sum(parts)
 
 
 def named(docs: DataFrame) -> DataFrame:
@@ -80,17 +121,11 @@ def term_counts(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in slices(batch, "text"):
-                lang, source = (piece.column(c).dictionary_encode() for c in ("lang", "source"))
-                sources = len(source.dictionary)
-                owner = lang.indices.to_numpy().astype(np.int64) * sources + source.indices.to_numpy()
-                owner, terms, counts, texts = _slice_counts(
-                    batch_words(piece.column("text"), NOT_LETTERS), LOWER[text_bytes(piece.column("text"))[0]], owner)
-                yield pa.RecordBatch.from_arrays(
-                    [lang.dictionary.take(pa.array(owner // sources)), source.dictionary.take(pa.array(owner % sources)),
-                     terms, pa.array(counts, pa.int64()), pa.array(texts, pa.int64())],
-                    names=["lang", "source", "term", "count", "docs"])
+        numbers: dict[tuple[str, str], int] = {}
+        for tally in _tallies(batches, numbers):
+            lang, source = (pa.array(names).take(pa.array(tally.owners)) for names in zip(*numbers))
+            yield pa.RecordBatch.from_arrays([lang, source, tally.terms, pa.array(tally.counts), pa.array(tally.texts)],
+                                             names=["lang", "source", "term", "count", "docs"])
 
     found = named(docs).select("lang", "source", "text").mapInArrow(
         count, "lang string, source string, term string, count long, docs long")
