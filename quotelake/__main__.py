@@ -31,7 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session("quotelake", master=args.master)
     use_utc(spark)
     root = args.root.rstrip("/")
-    zones = jobs.Zones(silver=f"{root}/silver", gold=f"{root}/gold",
+    zones = jobs.Zones(bronze=f"{root}/bronze", silver=f"{root}/silver", gold=f"{root}/gold",
                        work=Workspace(spark, f"{root}/work"))
     store = GoldStore(spark, zones.gold)
     if args.seed and store.version() is None:

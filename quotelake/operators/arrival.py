@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.operators.silver import ARRIVAL
+from quotelake.sources.workspace import Workspace
 
 
 def with_newest_before(rows: DataFrame, prior: DataFrame | None = None) -> DataFrame:
@@ -42,3 +43,22 @@ def late_rows(rows: DataFrame, prior: DataFrame | None = None) -> DataFrame:
     df = with_newest_before(rows, prior)
     return df.withColumn("is_late", F.coalesce(F.col("extracted_at") < F.col("newest_before"),
                                                F.lit(False)))
+
+
+def in_parts(rows: DataFrame, order: list[str], parts: int, work: Workspace) -> DataFrame:
+    """Adds ``part``: row p of N in the given order belongs to part
+    ceil(parts * p / N) - 1.
+
+    Rows are sorted over all tasks and numbered within each; only the row
+    counts of the tasks come together to number them as a whole.
+    """
+    index = F.monotonically_increasing_id()
+    numbered = work.persist(rows.orderBy(*order).select(
+        "*", F.shiftright(index, 33).alias("_task"), (index.bitwiseAND((1 << 33) - 1) + 1).alias("_row")), "numbered")
+    sizes = numbered.groupBy("_task").agg(F.count(F.lit(1)).alias("_size"))
+    total = numbered.count()
+    before = sizes.select("_task", (F.sum("_size").over(Window.orderBy("_task")) - F.col("_size")).alias("_before"))
+    last = parts * (F.col("_before") + F.col("_row"))
+    part = F.floor((last + total - 1) / total) - 1
+    placed = numbered.join(before, "_task").withColumn("part", part.cast("int")).drop("_task", "_row", "_before")
+    return work.persist(placed, "parts", by=("part",))

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 LOADED, MISSING, IGNORED = "loaded", "missing", "ignored"
 
 
-def requested_pairs(runs: DataFrame) -> DataFrame:
-    """(run_id, pair) for every distinct name an attempt requested."""
-    return (runs.select("run_id", F.explode(F.array_distinct("requested")).alias("pair"))
+def requested_pairs(runs: DataFrame, *keep: str) -> DataFrame:
+    """(run_id, pair) for every distinct name an attempt requested, with the
+    columns of the attempt to ``keep``."""
+    return (runs.select("run_id", *keep, F.explode(F.array_distinct("requested")).alias("pair"))
             .where(F.col("pair").isNotNull()))
 
 

@@ -47,7 +47,8 @@ class GoldState:
 @dataclass
 class LoadResult:
     appended: DataFrame
-    """History rows this load appended, with their delivery window."""
+    """History rows this load appended, with their delivery window, and their
+    landing if the new rows name it."""
     state: GoldState
     """Gold after the load."""
     quarantined: DataFrame
@@ -117,7 +118,7 @@ def load(state: GoldState, new_rows: DataFrame, loaded_at,
                    .select("object_key", "batch_id", "pair",
                            F.lit("change").alias("stage"), F.lit(CHANGE_OVERFLOW).alias("reason"),
                            "landed_at"))
-    appended = accepted.select(*HISTORY_COLUMNS, "batch_id")
+    appended = accepted.select(*HISTORY_COLUMNS, "batch_id", *({"landing_id"} & set(accepted.columns)))
     current_updates = (last_arrival(accepted, CURRENT_COLUMNS[:-1] + ARRIVAL)
                        .withColumn("updated_at", stamp))
     changed = (scored.where(~F.col("overflow"))

@@ -7,12 +7,14 @@ with the stored Gold state (the ``*_base`` tables).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.operators import conform, silver
 from quotelake.operators.load import last_arrival, upsert
-from quotelake.plans import jobs, params
+from quotelake.plans import jobs, params, repair
 from quotelake.plans.landing_reads import history_records, loadable_rows
 from quotelake.schemas import CURRENT, HISTORY, QUARANTINE, SILVER, column_names
 from quotelake.session import use_utc
@@ -149,3 +151,22 @@ def history_append(spark: SparkSession, tables_dir: str) -> DataFrame:
         top = fresh.agg(F.max("load_seq")).first()[0]
         store.append_history(fresh, fresh.select("batch_id"), int(top))
     return store.history().where(F.col("load_seq") > base_max)
+
+
+def incremental_load(spark: SparkSession, tables_dir: str, runs: int = 10) -> DataFrame:
+    """The history rows that a backlog adds when it is loaded in ``runs`` parts,
+    each stamped with the time of its run, an hour after the one before."""
+    zones, store = _seeded(spark, tables_dir, "incremental_load")
+    base_max = store.max_seq()
+    first = dt.datetime.fromisoformat(params.LOAD_TIME) + dt.timedelta(hours=1)
+    repair.incremental_load_job(spark, tables.landings(spark, tables_dir), zones, store, first, runs)
+    return (store.history().where(F.col("load_seq") > base_max)
+            .select("pair", "price", "volume_24h", "extracted_at", "inserted_at"))
+
+
+def history_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The percent-change table once the copies of retried loads are removed
+    from the stored history."""
+    zones, store = _seeded(spark, tables_dir, "history_repair")
+    repair.repair_history_job(store, params.LOAD_TIME, zones.work)
+    return store.change()

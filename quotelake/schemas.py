@@ -92,6 +92,9 @@ SILVER = T.StructType(SILVER_QUOTE.fields + [
     T.StructField("day", T.StringType()),
 ])
 
+SILVER_STORED = T.StructType(SILVER.fields + [T.StructField("run_id", T.LongType())])
+"""Silver as stored: each quote also names the extraction attempt it came from."""
+
 BRONZE = T.StructType([
     T.StructField("object_key", T.StringType()),
     T.StructField("pair", T.StringType()),

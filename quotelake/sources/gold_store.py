@@ -9,8 +9,10 @@ Layout under one root folder::
     change/version=<v>/        percent-change rows after load v
     top_two/version=<v>/       each pair's two newest history rows after load v
     landings/version=<v>/      the landings load v took, by window and landing id
-    loads/version=<v>/         the delivery windows load v committed and the
-                               highest load_seq so far (written last)
+    origins/version=<v>/       which landing each history row of load v came from
+    loads/version=<v>/         the delivery windows load v committed, the highest
+                               load_seq so far, and the first version to read
+                               appended tables from (written last)
 
 A load never overwrites what readers are reading: snapshot v is written from
 snapshot v-1 into its own folder.  The ``loads`` entry is the commit: readers
@@ -18,8 +20,13 @@ only see history, quarantine and snapshots of committed versions.  A load
 that stopped before its commit is redone under the same version number and
 overwrites its own partial folders, so nothing is appended twice; a landing
 already committed is skipped by later loads, so replaying a window changes
-nothing, and a window may come in several parts.  The small ``top_two`` table is the state an incremental load needs
-to recompute percent changes without reading the whole history.
+nothing, and a window may come in several parts.  The small ``top_two`` table
+is the state an incremental load needs to recompute percent changes without
+reading the whole history.
+
+Rewriting copies all pieces into one new version, whose commit tells readers
+to begin there.  So corrections of stored rows and the merging of many small
+loads appear in one step, and a rewrite that stops halfway changes nothing.
 """
 
 from __future__ import annotations
@@ -35,12 +42,13 @@ from quotelake.operators.load import GoldState
 from quotelake.schemas import CHANGE, CURRENT, HISTORY, QUARANTINE, column_names
 
 BASE_WINDOW = -1
+VERSION = T.StructField("version", T.LongType())
 LOADS = T.StructType([T.StructField("batch_id", T.LongType()),
                       T.StructField("max_seq", T.LongType()),
-                      T.StructField("version", T.LongType())])
+                      T.StructField("first_version", T.LongType()), VERSION])
 LANDED = T.StructType([T.StructField("batch_id", T.LongType()),
-                       T.StructField("landing_id", T.LongType()),
-                       T.StructField("version", T.LongType())])
+                       T.StructField("landing_id", T.LongType())])
+ORIGINS = T.StructType(LANDED.fields + [T.StructField("load_seq", T.LongType())])
 TOP_TWO = T.StructType([T.StructField("pair", T.StringType()),
                         T.StructField("load_seq", T.LongType()),
                         T.StructField("price", HISTORY["price"].dataType),
@@ -51,6 +59,15 @@ def _missing(err: Exception) -> bool:
     return "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err)
 
 
+@dataclass(frozen=True)
+class Head:
+    """The newest commit: its version, the highest ``load_seq`` so far, and the
+    first version that readers of appended tables begin at."""
+    version: int
+    max_seq: int
+    first_version: int
+
+
 @dataclass
 class GoldStore:
     spark: SparkSession
@@ -62,34 +79,35 @@ class GoldStore:
     def _write_version(self, df: DataFrame, name: str, version: int) -> None:
         df.write.mode("overwrite").parquet(self._path(f"{name}/version={version}"))
 
-    def _committed(self, df: DataFrame) -> DataFrame:
-        versions = self.loads().select("version").distinct()
-        return df.join(versions, "version", "left_semi").drop("version")
+    def _appended(self, name: str, schema: T.StructType) -> DataFrame:
+        """All committed rows of a table that loads append to."""
+        first = self.head().first_version
+        versions = self.loads().where(F.col("version") >= first).select("version").distinct()
+        pieces = self.spark.read.schema(T.StructType(schema.fields + [VERSION])).parquet(self._path(name))
+        return pieces.where(F.col("version") >= first).join(versions, "version", "left_semi").drop("version")
 
     # -- reading ---------------------------------------------------------
     def loads(self) -> DataFrame:
         return self.spark.read.schema(LOADS).parquet(self._path("loads"))
 
-    def head(self) -> tuple[int, int] | None:
-        """(newest committed version, highest load_seq), None before the
-        store is seeded.  One tiny aggregate over the commit entries."""
+    def head(self) -> Head | None:
+        """The newest commit, None before the store is seeded.  One tiny
+        aggregate over the commit entries."""
         try:
-            row = self.loads().agg(F.max("version").alias("v"), F.max("max_seq").alias("s")).first()
+            row = self.loads().agg(F.max("version"), F.max("max_seq"), F.max("first_version")).first()
         except Exception as err:
             if _missing(err):
                 return None
             raise
-        if row is None or row["v"] is None:
-            return None
-        return int(row["v"]), int(row["s"] or 0)
+        return None if row is None or row[0] is None else Head(*(int(n or 0) for n in row))
 
     def version(self) -> int | None:
-        h = self.head()
-        return None if h is None else h[0]
+        head = self.head()
+        return None if head is None else head.version
 
     def max_seq(self) -> int:
-        h = self.head()
-        return 0 if h is None else h[1]
+        head = self.head()
+        return 0 if head is None else head.max_seq
 
     def loaded_windows(self) -> DataFrame:
         return self.loads().select("batch_id").distinct()
@@ -98,17 +116,19 @@ class GoldStore:
         """The rows whose landing (``batch_id``, ``landing_id``) no committed
         load has taken."""
         ends = rows.agg(F.min("batch_id"), F.max("batch_id")).first()
-        taken = self._committed(self.spark.read.schema(LANDED).parquet(self._path("landings"))
-                                .where(F.col("batch_id").between(*ends)))
+        taken = self._appended("landings", LANDED).where(F.col("batch_id").between(*ends))
         return rows.join(taken, ["batch_id", "landing_id"], "left_anti")
 
     def history(self) -> DataFrame:
-        schema = T.StructType(HISTORY.fields + [T.StructField("version", T.LongType())])
-        return self._committed(self.spark.read.schema(schema).parquet(self._path("history")))
+        return self._appended("history", HISTORY)
 
     def quarantine(self) -> DataFrame:
-        schema = T.StructType(QUARANTINE.fields + [T.StructField("version", T.LongType())])
-        return self._committed(self.spark.read.schema(schema).parquet(self._path("quarantine")))
+        return self._appended("quarantine", QUARANTINE)
+
+    def origins(self) -> DataFrame:
+        """The landing (``batch_id``, ``landing_id``) of each history row that a
+        batch load appended, by ``load_seq``."""
+        return self._appended("origins", ORIGINS)
 
     def _snapshot(self, name: str, schema: T.StructType, version: int | None) -> DataFrame:
         v = self.version() if version is None else version
@@ -136,13 +156,19 @@ class GoldStore:
         self._write_version(change.select(*column_names(CHANGE)), "change", 0)
         self._write_version(hist.last_two(history).select(*column_names(TOP_TWO)), "top_two", 0)
         top = history.agg(F.max("load_seq")).first()[0] or 0
-        self._write_version(self.spark.createDataFrame([], LANDED).drop("version"), "landings", 0)
+        self._write_landings(None, None, 0)
         self._commit(0, self.spark.createDataFrame([(BASE_WINDOW,)], "batch_id bigint"), int(top))
 
-    def _commit(self, version: int, windows: DataFrame, max_seq: int) -> None:
+    def _write_landings(self, landings: DataFrame | None, origins: DataFrame | None, version: int) -> None:
+        """Every load writes both, if only to replace what an unfinished one left."""
+        for name, rows, schema in (("landings", landings, LANDED), ("origins", origins, ORIGINS)):
+            rows = self.spark.createDataFrame([], schema) if rows is None else rows.select(*column_names(schema))
+            self._write_version(rows, name, version)
+
+    def _commit(self, version: int, windows: DataFrame, max_seq: int, first_version: int = 0) -> None:
         (windows.select("batch_id").distinct()
          .withColumn("max_seq", F.lit(max_seq).cast("long"))
-         .withColumn("version", F.lit(version).cast("long"))
+         .withColumn("first_version", F.lit(first_version).cast("long"))
          .coalesce(1).write.mode("overwrite")
          .parquet(self._path(f"loads/version={version}")))
 
@@ -154,11 +180,13 @@ class GoldStore:
         return self.spark.read.schema(HISTORY).parquet(self._path(f"history/version={version}"))
 
     def commit(self, appended: DataFrame | None, quarantined: DataFrame, current: DataFrame,
-               change: DataFrame, top_two: DataFrame, windows: DataFrame, max_seq: int) -> int:
+               change: DataFrame, top_two: DataFrame, windows: DataFrame, max_seq: int,
+               origins: DataFrame | None = None) -> int:
         """Write one load's outputs, the commit entry last; returns its
         version.  ``appended`` is None if ``write_history`` has written the
         history rows.  ``windows`` has the ``batch_id`` and, if the load may take
-        parts of a window, the ``landing_id`` of each landing."""
+        parts of a window, the ``landing_id`` of each landing.  ``origins`` tells
+        which landing each history row came from."""
         version = (self.version() or 0) + 1
         if appended is not None:
             self._write_version(appended.select(*column_names(HISTORY)), "history", version)
@@ -166,8 +194,7 @@ class GoldStore:
         self._write_version(current.select(*column_names(CURRENT)), "current", version)
         self._write_version(change.select(*column_names(CHANGE)), "change", version)
         self._write_version(top_two.select(*column_names(TOP_TWO)), "top_two", version)
-        if "landing_id" in windows.columns:
-            self._write_version(windows.select("batch_id", "landing_id"), "landings", version)
+        self._write_landings(windows if "landing_id" in windows.columns else None, origins, version)
         self._commit(version, windows, max_seq)
         return version
 
@@ -177,3 +204,23 @@ class GoldStore:
         empty = self.spark.createDataFrame([], QUARANTINE)
         return self.commit(appended, empty, self.current(), self.change(), self.top_two(),
                            windows, max_seq)
+
+    def rewrite(self, history: DataFrame | None = None, change: DataFrame | None = None) -> int:
+        """Copy everything stored into one new version that readers switch to
+        in one step; returns it.  ``history`` and ``change`` replace the stored
+        rows if given."""
+        head = self.head()
+        version = head.version + 1
+        self._write_version((self.history() if history is None else history).select(*column_names(HISTORY)),
+                            "history", version)
+        written = self.spark.read.schema(HISTORY).parquet(self._path(f"history/version={version}"))
+        top_two = self.top_two() if history is None else hist.last_two(written)
+        self._write_version(top_two.select(*column_names(TOP_TWO)), "top_two", version)
+        self._write_version((self.change() if change is None else change).select(*column_names(CHANGE)),
+                            "change", version)
+        self._write_version(self.current(), "current", version)
+        self._write_version(self.quarantine(), "quarantine", version)
+        self._write_landings(self._appended("landings", LANDED),
+                             self.origins().join(written, "load_seq", "left_semi"), version)
+        self._commit(version, self.loaded_windows(), head.max_seq, first_version=version)
+        return version

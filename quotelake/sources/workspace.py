@@ -26,7 +26,9 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def persist(self, df: DataFrame, name: str) -> DataFrame:
+    def persist(self, df: DataFrame, name: str, by: tuple[str, ...] = ()) -> DataFrame:
+        """``df`` as written; readers that filter on the columns ``by`` read
+        only the folders they need."""
         path = self.path(f"_work/{name}")
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").partitionBy(*by).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
