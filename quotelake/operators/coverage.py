@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.operators.silver import ARRIVAL
+
 LOADED, MISSING, IGNORED = "loaded", "missing", "ignored"
 
 
@@ -35,6 +37,26 @@ def coverage(runs: DataFrame, landings: DataFrame) -> DataFrame:
     return both.select("run_id", "pair", status.alias("coverage"))
 
 
+def slot_gaps(runs: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Slots (``scheduled_for``) without a processed quote of a pair that some
+    attempt of the slot requested, and the quote that can fill each.
+
+    ``quotes`` are loadable, with ``run_id`` and arrival columns.  A quote is
+    processed if its attempt succeeded and had requested its pair.  The newest
+    unprocessed one by extraction fills the gap, the last to arrive if several
+    are equally new; without any, its columns are null.
+    """
+    key = ["scheduled_for", "pair"]
+    requested = requested_pairs(runs, "scheduled_for", "status")
+    done = requested.where("status = 'success'").select("run_id", "pair", F.lit(True).alias("done"))
+    found = (quotes.join(runs.select("run_id", "scheduled_for"), "run_id").join(done, ["run_id", "pair"], "left")
+             .groupBy(*key).agg(
+                 F.max(F.coalesce("done", F.lit(False))).alias("processed"),
+                 F.max_by(F.struct("price", "volume_24h", "extracted_at"), F.struct("extracted_at", *ARRIVAL)).alias("newest")))
+    return (requested.select(*key).distinct().join(found, key, "left")
+            .where(~F.coalesce("processed", F.lit(False))).select(*key, "newest.*"))
+
+
 def require_rows(df: DataFrame, stage: str) -> DataFrame:
     """Fail a stage that was given no input instead of writing empty output."""
     if df.isEmpty():

@@ -75,9 +75,10 @@ def _bucket(ts: Column, bucket: str) -> Column:
     return F.date_trunc(bucket, ts)
 
 
-def with_previous_price(history: DataFrame, bucket: str = "hour") -> DataFrame:
+def with_previous_price(history: DataFrame, bucket: str = "hour", value: str = "price") -> DataFrame:
     """Adds ``price_previous``: the price of the row just before, in history
-    order, within the pair (NULL for its first row).
+    order, within the pair (NULL for its first row).  Another ``value`` column
+    gives ``<value>_previous``.
 
     The lag runs per (pair, time bucket); the first row of a bucket takes the
     last price of the pair's latest earlier non-empty bucket, found in a
@@ -85,14 +86,14 @@ def with_previous_price(history: DataFrame, bucket: str = "hour") -> DataFrame:
     """
     df = history.withColumn("_bucket", _bucket(F.col("extracted_at"), bucket))
     inner = Window.partitionBy("pair", "_bucket").orderBy(*oldest_first())
-    df = df.withColumn("_lag", F.lag("price").over(inner))
+    df = df.withColumn("_lag", F.lag(value).over(inner))
     last_in_bucket = (df.groupBy("pair", "_bucket")
-                      .agg(F.max_by("price", F.struct("extracted_at", "load_seq")).alias("_last")))
+                      .agg(F.max_by(value, F.struct("extracted_at", "load_seq")).alias("_last")))
     across = Window.partitionBy("pair").orderBy("_bucket")
     carry = last_in_bucket.select("pair", "_bucket",
                                   F.lag("_last").over(across).alias("_carry"))
     return (df.join(carry, ["pair", "_bucket"], "left")
-            .withColumn("price_previous", F.coalesce("_lag", "_carry"))
+            .withColumn(f"{value}_previous", F.coalesce("_lag", "_carry"))
             .drop("_bucket", "_lag", "_carry"))
 
 
@@ -157,6 +158,15 @@ def rolling_volatility(series: DataFrame, hours: int = 24) -> DataFrame:
                     F.when(F.col("_window.n") >= 2, F.sqrt("_window.variance")).alias("volatility")))
 
 
+def volume_jumps(history: DataFrame, factor: int = 10) -> DataFrame:
+    """24-hour volumes more than ``factor`` times as large or small as the
+    pair's reading before; a change from or to 0 always counts."""
+    rows = with_previous_price(history.where("volume_24h IS NOT NULL"), value="volume_24h")
+    now, before = F.abs("volume_24h"), F.abs("volume_24h_previous")
+    return (rows.where(F.greatest(now, before) > factor * F.least(now, before)).where("volume_24h_previous IS NOT NULL")
+            .select("pair", "extracted_at", F.col("volume_24h_previous").alias("previous_volume_24h"), "volume_24h"))
+
+
 def hourly_prices(history: DataFrame) -> DataFrame:
     """Count, exact-sum average (as double), min and max price per pair and
     UTC hour of extraction."""

@@ -121,11 +121,10 @@ def with_lineage(landings: DataFrame) -> DataFrame:
     return accepted(decode(distinct_landings(landings)))
 
 
-def with_arrival(landings: DataFrame, keep_payload: bool = False) -> DataFrame:
-    """Silver quotes with lineage and the arrival-order columns; the raw
-    payload text too when ``keep_payload``."""
-    keep = ("arrival_tie", "payload") if keep_payload else ("arrival_tie",)
-    return accepted(decode(ranked_landings(landings)), keep)
+def with_arrival(landings: DataFrame, *keep: str) -> DataFrame:
+    """Silver quotes with lineage, the arrival-order columns and the landing's
+    columns to ``keep``."""
+    return accepted(decode(ranked_landings(landings)), ("arrival_tie", *keep))
 
 
 def amount_states(decoded: DataFrame) -> DataFrame:

@@ -12,11 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.operators import conform, silver
+from quotelake.operators import conform, coverage, silver
 from quotelake.operators.load import last_arrival, upsert
 from quotelake.plans import jobs, params, repair
 from quotelake.plans.landing_reads import history_records, loadable_rows
-from quotelake.schemas import CURRENT, HISTORY, QUARANTINE, SILVER, column_names
+from quotelake.schemas import CHANGE, CURRENT, HISTORY, QUARANTINE, SILVER, column_names
 from quotelake.session import use_utc
 from quotelake.sources import silver_store, tables
 from quotelake.sources.gold_store import GoldStore
@@ -170,3 +170,17 @@ def history_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     zones, store = _seeded(spark, tables_dir, "history_repair")
     repair.repair_history_job(store, params.LOAD_TIME, zones.work)
     return store.change()
+
+
+def slot_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every slot that lacks a requested pair's quote, with the quote recovered
+    from landings that the schedule left unprocessed.  Recovered quotes are
+    appended to a price history."""
+    use_utc(spark)
+    work = Workspace.create(spark, "slot_backfill")
+    quotes = loadable_rows(spark, tables_dir, keep=("run_id",))
+    gaps = work.persist(coverage.slot_gaps(tables.runs(spark, tables_dir), quotes), "gaps")
+    store = GoldStore(spark, work.path("gold"))
+    store.seed(*(spark.createDataFrame([], schema) for schema in (HISTORY, CURRENT, CHANGE)))
+    repair.backfill_job(store, gaps, params.LOAD_TIME, work)
+    return gaps.select("scheduled_for", "pair", "price", "volume_24h", "extracted_at")

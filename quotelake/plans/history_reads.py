@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.operators import currency
 from quotelake.operators import history as hist
 from quotelake.session import use_utc
 from quotelake.sources import tables
@@ -94,3 +95,9 @@ def price_history(spark: SparkSession, tables_dir: str, quote_asset: str = "USDQ
     return (_history(spark, tables_dir).join(chosen, "pair", "left_semi")
             .select("pair", "extracted_at", "price", "load_seq")
             .orderBy("pair", "extracted_at", "load_seq"))
+
+
+def common_currency_prices(spark: SparkSession, tables_dir: str, target: str = "USDZ") -> DataFrame:
+    """Every stored price and 24-hour volume in one currency, by the newest
+    exchange rate known at the quote's instant."""
+    return currency.valued_in(_history(spark, tables_dir), target)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions import amounts, change, paths, payload as pl, times
 from quotelake.functions.once import with_columns_once
-from quotelake.operators import arrival, conform, coverage, silver
+from quotelake.operators import arrival, conform, correlation, coverage, silver
 from quotelake.operators import history as hist
 from quotelake.operators import sequence as window_replay
 from quotelake.operators.load import last_arrival, max_load_seq, sequence
@@ -28,11 +28,9 @@ def decoded_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def loadable_rows(spark: SparkSession, tables_dir: str, loaded_at=params.LOAD_TIME,
-                  keep_payload: bool = False) -> DataFrame:
-    """Loadable quotes with arrival columns (and the payload text when
-    ``keep_payload``)."""
-    return conform.loadable(silver.with_arrival(_landings(spark, tables_dir), keep_payload),
-                            loaded_at)
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """Loadable quotes with arrival columns and the landing's columns to ``keep``."""
+    return conform.loadable(silver.with_arrival(_landings(spark, tables_dir), *keep), loaded_at)
 
 
 def json_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,7 +238,7 @@ def pair_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def precision_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loadable prices whose stored decimal differs from the price as
     written."""
-    rows = loadable_rows(spark, tables_dir, keep_payload=True)
+    rows = loadable_rows(spark, tables_dir, keep=("payload",))
     doc = pl.decode(F.col("payload"))
     text = amounts.trim_space(pl.key_text(doc, pl.outline(F.col("payload")), "price"))
     written = amounts.exact_text_decimal(text)
@@ -352,3 +350,22 @@ def spread_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.avg(bps).alias("avg_spread_bps"),
                  F.max(bps).alias("max_spread_bps"),
                  F.count(F.when(measurable & (F.col("ask") < F.col("bid")), 1)).alias("crossed")))
+
+
+def full_history(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """The stored history and the rows that a load of all landings adds, written
+    once so that every use sees the same ``load_seq``."""
+    added = Workspace.create(spark, job).persist(history_project(spark, tables_dir), "added")
+    base = tables.history_base(spark, tables_dir)
+    return base.unionByName(added.select(*base.columns))
+
+
+def volume_anomalies(spark: SparkSession, tables_dir: str, factor: int = 10) -> DataFrame:
+    """24-hour volumes that jump by more than ``factor`` against the pair's
+    reading before, as feed errors do."""
+    return hist.volume_jumps(full_history(spark, tables_dir, "volume_anomalies"), factor)
+
+
+def return_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely the daily returns of every two pairs move together."""
+    return correlation.return_correlation(full_history(spark, tables_dir, "return_correlation"))

@@ -12,6 +12,7 @@ from quotelake.operators import history as hist
 from quotelake.operators.load import CHANGE_COLUMNS, HISTORY_COLUMNS, upsert
 from quotelake.operators.silver import ARRIVAL
 from quotelake.plans import jobs
+from quotelake.plans.schedule import window_number
 from quotelake.sources import silver_store
 from quotelake.sources.gold_store import GoldStore
 from quotelake.sources.workspace import Workspace
@@ -63,3 +64,19 @@ def repair_history_job(store: GoldStore, calculated_at, work: Workspace) -> int:
                .withColumn("calculated_at", conform.instant(calculated_at)).select(*CHANGE_COLUMNS))
     untouched = store.change().join(touched, "pair", "left_anti")
     return store.rewrite(history=kept.select(*HISTORY_COLUMNS), change=upsert(untouched, changed, CHANGE_COLUMNS))
+
+
+def backfill_job(store: GoldStore, gaps: DataFrame, inserted_at, work: Workspace) -> int:
+    """Appends the quotes that fill gaps (see ``coverage.slot_gaps``) to the
+    history and returns how many.  A gap is filled once: running the job again
+    adds nothing."""
+    filled = gaps.where("extracted_at IS NOT NULL").select(
+        "*", window_number(F.col("scheduled_for")).alias("batch_id"), F.xxhash64(F.lit("gap"), "scheduled_for", "pair").alias("landing_id"))
+    fresh = store.not_loaded(filled)
+    after = store.max_seq()
+    rows = work.persist(fresh.orderBy("scheduled_for", "pair").select(
+        "*", (F.monotonically_increasing_id() + after + 1).alias("load_seq"), conform.instant(inserted_at).alias("inserted_at")), "filled")
+    added, top = rows.agg(F.count(F.lit(1)), F.max("load_seq")).first()
+    if added:
+        store.append_history(rows, rows, top)
+    return added

@@ -199,11 +199,11 @@ class GoldStore:
         return version
 
     def append_history(self, appended: DataFrame, windows: DataFrame, max_seq: int) -> int:
-        """Commit a history-only load: new history rows, snapshots carried
-        over unchanged (they hold one row per pair)."""
+        """Commit a history-only load: new history rows, with current quotes and
+        changes carried over as they are."""
         empty = self.spark.createDataFrame([], QUARANTINE)
-        return self.commit(appended, empty, self.current(), self.change(), self.top_two(),
-                           windows, max_seq)
+        top_two = hist.last_two(self.top_two().unionByName(appended.select(*column_names(TOP_TWO))))
+        return self.commit(appended, empty, self.current(), self.change(), top_two, windows, max_seq)
 
     def rewrite(self, history: DataFrame | None = None, change: DataFrame | None = None) -> int:
         """Copy everything stored into one new version that readers switch to

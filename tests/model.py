@@ -148,7 +148,7 @@ def loadable(landings: list[dict]) -> list[dict]:
         if reason:
             continue
         g.update(object_key=r["object_key"], batch_id=r["batch_id"], landed_at=r["landed_at"],
-                 payload=r["payload"])
+                 payload=r["payload"], run_id=r["run_id"])
         out.append(g)
     out.sort(key=lambda g: (g["batch_id"], g["landed_at"], g["object_key"], g["payload"]))
     return out
