@@ -33,6 +33,9 @@ MAGIC = "WARC/1.0\r\n"
 BREAK = "\r\n\r\n"
 #: Smaller payloads are stored again each time they occur.
 REVISIT_BYTES = 100
+#: Repeated payloads whose digests are sent to every task, about 100 MB; if there
+#: are more, pages are shuffled by digest instead.
+SENT_DIGESTS = 500_000
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + BREAK
 _LENGTH = re.compile(rb"(?:^|\r\n)Content-Length: (\d{1,18})\r\n", re.I)
 
@@ -52,6 +55,9 @@ def with_revisits(pages: DataFrame, key: str, payload: Column, smallest: int = R
                 .where(F.col("_bytes") >= smallest).groupBy("_digest")
                 .agg(F.min("_first").alias("_first"), F.count(F.lit(1)).alias("_pages"))
                 .where("_pages > 1").drop("_pages"))
+    repeated = Workspace.create(pages.sparkSession, "revisits").persist(repeated, "repeated")
+    if repeated.count() <= SENT_DIGESTS:
+        repeated = F.broadcast(repeated)
     revisit = F.col("_digest").isNotNull() & ~F.col(key).eqNullSafe(F.col("_first"))
     return (made.join(repeated, F.col("payload_digest") == F.col("_digest"), "left")
             .withColumns({"record_type": F.when(revisit, "revisit").otherwise("response"),

@@ -2,6 +2,7 @@
 
 import hashlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from quotelake.llm import warc
@@ -25,7 +26,9 @@ def read_back(spark, pages):
     return {int(r.header.split("<urn:page:")[1].split(">")[0]): r for r in rows}, len(rows)
 
 
-def test_round_trip(spark):
+@pytest.mark.parametrize("sent", [0, warc.SENT_DIGESTS])
+def test_round_trip(spark, monkeypatch, sent):
+    monkeypatch.setattr(warc, "SENT_DIGESTS", sent)
     found, count = read_back(spark, PAGES)
     assert count == len(PAGES) == len(found)
     for page, _, html in PAGES:
