@@ -68,4 +68,9 @@ def exact_text_decimal(text: Column) -> Column:
     Used to tell whether the stored Gold decimal equals what the payload
     wrote.  Values needing more than 18 places or 20 integer digits give NULL.
     """
-    return trim_space(text).try_cast("decimal(38,18)")
+    t = trim_space(text)
+    number = F.regexp_extract(t, r"^[+-]?([0-9]*\.?[0-9]*)", 1)
+    exponent = F.coalesce(F.regexp_extract(t, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    end_zeros = F.length(F.regexp_extract(F.replace(number, F.lit(".")), r"(0*)$", 1))
+    places = F.length(F.regexp_extract(number, r"\.([0-9]*)$", 1)) - exponent - end_zeros
+    return F.when(places <= 18, t.try_cast("decimal(38,18)"))

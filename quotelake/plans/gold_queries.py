@@ -184,3 +184,12 @@ def slot_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     store.seed(*(spark.createDataFrame([], schema) for schema in (HISTORY, CURRENT, CHANGE)))
     repair.backfill_job(store, gaps, params.LOAD_TIME, work)
     return gaps.select("scheduled_for", "pair", "price", "volume_24h", "extracted_at")
+
+
+def gold_upkeep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price history after weekly loads, each followed by the merging of
+    stored versions."""
+    zones, store = _seeded(spark, tables_dir, "gold_upkeep")
+    repair.weekly_load_job(spark, tables.landings(spark, tables_dir), zones, store,
+                           dt.datetime.fromisoformat(params.WINDOW_ORIGIN))
+    return store.history().select("pair", "price", "volume_24h", "extracted_at", "inserted_at")

@@ -261,7 +261,9 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quotes that arrived after a newer quote of their pair (stored
-    history included), and whether they still count in the latest change."""
+    history included), and whether they still count in the latest change.
+    Those of a pair whose change is too large to store are not loaded, and so
+    never count."""
     rows = loadable_rows(spark, tables_dir)
     base = tables.history_base(spark, tables_dir)
     prior = base.groupBy("pair").agg(F.max("extracted_at").alias("prior_newest"))
@@ -270,7 +272,8 @@ def late_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
         sequence(rows, max_load_seq(base), params.LOAD_TIME), "sequenced")
     late = arrival.late_rows(seq, prior).where(F.col("is_late"))
     top = hist.last_two(base.unionByName(seq.select(*base.columns)))
-    flagged = top.select("load_seq").withColumn("counts_in_change", F.lit(True))
+    refused = hist.with_change(hist.current_previous(top)).where("overflow").select("pair")
+    flagged = top.join(refused, "pair", "left_anti").select("load_seq", F.lit(True).alias("counts_in_change"))
     return (late.join(flagged, "load_seq", "left")
             .select("object_key", "batch_id", "pair", "extracted_at", "newest_before",
                     F.coalesce("counts_in_change", F.lit(False)).alias("counts_in_change")))

@@ -80,3 +80,19 @@ def backfill_job(store: GoldStore, gaps: DataFrame, inserted_at, work: Workspace
     if added:
         store.append_history(rows, rows, top)
     return added
+
+
+def weekly_load_job(spark: SparkSession, landings: DataFrame, zones: jobs.Zones, store: GoldStore,
+                    origin: dt.datetime, windows_a_week: int = 7 * 96) -> None:
+    """Loads delivery windows week by week, each week stamped with its end, and
+    merges what the loads have stored after each.  Versions that were replaced
+    go one load later, so that readers of the load before are not disturbed."""
+    week = F.floor(F.col("batch_id") / windows_a_week).cast("int")
+    staged = jobs.stage_landings(zones.work, landings).where("reason IS NULL").drop("reason")
+    staged = zones.work.persist(staged.withColumn("week", week), "weeks", by=("week",))
+    for number in sorted(row.week for row in staged.select("week").distinct().collect()):
+        before = store.head()
+        jobs.load_gold_job(spark, staged.where(F.col("week") == number).drop("week"), store,
+                           origin + dt.timedelta(weeks=number + 1), zones.work)
+        store.merge()
+        store.remove_replaced(before)

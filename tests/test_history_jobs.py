@@ -11,9 +11,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from quotelake.operators import arrival, correlation, coverage
+from quotelake.functions import amounts
+from quotelake.operators import arrival, correlation
 from quotelake.plans import gold_queries, jobs, landing_reads, params, repair, schedule
-from quotelake.schemas import CHANGE, CURRENT, EXTRACTION_RUNS, HISTORY
+from quotelake.schemas import CHANGE, CURRENT, EXTRACTION_RUNS, HISTORY, LANDINGS
 from quotelake.sources import silver_store, tables
 from quotelake.sources.gold_store import GoldStore
 from quotelake.sources.workspace import Workspace
@@ -210,3 +211,63 @@ def test_return_correlation(spark, folder, monkeypatch):
     for key, (days, value) in want.items():
         assert got[key][0] == days
         assert got[key][1] is None if value is None else got[key][1] == pytest.approx(value, abs=1e-9)
+
+
+def test_weekly_loads_with_upkeep(spark, small_dir):
+    zones, store = gold_queries._seeded(spark, small_dir, "weekly")
+    repair.weekly_load_job(spark, tables.landings(spark, small_dir), zones, store, dt.datetime(2026, 3, 1))
+    keys = ["pair", "price", "volume_24h", "extracted_at"]
+    want = Counter(tuple(row[k] for k in (*keys, "inserted_at")) for row in read(small_dir, "quote_history_base"))
+    want.update((*(row[k] for k in keys), dt.datetime(2026, 3, 1) + dt.timedelta(weeks=row["batch_id"] // 672 + 1))
+                for row in model.loadable(read(small_dir, "ticker_landings")))
+    assert Counter(map(tuple, store.history().select(*keys, "inserted_at").collect())) == want
+    assert len(store.head().pieces) <= 3
+    folders = os.listdir(os.path.join(zones.gold, "history"))
+    assert len([name for name in folders if name.startswith("version=")]) <= 6
+
+    jobs.load_gold_job(spark, spark.read.parquet(zones.work.path("_work/weeks")).where("week = 2").drop("week"),
+                       store, params.LOAD_TIME, zones.work)
+    assert Counter(map(tuple, store.history().select(*keys, "inserted_at").collect())) == want
+
+
+def test_merge_keeps_every_table(spark):
+    store = GoldStore(spark, Workspace.create(spark, "merge").path("gold"))
+    at = dt.datetime(2026, 1, 1)
+    rows = lambda seqs: spark.createDataFrame([(s, "A-B", Decimal(s), None, at, at) for s in seqs], HISTORY)
+    store.seed(rows(range(1, 40)), spark.createDataFrame([("A-B", Decimal(1), None, None, None, None, at)], CURRENT),
+               spark.createDataFrame([], CHANGE))
+    for load in range(3):
+        landed = spark.createDataFrame([(load, 7 + load)], "batch_id long, landing_id long")
+        store.append_history(rows([40 + load]), landed, 40 + load)
+    assert len(store.head().pieces) == 4
+    before = [Counter(map(tuple, df.collect())) for df in (store.history(), store.current(), store.loaded_windows())]
+    reader = store.history()
+    store.merge()
+    assert store.head().pieces == (0, 4) and store.max_seq() == 42
+    assert [Counter(map(tuple, df.collect())) for df in (store.history(), store.current(), store.loaded_windows())] == before
+    assert Counter(map(tuple, reader.collect())) == before[0]
+    assert store.not_loaded(spark.createDataFrame([(1, 8), (1, 9)], "batch_id long, landing_id long")).count() == 1
+    assert store.merge() == 4
+
+
+def test_late_quote_of_a_refused_pair_does_not_count(spark):
+    # invented quotes: the late price makes a change too large to store
+    folder = Workspace.create(spark, "late").path("tables")
+    at = dt.datetime(2026, 3, 2)
+    landing = lambda pair, minute, price, window: (
+        f"{pair}/{minute}", window, 1, pair, f'{{"price": "{price}", "extracted_at": "2026-03-02T00:{minute:02}:00+00:00"}}',
+        "2026", "03", "02", at + dt.timedelta(hours=window))
+    rows = [landing("A-B", 30, 1000000, 1), landing("A-B", 10, 0.001, 2), landing("C-D", 30, 5, 1), landing("C-D", 10, 4, 2)]
+    spark.createDataFrame(rows, LANDINGS).write.parquet(
+        f"{folder}/ticker_landings.parquet")
+    spark.createDataFrame([], HISTORY).write.parquet(f"{folder}/quote_history_base.parquet")
+    assert {(r.pair, r.counts_in_change) for r in landing_reads.late_quotes(spark, folder).collect()} == {
+        ("A-B", False), ("C-D", True)}
+
+
+def test_written_amounts_with_very_long_fractions(spark):
+    texts = {"1.0000000000000000001": None, "1.000000000000000000000": Decimal(1), "10000000000000000001e-19": None,
+             " 1.5e-3 ": Decimal("0.0015"), "0.0000000000000000000000": Decimal(0), "12e2": Decimal(1200), ".5": Decimal("0.5"),
+             "100e-20": Decimal("1e-18"), "7": Decimal(7)}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.d for r in df.select("t", amounts.exact_text_decimal(F.col("t")).alias("d")).collect()} == texts
