@@ -135,7 +135,7 @@ class SilverStream:
         decoded = silver.decode(silver.with_landing_id(silver.distinct_landings(batch)))
         refused = decoded.where(F.col("reason").isNotNull()).select(
             "object_key", "batch_id", "pair", F.lit("silver").alias("stage"), "reason", "landed_at", "landing_id")
-        silver_store.write(self.spark, self.root, silver.accepted(decoded, ("landing_id",)), refused)
+        silver_store.write(self.spark, self.root, silver.accepted(decoded, ("landing_id", "run_id")), refused)
 
     def table(self) -> DataFrame:
         return silver_store.scan(self.spark, self.root)
