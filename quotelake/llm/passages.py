@@ -9,13 +9,18 @@ all of them.  Nearly equal passages do so too in some of the ``BANDS``.
 
 Rows that agree form a group.  Its members are compared with the earliest
 document in it: both texts are laid side by side, to find exactly which words
-they share.  Members that share nothing there are compared with the next
-documents of the group, until none is left.
+they share.  Members that share less than a passage may share more with each
+other.  They are grouped anew by the first word, to the right and to the left,
+at which they part from the earliest document: two that have a passage in
+common part from it together on one side at least.  Documents that share no
+more than a line fall apart at once, so the work is linear in their number.
+
+Texts with the same words throughout are found first, by one hash of each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -29,13 +34,11 @@ from quotelake.sources.workspace import Workspace
 
 #: Shortest passage, in words; n-gram size; share of n-grams that must agree.
 PASSAGE_WORDS, GRAM_WORDS, SIMILARITY = 50, 5, 0.8
-#: Hash functions of each band; passages of the least similarity agree in all
-#: three of a band with probability 0.51, and in some band with 0.993.
-BANDS = tuple((i, i + 1, i + 2) for i in range(1, 22, 3))
+#: Hash functions of each band; passages of the least similarity agree in both
+#: of a band with probability 0.64, and in some band with 0.994.
+BANDS = tuple((i, i + 1) for i in range(1, 11, 2))
 #: Words by which two parts of a passage may be shifted against each other.
 REACH = PASSAGE_WORDS // 2
-#: Most documents of a group that its members are compared with at a time.
-MOST_LEADERS = 64
 _GRAMS = PASSAGE_WORDS - GRAM_WORDS + 1
 
 
@@ -78,7 +81,7 @@ def compact_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return np.concatenate(signatures), np.concatenate(owners), np.concatenate(anchors)
 
 
-def _equal_stretches(one: np.ndarray, other: np.ndarray, shifts: range) -> np.ndarray:
+def _equal_stretches(one: np.ndarray, other: np.ndarray, shifts: Iterable[int]) -> np.ndarray:
     """Rows (start, stop, shift) of the n-grams of ``one`` that ``other`` has,
     each in the longest equal stretch it is part of, in order."""
     longest, shift_of = np.zeros(len(one), np.int64), np.zeros(len(one), np.int64)
@@ -123,12 +126,16 @@ def shared_words(one: np.ndarray, other: np.ndarray, shifts: np.ndarray) -> list
     if min(len(one), len(other)) < GRAM_WORDS:
         return []
     grams, others = gram_hashes(one, GRAM_WORDS), gram_hashes(other, GRAM_WORDS)
-    if np.count_nonzero(np.isin(grams, others)) < SIMILARITY * (_GRAMS - 1):
+    n_common = np.count_nonzero(np.isin(grams, others))
+    if n_common < SIMILARITY * (_GRAMS - 1):
         return []
     spans = []
     shifts = np.unique(shifts)
     for near in np.split(shifts, np.flatnonzero(np.diff(shifts) > REACH) + 1):
-        start, stop, shift = _equal_stretches(grams, others, range(near[0] - REACH, near[-1] + REACH + 1)).T
+        stretches = _equal_stretches(grams, others, near)
+        if np.sum(stretches[:, 1] - stretches[:, 0]) < n_common:
+            stretches = _equal_stretches(grams, others, range(near[0] - REACH, near[-1] + REACH + 1))
+        start, stop, shift = stretches.T
         size = stop - start + GRAM_WORDS - 1
         between = start[1:] - stop[:-1] - GRAM_WORDS + 1
         between_other = between - np.diff(shift)
@@ -160,6 +167,51 @@ def shared_words(one: np.ndarray, other: np.ndarray, shifts: np.ndarray) -> list
     return spans
 
 
+def partings(one: np.ndarray, other: np.ndarray, groups: np.ndarray, anchors: np.ndarray,
+             others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``one`` parts from ``other``, laid with each anchor on the other's:
+    the rows that do so within a passage's length, and a new group for each,
+    which also depends on the word of ``one`` there and on the old group."""
+    rows, made = [], []
+    for shift in np.unique(anchors - others):
+        low, high = max(0, shift), min(len(one), len(other) + shift)
+        apart = np.concatenate([[low - 1], low + np.flatnonzero(one[low:high] != other[low - shift:high - shift]), [high]])
+        at = np.flatnonzero(anchors - others == shift)
+        after = np.searchsorted(apart, anchors[at])
+        for place in (apart[after], apart[np.maximum(after - 1, 0)]):
+            away = place - anchors[at]
+            inside = (place >= 0) & (place < len(one)) & (np.abs(away) < PASSAGE_WORDS) & (away != 0)
+            rows.append(at[inside])
+            step = mix(away[inside].astype(np.uint64) + one[place[inside]])
+            made.append(mix(groups[at[inside]].view(np.uint64) + step).view(np.int64))
+    return np.concatenate(rows), np.concatenate(made)
+
+
+def _same_words(texts: DataFrame, space: Workspace) -> DataFrame:
+    """Documents whose words are, from first to last, those of an earlier one:
+    ``id``, ``first_id`` and the number of words, at least a passage's.  Ids
+    of several such texts are left out."""
+    id_type = texts.schema["id"].dataType.simpleString()
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in (p for batch in batches for p in slices(batch, "text")):
+            words = batch_words(piece.column("text"))
+            owner, sizes = words.document_of_word(), np.diff(words.first)
+            placed = mix(words.hashes + mix((np.arange(len(owner)) - words.first[owner]).astype(np.uint64)))
+            sums = np.append(np.uint64(0), np.cumsum(placed, dtype=np.uint64))
+            long = np.flatnonzero(sizes >= PASSAGE_WORDS)
+            total = sums[words.first[long + 1]] - sums[words.first[long]]
+            yield pa.RecordBatch.from_arrays(
+                [piece.column("id").take(pa.array(long)), pa.array(total.view(np.int64)), pa.array(sizes[long])],
+                names=["id", "digest", "size"])
+
+    whole = space.persist(texts.mapInArrow(digest, f"id {id_type}, digest long, size long"), "digests")
+    first = whole.groupBy("digest", "size").agg(F.min("id").alias("first_id"), F.max("id").alias("last")).where("first_id < last")
+    single = whole.groupBy("id").count().where("count = 1").select("id")
+    return space.persist(whole.join(first, ["digest", "size"]).where("first_id < id").join(single, "id", "left_semi")
+                         .select("id", "first_id", "size"), "same-words")
+
+
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Passages of at least ``PASSAGE_WORDS`` words that an earlier document
     (by key) has too: ``doc_id``, ``start`` and ``stop`` (word numbers),
@@ -173,6 +225,9 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     ship_package(spark)
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
     id_type = texts.schema["id"].dataType.simpleString()
+    space = Workspace.create(spark, "passages")
+    same = _same_words(texts, space)
+    texts = texts.join(same.select("id"), "id", "left_anti")
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,57 +235,58 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
                 signature, owner, anchor = compact_windows(piece.column("text"))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(signature.view(np.int64)), piece.column("id").take(pa.array(owner)),
-                     pa.array(anchor.astype(np.int32))], names=["signature", "id", "anchor"])
-
-    windows = texts.mapInArrow(sign, f"signature long, id {id_type}, anchor int")
-    space = Workspace.create(spark, "passages")
-    group = Window.partitionBy("signature")
+                     pa.array(anchor.astype(np.int32)), pa.array(np.zeros(len(anchor), bool))],
+                    names=["group", "id", "anchor", "found"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in slices(batch, "text"):
-                one, other = batch_words(piece.column("text")), batch_words(piece.column("other"))
-                rows = []
-                for i, shifts in enumerate(piece.column("shifts")):
-                    a, b = (w.hashes[w.first[i]:w.first[i + 1]] for w in (one, other))
-                    rows += [(i, *span) for span in shared_words(a, b, shifts.values.to_numpy())]
-                at, start, stop, there = (np.array(rows, np.int64).reshape(-1, 4)).T
-                yield pa.RecordBatch.from_arrays(
-                    [piece.column("id").take(pa.array(at)), pa.array(start), pa.array(stop),
-                     piece.column("first_id").take(pa.array(at)), pa.array(there)],
-                    names=["doc_id", "start", "stop", "first_id", "first_start"])
-
-    def with_open(rows: DataFrame) -> DataFrame:
-        """Groups with a member that has an earlier one and is not ``found``."""
-        return (rows.withColumns({"low": F.min("id").over(group),
-                                  "high": F.max(F.when(~F.col("found"), F.col("id"))).over(group)})
-                .where("low < high").select("signature", "id", "anchor", "found"))
-
-    members = space.persist(with_open(windows.withColumn("found", F.lit(False))), "members-0")
-    leaders, results = 1, []
-    while not results or not members.isEmpty():
-        step = len(results)
-        ranked = members.withColumn("rank", F.dense_rank().over(group.orderBy("id")))
-        leader = F.when(F.col("rank") <= leaders, F.struct("rank", "id", "anchor"))
+        """Shared spans, and after them the new groups of the pair's windows."""
+        for piece in (p for batch in batches for p in slices(batch, "text")):
+            one, other = batch_words(piece.column("text")), batch_words(piece.column("other"))
+            spans, parted = [np.zeros((0, 4), np.int64)], [np.zeros((0, 4), np.int64)]
+            for i, windows in enumerate(piece.column("windows")):
+                a, b = (w.hashes[w.first[i]:w.first[i + 1]] for w in (one, other))
+                groups, anchors, others, found = (c.to_numpy(zero_copy_only=False) for c in windows.values.flatten())
+                anchors, others = anchors.astype(np.int64), others.astype(np.int64)
+                shared = np.array(shared_words(a, b, anchors - others), np.int64).reshape(-1, 3)
+                spans.append(np.insert(shared, 0, i, axis=1))
+                for start, stop, _ in shared:
+                    found = found | (start <= anchors) & (anchors < stop)
+                rows, made = partings(a, b, groups, anchors, others)
+                parted.append(np.stack([np.full(len(rows), i), made, anchors[rows], found[rows]], axis=1))
+            (at, start, stop, there), (owner, group, anchor, found) = np.concatenate(spans).T, np.concatenate(parted).T
+            none = lambda rows, kind: pa.nulls(len(rows), kind)
+            ids, first_ids = piece.column("id"), piece.column("first_id")
+            yield pa.RecordBatch.from_arrays(
+                [ids.take(pa.array(at)), pa.array(start), pa.array(stop), first_ids.take(pa.array(at)), pa.array(there),
+                 none(at, pa.int64()), none(at, pa.int32()), none(at, pa.bool_())], names=names)
+            yield pa.RecordBatch.from_arrays(
+                [ids.take(pa.array(owner)), *[none(owner, pa.int64())] * 2, none(owner, first_ids.type), none(owner, pa.int64()),
+                 pa.array(group), pa.array(anchor.astype(np.int32)), pa.array(found.astype(bool))], names=names)
+
+    names = ["doc_id", "start", "stop", "first_id", "first_start", "group", "anchor", "found"]
+    compared = (f"doc_id {id_type}, start long, stop long, first_id {id_type}, first_start long, "
+                "group long, anchor int, found boolean")
+    group = Window.partitionBy("group")
+    members = texts.mapInArrow(sign, f"group long, id {id_type}, anchor int, found boolean")
+    results = [same.select(F.col("id").alias("doc_id"), F.lit(0).cast("long").alias("start"), F.col("size").alias("stop"),
+                           "first_id", F.lit(0).cast("long").alias("first_start"))]
+    while True:
+        # a found member needs no other document, but those still open may need it
         pairs = space.persist(
-            ranked.withColumn("leaders", F.collect_list(leader).over(group)).where(~F.col("found"))
-            .select("id", "anchor", "rank", F.explode("leaders").alias("first")).where("first.rank < rank")
+            members.withColumns({"first": F.min(F.struct("id", "anchor")).over(group),
+                                 "open": F.max(F.when(~F.col("found"), F.col("id"))).over(group)})
+            .where("first.id < open AND first.id < id")
             .groupBy("id", F.col("first.id").alias("first_id"))
-            .agg(F.collect_set(F.col("anchor") - F.col("first.anchor")).alias("shifts")), f"pairs-{step}")
+            .agg(F.collect_list(F.struct("group", "anchor", F.col("first.anchor").alias("other"), "found")).alias("windows")),
+            f"pairs-{len(results)}")
+        if pairs.isEmpty():
+            return reduce(DataFrame.union, results).distinct()
         others = (texts.join(pairs.select(F.col("first_id").alias("id")).distinct(), "id", "left_semi")
                   .select(F.col("id").alias("first_id"), F.col("text").alias("other")))
-        both = pairs.join(texts, "id").join(others, "first_id")
-        spans = space.persist(both.select("id", "first_id", "shifts", "text", "other").mapInArrow(
-            compare, f"doc_id {id_type}, start long, stop long, first_id {id_type}, first_start long"), f"spans-{step}")
-        results.append(spans)
-        # a found member needs no other document, but those still open may need it
-        reached = spans.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-        inside = F.exists("spans", lambda s: (s["start"] <= F.col("anchor")) & (F.col("anchor") < s["stop"]))
-        members = space.persist(with_open(
-            ranked.where(F.col("rank") > leaders).join(reached, "id", "left")
-            .withColumn("found", F.col("found") | F.coalesce(inside, F.lit(False)))), f"members-{step + 1}")
-        leaders = min(4 * leaders, MOST_LEADERS)
-    return reduce(DataFrame.union, results).distinct()
+        both = pairs.join(texts, "id").join(others, "first_id").select("id", "first_id", "windows", "text", "other")
+        outcome = space.persist(both.mapInArrow(compare, compared), f"compared-{len(results)}")
+        results.append(outcome.where("group IS NULL").select(*names[:5]))
+        members = outcome.where("group IS NOT NULL").select("group", F.col("doc_id").alias("id"), "anchor", "found").distinct()
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
