@@ -39,6 +39,9 @@ PASSAGE_WORDS, GRAM_WORDS, SIMILARITY = 50, 5, 0.8
 BANDS = tuple((i, i + 1) for i in range(1, 11, 2))
 #: Words by which two parts of a passage may be shifted against each other.
 REACH = PASSAGE_WORDS // 2
+#: Windows that a task gathers before it sends them on, in one block for each
+#: shard; shards for each partition of a shuffle.
+WINDOWS_AT_ONCE, SHARDS_PER_PARTITION = 1 << 20, 16
 _GRAMS = PASSAGE_WORDS - GRAM_WORDS + 1
 
 
@@ -212,6 +215,42 @@ def _same_words(texts: DataFrame, space: Workspace) -> DataFrame:
                          .select("id", "first_id", "size"), "same-words")
 
 
+def _windows(texts: DataFrame) -> DataFrame:
+    """``shard``, ``group`` (the signature), ``id`` and ``anchor`` of all compact
+    windows, partitioned by shard.  They are sent in blocks, which take about
+    half the space of single rows."""
+    id_type = texts.schema["id"].dataType.simpleString()
+    shards = np.uint64(SHARDS_PER_PARTITION * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def blocks(held: list[tuple[np.ndarray, pa.Array, np.ndarray]]) -> pa.RecordBatch:
+        signature, anchor = (np.concatenate([part[i] for part in held]) for i in (0, 2))
+        shard = (signature % shards).astype(np.int32)
+        order = np.argsort(shard, kind="stable")
+        found, starts = np.unique(shard[order], return_index=True)
+        cuts, order_of = pa.array(np.append(starts, len(order)), pa.int32()), pa.array(order)
+        columns = [pa.array(signature.view(np.int64)), pa.chunked_array([part[1] for part in held]).combine_chunks(),
+                   pa.array(anchor.astype(np.int32))]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(found), *[pa.ListArray.from_arrays(cuts, c.take(order_of)) for c in columns]],
+            names=["shard", "group", "id", "anchor"])
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for piece in (p for batch in batches for p in slices(batch, "text")):
+            signature, owner, anchor = compact_windows(piece.column("text"))
+            if len(signature):
+                held.append((signature, piece.column("id").take(pa.array(owner)), anchor))
+                size += len(signature)
+            if size >= WINDOWS_AT_ONCE:
+                yield blocks(held)
+                held, size = [], 0
+        if held:
+            yield blocks(held)
+
+    sent = texts.mapInArrow(sign, f"shard int, group array<long>, id array<{id_type}>, anchor array<int>")
+    return sent.repartition("shard").select("shard", F.inline(F.arrays_zip("group", "id", "anchor"))).withColumn("found", F.lit(False))
+
+
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Passages of at least ``PASSAGE_WORDS`` words that an earlier document
     (by key) has too: ``doc_id``, ``start`` and ``stop`` (word numbers),
@@ -229,15 +268,6 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     same = _same_words(texts, space)
     texts = texts.join(same.select("id"), "id", "left_anti")
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in slices(batch, "text"):
-                signature, owner, anchor = compact_windows(piece.column("text"))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(signature.view(np.int64)), piece.column("id").take(pa.array(owner)),
-                     pa.array(anchor.astype(np.int32)), pa.array(np.zeros(len(anchor), bool))],
-                    names=["group", "id", "anchor", "found"])
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Shared spans, and after them the new groups of the pair's windows."""
         for piece in (p for batch in batches for p in slices(batch, "text")):
@@ -266,8 +296,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     names = ["doc_id", "start", "stop", "first_id", "first_start", "group", "anchor", "found"]
     compared = (f"doc_id {id_type}, start long, stop long, first_id {id_type}, first_start long, "
                 "group long, anchor int, found boolean")
-    group = Window.partitionBy("group")
-    members = texts.mapInArrow(sign, f"group long, id {id_type}, anchor int, found boolean")
+    members, group = _windows(texts), Window.partitionBy("shard", "group")
     results = [same.select(F.col("id").alias("doc_id"), F.lit(0).cast("long").alias("start"), F.col("size").alias("stop"),
                            "first_id", F.lit(0).cast("long").alias("first_start"))]
     while True:
@@ -287,6 +316,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
         outcome = space.persist(both.mapInArrow(compare, compared), f"compared-{len(results)}")
         results.append(outcome.where("group IS NULL").select(*names[:5]))
         members = outcome.where("group IS NOT NULL").select("group", F.col("doc_id").alias("id"), "anchor", "found").distinct()
+        group = Window.partitionBy("group")
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -75,3 +75,23 @@ def test_edits_do_not_split_a_passage():
     assert spans(before + near_end + after, shared[:50], 20) == [(20, 70, 0)]
     assert spans(before + shared[:48] + after, shared[:48], 20) == []
     assert spans(before + shared[:30] + words(12) + shared[30:], shared, 20) == []
+
+
+def test_a_common_line_costs_linear_work(spark, tmp_path, monkeypatch):
+    line, texts = words(30), [words(60) + words(60) for _ in range(400)]
+    texts = [t[:60] + line + t[60:] for t in texts]
+    compared = []
+    for count in (200, 400):
+        folder = tmp_path / str(count)
+        monkeypatch.setattr("quotelake.sources.workspace.run_folder", lambda spark, job: str(folder))
+        assert repeated_passages(as_docs(spark, texts[:count])).count() == 0
+        compared.append(sum(spark.read.parquet(str(p)).count() for p in folder.glob("_work/pairs-*")))
+    assert compared[1] <= 2.5 * compared[0] and compared[1] < 5 * 400
+
+
+def test_members_of_a_common_line_still_find_each_other(spark):
+    line, shared = words(30), words(40)
+    texts = [words(60) + line + words(60) for _ in range(50)]
+    texts += [words(60) + line + shared + words(9), words(40) + line + shared + words(60)]
+    found = [(r.doc_id, r.first_id, r.stop - r.start) for r in repeated_passages(as_docs(spark, texts)).collect()]
+    assert found == [(51, 50, 70)]
