@@ -10,7 +10,7 @@ all of them.  Nearly equal passages do so too in some of the ``BANDS``.
 Rows that agree form a group.  Its members are compared with the earliest
 document in it: both texts are laid side by side, to find exactly which words
 they share.  Members that share less than a passage may share more with each
-other.  They are grouped anew by the first word, to the right and to the left,
+other.  They are grouped anew by the first words, to the right and to the left,
 at which they part from the earliest document: two that have a passage in
 common part from it together on one side at least.  Documents that share no
 more than a line fall apart at once, so the work is linear in their number.
@@ -39,6 +39,9 @@ PASSAGE_WORDS, GRAM_WORDS, SIMILARITY = 50, 5, 0.8
 BANDS = tuple((i, i + 1) for i in range(1, 11, 2))
 #: Words by which two parts of a passage may be shifted against each other.
 REACH = PASSAGE_WORDS // 2
+#: Words after which texts that part from another one are still alike, if they
+#: have a passage in common.
+PARTING_WORDS = 3
 #: Windows that a task gathers before it sends them on, in one block for each
 #: shard; shards for each partition of a shuffle.
 WINDOWS_AT_ONCE, SHARDS_PER_PARTITION = 1 << 20, 16
@@ -174,19 +177,30 @@ def partings(one: np.ndarray, other: np.ndarray, groups: np.ndarray, anchors: np
              others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where ``one`` parts from ``other``, laid with each anchor on the other's:
     the rows that do so within a passage's length, and a new group for each,
-    which also depends on the word of ``one`` there and on the old group."""
+    which also depends on the next words of ``one`` there and on the old group.
+
+    Two texts with a passage in common have ``PARTING_WORDS`` more words in
+    common on one side, unless ``other`` has nearly all of the passage; then
+    the next word alone makes a second group.
+    """
     rows, made = [], []
     for shift in np.unique(anchors - others):
         low, high = max(0, shift), min(len(one), len(other) + shift)
         apart = np.concatenate([[low - 1], low + np.flatnonzero(one[low:high] != other[low - shift:high - shift]), [high]])
         at = np.flatnonzero(anchors - others == shift)
-        after = np.searchsorted(apart, anchors[at])
-        for place in (apart[after], apart[np.maximum(after - 1, 0)]):
+        after = np.clip(np.searchsorted(apart, anchors[at]), 1, len(apart) - 1)
+        nearly = apart[after] - apart[after - 1] - 1 > PASSAGE_WORDS - 2 * PARTING_WORDS + 1
+        for place, side in ((apart[after], 1), (apart[after - 1], -1)):
             away = place - anchors[at]
-            inside = (place >= 0) & (place < len(one)) & (np.abs(away) < PASSAGE_WORDS) & (away != 0)
-            rows.append(at[inside])
-            step = mix(away[inside].astype(np.uint64) + one[place[inside]])
-            made.append(mix(groups[at[inside]].view(np.uint64) + step).view(np.int64))
+            step = away.astype(np.uint64)
+            for count in range(1, PARTING_WORDS + 1):
+                end = place + side * (count - 1)
+                inside = (end >= 0) & (end < len(one)) & (np.abs(away) < PASSAGE_WORDS) & (away != 0)
+                step = mix(step + one[np.clip(end, 0, len(one) - 1)])
+                if count in (1, PARTING_WORDS):
+                    chosen = inside & (nearly | (count > 1))
+                    rows.append(at[chosen])
+                    made.append(mix(groups[at[chosen]].view(np.uint64) + step[chosen]).view(np.int64))
     return np.concatenate(rows), np.concatenate(made)
 
 

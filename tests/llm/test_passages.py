@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from quotelake.llm.passages import repeated_passages, shared_words, without_repeats
+from quotelake.llm.passages import partings, repeated_passages, shared_words, without_repeats
 
 DRAW = random.Random(9)
 
@@ -95,3 +95,21 @@ def test_members_of_a_common_line_still_find_each_other(spark):
     texts += [words(60) + line + shared + words(9), words(40) + line + shared + words(60)]
     found = [(r.doc_id, r.first_id, r.stop - r.start) for r in repeated_passages(as_docs(spark, texts)).collect()]
     assert found == [(51, 50, 70)]
+
+
+def test_partings_meet_for_every_passage_the_first_text_lacks():
+    draw = np.random.default_rng(4)
+    words_of = lambda n: draw.integers(1, 1 << 62, n).astype(np.uint64)
+    for _ in range(500):
+        passage = words_of(50)
+        start = int(draw.integers(0, 46))
+        stop = int(draw.integers(start + 5, 51))
+        if stop - start == 50:
+            continue
+        first = np.concatenate([words_of(60), passage[start:stop], words_of(60)])
+        anchor, groups = int(draw.integers(start, stop - 4)), np.array([7])
+        made = []
+        for before in (3, 41):
+            text = np.concatenate([words_of(before), passage, words_of(20)])
+            made.append(set(partings(text, first, groups, np.array([before + anchor]), np.array([60 + anchor - start]))[1]))
+        assert made[0] & made[1]
