@@ -38,7 +38,7 @@ COUNTED_AT_ONCE = 1 << 22
 SHARD_PAIRS, LEAST_SHARDS = 1 << 22, 16
 
 _END = np.uint64(0)
-_BLOCK = "shard int, kind int, docs array<long>, keys array<int>, numbers array<float>"
+_BLOCK = "shard int, kind int, docs array<long>, keys array<long>, numbers array<float>"
 _MODEL, _PAIRS, _WORDS = range(3)
 
 
@@ -208,7 +208,7 @@ def add_costs(docs: DataFrame, model: WordModel, text: str = "text", key: str =
 
     def shard_and_key(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         mixed = mix(pairs.astype(np.uint64))
-        return (mixed >> np.uint64(64 - bits)).astype(np.int32), mixed.astype(np.uint32).view(np.int32)
+        return (mixed >> np.uint64(64 - bits)).astype(np.int32), mixed.view(np.int64)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, word_values, frequent = shared.value
@@ -217,34 +217,34 @@ def add_costs(docs: DataFrame, model: WordModel, text: str = "text", key: str =
             words, owner, pairs = vocabulary.pairs(piece.column(text))
             found, values = look_up(*frequent, pairs)
             cost = -np.bincount(owner, weights=word_values[words] + values, minlength=len(ids))
-            number = np.bincount(owner, minlength=len(ids)).astype(np.int32)
+            number = np.bincount(owner, minlength=len(ids))
             ends = np.array([0, len(ids)])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([int(number.sum()) % (1 << bits)], pa.int32()), pa.array([_WORDS], pa.int32()), _lists(ids, ends),
                  _lists(pa.array(number), ends), _lists(pa.array(cost.astype(np.float32)), ends)], names=names)
             rest = np.flatnonzero(~found & (pairs >= 0))
-            shard, low = shard_and_key(pairs[rest])
-            order = np.lexsort((low, owner[rest], shard))
-            shard, low, owner = shard[order], low[order], owner[rest][order]
-            new = np.ones(len(low), bool)
-            new[1:] = (np.diff(low) != 0) | (np.diff(owner) != 0) | (np.diff(shard) != 0)
+            shard, asked = shard_and_key(pairs[rest])
+            order = np.lexsort((asked, owner[rest], shard))
+            shard, asked, owner = shard[order], asked[order], owner[rest][order]
+            new = np.ones(len(asked), bool)
+            new[1:] = (np.diff(asked) != 0) | (np.diff(owner) != 0) | (np.diff(shard) != 0)
             first = np.flatnonzero(new)
-            times = np.diff(np.append(first, len(low))).astype(np.float32)
+            times = np.diff(np.append(first, len(asked))).astype(np.float32)
             shards, starts = np.unique(shard[first], return_index=True)
             cuts = np.append(starts, len(first))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(shards), pa.array(np.full(len(shards), _PAIRS, np.int32)), _lists(ids.take(pa.array(owner[first])), cuts),
-                 _lists(pa.array(low[first]), cuts), _lists(pa.array(times), cuts)], names=names)
+                 _lists(pa.array(asked[first]), cuts), _lists(pa.array(times), cuts)], names=names)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shard, low = shard_and_key(batch.column("pair").to_numpy())
+            shard, asked = shard_and_key(batch.column("pair").to_numpy())
             order = np.argsort(shard, kind="stable")
             shards, starts = np.unique(shard[order], return_index=True)
             cuts = np.append(starts, len(order))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(shards), pa.array(np.full(len(shards), _MODEL, np.int32)),
-                 _lists(pa.array(np.zeros(len(order), np.int64)), cuts), _lists(pa.array(low[order]), cuts),
+                 _lists(pa.array(np.zeros(len(order), np.int64)), cuts), _lists(pa.array(asked[order]), cuts),
                  _lists(batch.column("value").take(pa.array(order)), cuts)], names=names)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
