@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 
 from quotelake.functions import amounts, change, times
 from quotelake.operators.conform import PAIR_MAX_CHARS, instant
+from quotelake.plans.params import SNAPSHOT_AS_OF
 from quotelake.session import use_utc
 from quotelake.sources import tables
 
-SNAPSHOT_AS_OF = "2026-03-01 00:00:00"
-"""Default reporting instant (UTC) for the stored snapshot: the moment the
-Gold tables were handed over, just before the landing span starts."""
 STALE_AFTER_MINUTES = 60
 
 
