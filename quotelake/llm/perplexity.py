@@ -3,14 +3,16 @@
 The model is an interpolated Kneser-Ney model of word pairs with three
 discounts for each order, trained on trusted text.  A text is read as a ring
 that one end mark closes, so that every word both follows and precedes one.
-The vocabulary holds the most frequent words, ``VOCABULARY`` at most; all
-other words share the probability of a word outside it.
+All words and pairs of the trusted text count, also those seen once; all
+words outside it share the probability of one unknown word.
 
 The logarithm of a text's probability is a sum: one value for each word, and
-one more for each pair that the model knows.  The values of words and of the
-``FREQUENT_PAIRS`` most frequent pairs have a bounded size and go to every
-task.  All other pairs, whose number grows with the corpus, are divided into
-shards, and the pairs of the scored texts are sent there in compact blocks.
+one more for each pair that the model knows.  The values of the most frequent
+words and pairs, a fixed number of each, go to every task.  All others, whose
+number grows with the corpus, are divided into shards.  A batch of texts sends
+each shard one block of what it looks for and gets one block of sums back.
+
+Words and pairs are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -19,27 +21,28 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.shipping import ship_package
 from quotelake.llm.words import batch_words, mix, slices
 from quotelake.sources.workspace import Workspace
 
-VOCABULARY = 1 << 20
+#: How many words and pairs every task holds; the shards answer for the rest.
+FREQUENT_WORDS = 1 << 20
 FREQUENT_PAIRS = 1 << 20
-#: Rarer words are outside the vocabulary; rarer pairs have no value of their own.
-LEAST_COUNT = 2
 #: Different items that a task counts before it passes them on.
 COUNTED_AT_ONCE = 1 << 22
-#: Pairs that one shard of the model holds on average, and the fewest shards.
-SHARD_PAIRS, LEAST_SHARDS = 1 << 22, 16
+#: Values that one shard of the model holds on average, and the fewest shards.
+SHARD_VALUES, LEAST_SHARDS = 1 << 22, 16
 
 _END = np.uint64(0)
-_BLOCK = "shard int, kind int, docs array<long>, keys array<long>, numbers array<float>"
-_MODEL, _PAIRS, _WORDS = range(3)
+_PAIR_BASE = np.uint64(0x9FB21C651E98DF25)
+_BLOCK = "shard int, kind int, batch long, docs array<long>, keys array<long>, numbers array<float>"
+_NAMES = ["shard", "kind", "batch", "docs", "keys", "numbers"]
+_MODEL, _TEXTS, _WANTED = range(3)
 
 
 def rings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,131 +60,141 @@ def rings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def tally(parts: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Different values and their counts; a value comes again only if there
-    are more than ``COUNTED_AT_ONCE``."""
+    """Different rows of the parts and their counts; a row comes again only
+    if there are more than ``COUNTED_AT_ONCE``."""
     held, size = [], 0
 
-    def merged() -> tuple[np.ndarray, np.ndarray]:
-        values, place = np.unique(np.concatenate([v for v, _ in held]), return_inverse=True)
-        return values, np.bincount(place, weights=np.concatenate([n for _, n in held])).astype(np.int64)
+    def merged(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        rows, n = (np.concatenate(c) for c in zip(*counted, strict=True))
+        _, first, place = np.unique(keys_of(*rows.T), return_index=True, return_inverse=True)
+        return rows[first], np.bincount(place, weights=n, minlength=len(first)).astype(np.int64)
 
     for part in parts:
-        held.append(np.unique(part, return_counts=True))
+        held.append(merged([(part, np.ones(len(part)))]))
         size += len(held[-1][0])
         if size > COUNTED_AT_ONCE:
-            held = [merged()]
+            held = [merged(held)]
             size = len(held[0][0])
             if size > COUNTED_AT_ONCE // 2:
                 yield held[0]
                 held, size = [], 0
     if held:
-        yield merged()
+        yield merged(held)
+
+
+def keys_of(words: np.ndarray, before: np.ndarray | None = None) -> np.ndarray:
+    """The key of each word, or of each word with the one before it."""
+    keys = mix(words.astype(np.int64).view(np.uint64))
+    return keys if before is None else mix(keys * _PAIR_BASE + before.astype(np.int64).view(np.uint64))
 
 
 @dataclass
 class Vocabulary:
-    """Sorted word hashes; a word's number is its place plus one, and 0
-    stands for all words outside."""
+    """Sorted hashes of the frequent words.  The code of such a word is its
+    place plus one, that of any other word its hash, so that most codes are
+    small numbers."""
     hashes: np.ndarray
 
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
+    def codes(self, hashes: np.ndarray) -> np.ndarray:
         place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[place] == hashes, place + 1, 0)
+        return np.where(self.hashes[place] == hashes, place + 1, hashes.view(np.int64))
 
-    def pairs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Word numbers, the text of each, and each word with the one before
-        it as one number; -1 if either is outside the vocabulary."""
-        hashes, before, owner = rings(texts)
-        words = self.numbers(hashes)
-        known = (words > 0) & (words[before] > 0)
-        return words, owner, np.where(known, words << 32 | words[before], -1)
+    def is_frequent(self, codes: np.ndarray | Column) -> np.ndarray | Column:
+        return (codes >= 1) & (codes <= len(self.hashes))
 
 
 def discounts(frequencies: list[float]) -> np.ndarray:
     """What is taken from counts of 0, 1, 2 and 3 or more, given how many
-    items have the counts 1 to 4."""
+    items have the counts 1 to 4.  Something is taken from every count, as
+    unknown words live on it."""
     n1, n2, n3, n4 = np.maximum(1.0, frequencies)
     y = n1 / (n1 + 2 * n2)
-    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 0.95, 1.95, 2.95])
+    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3],
+                   [0, 0.01, 0.01, 0.01], [0, 0.95, 1.95, 2.95])
+
+
+def _taken(n: Column, taken: np.ndarray) -> Column:
+    return F.when(n == 1, float(taken[1])).when(n == 2, float(taken[2])).otherwise(float(taken[3]))
+
+
+def _frequencies(n: Column) -> list[Column]:
+    return [F.count_if(n == i).alias(f"n{i}") for i in (1, 2, 3, 4)]
 
 
 @dataclass
 class WordModel:
-    """``word_values`` by word number; ``pairs``: the values of known pairs,
-    a table of ``pair, n, value``, the most frequent of them in ``frequent``."""
+    """``values``: what each known word adds to the value ``unknown`` of an
+    unknown one, and what each known pair adds to that of its word, a table of
+    ``word, before, value`` with a null ``before`` for words.  The frequent
+    words' values are also in ``word_values``, by code, and the frequent
+    pairs' in ``pair_values``, by key."""
     vocabulary: Vocabulary
+    unknown: float
     word_values: np.ndarray
-    frequent: tuple[np.ndarray, np.ndarray]
-    pairs: DataFrame
-    n_pairs: int
+    pair_values: tuple[np.ndarray, np.ndarray]
+    values: DataFrame
+    n_values: int
 
 
 def train(trusted: DataFrame, space: Workspace, text: str = "text") -> WordModel:
     """The model of a table of trusted texts.  Without any words in them, all
-    texts are equally likely."""
+    texts cost nothing."""
     ship_package(trusted.sparkSession)
-    shared = trusted.sparkSession.sparkContext.broadcast
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, n in tally(rings(p.column(text))[0] for b in batches for p in slices(b, text)):
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
-
-    counted = space.persist(trusted.select(text).mapInArrow(count_words, "word long, n long")
-                            .groupBy("word").agg(F.sum("n").alias("n")), "words")
-    n_words, n_types = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = (counted.where((F.col("n") >= LEAST_COUNT) | (F.col("word") == 0))
-           .orderBy(F.desc("n"), "word").limit(VOCABULARY).toArrow().to_pandas())
-    hashes = top.word.to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    vocabulary = Vocabulary(hashes[order] if len(top) else np.zeros(1, np.uint64))
-    n_of = np.ones(len(vocabulary.hashes) + 1)
-    n_of[1:len(top) + 1] = top.n.to_numpy(float)[order]
-    shared_vocabulary = shared(vocabulary)
+        found = (rings(p.column(text))[0].view(np.int64) for b in batches for p in slices(b, text))
+        for rows, n in tally(np.column_stack([words, np.zeros_like(words)]) for words in found):
+            yield pa.RecordBatch.from_arrays([pa.array(rows[:, 0]), pa.array(n)], names=["word", "n"])
+
+    top = (trusted.select(text).mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+           .orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).select("word").toArrow())
+    vocabulary = Vocabulary(np.sort(top["word"].to_numpy().view(np.uint64)) if len(top) else np.zeros(1, np.uint64))
+    shared = trusted.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (shared_vocabulary.value.pairs(p.column(text))[2] for b in batches for p in slices(b, text))
-        for pairs, n in tally(pairs[pairs >= 0] for pairs in found):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array((pairs >> 32).astype(np.int32)), pa.array(pairs.astype(np.int32)), pa.array(n)],
-                names=["word", "before", "n"])
-
-    # one shuffle by word serves both the counts of pairs and of the words before a word
-    times = lambda n: F.count_if(F.col("n") == n).alias(f"n{n}")
-    by_word = space.persist(
-        trusted.select(text).mapInArrow(count_pairs, "word int, before int, n long").repartition("word")
-        .groupBy("word", "before").agg(F.sum("n").alias("n")).groupBy("word")
-        .agg(F.count("*").alias("kinds"), *[times(n) for n in (1, 2, 3, 4)],
-             F.collect_list(F.when(F.col("n") >= LEAST_COUNT, F.struct("before", "n"))).alias("known")), "pairs")
-    stats = by_word.select("word", "kinds", "n1", "n2", "n3", "n4").toArrow().to_pandas()
-    taken = discounts([stats[f"n{n}"].sum() for n in (1, 2, 3, 4)])
-    kinds = np.zeros(len(n_of))
-    kinds[stats.word] = stats.kinds
-    taken_kinds = discounts([np.count_nonzero(kinds == n) for n in (1, 2, 3, 4)])[np.minimum(kinds, 3).astype(int)]
-    inside = n_of[1:].sum() / max(1, n_words) if len(top) else 0.5
-    chance = inside * (np.maximum(kinds - taken_kinds, 0) + taken_kinds.sum() / (len(n_of) - 1)) / max(1, kinds.sum())
-    if not kinds.any():
-        chance[:] = inside / (len(n_of) - 1)
-    chance[0] = max(1 - inside, 1 / max(2, n_words)) / max(1, n_types - len(top))
-
-    known = by_word.select("word", F.explode("known").alias("k")).select("word", "k.before", "k.n")
-    kept = F.col("n") - F.when(F.col("n") == 2, float(taken[2])).otherwise(float(taken[3]))
-    used = known.groupBy("before").agg(F.sum(kept).alias("kept")).toArrow().to_pandas()
-    spare = np.ones(len(n_of))
-    spare[used.before] = np.maximum(1 - used.kept.to_numpy(float) / n_of[used.before], 1e-9)
-    tables = shared((chance, spare, n_of, taken))
-
-    def value_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        chance, spare, n_of, taken = tables.value
-        for rows in batches:
-            word, before, n = (rows[c].to_numpy(np.int64) for c in ("word", "before", "n"))
-            backed = spare[before] * chance[word]
-            full = (n - taken[np.minimum(n, 3)]) / n_of[before] + backed
-            yield pd.DataFrame({"pair": word << 32 | before, "n": n, "value": np.log(full / backed).astype(np.float32)})
-
-    pairs = space.persist(known.mapInPandas(value_pairs, "pair long, n long, value float"), "values")
-    often = pairs.orderBy(F.desc("n"), "pair").limit(FREQUENT_PAIRS).toArrow().to_pandas().sort_values("pair")
-    return WordModel(vocabulary, np.log(chance) + np.log(spare),
-                     (often.pair.to_numpy(np.int64), often.value.to_numpy(np.float32)), pairs, pairs.count())
+        found = (rings(p.column(text))[:2] for b in batches for p in slices(b, text))
+        coded = ((shared.value.codes(hashes), before) for hashes, before in found)
+        for rows, n in tally(np.column_stack([codes, codes[before]]) for codes, before in coded):
+            yield pa.RecordBatch.from_arrays([pa.array(rows[:, 0]), pa.array(rows[:, 1]), pa.array(n)],
+                                             names=["word", "before", "n"])
+
+    pairs = space.persist(trusted.select(text).mapInArrow(count_pairs, "word long, before long, n long")
+                          .groupBy("word", "before").agg(F.sum("n").alias("n")), "pairs")
+    taken = discounts(list(pairs.agg(*_frequencies(F.col("n"))).first()))
+    followed = pairs.groupBy(F.col("before").alias("code")).agg(
+        F.sum("n").alias("n"), F.sum(_taken(F.col("n"), taken)).alias("spare"))
+    words = space.persist(pairs.groupBy(F.col("word").alias("code")).agg(F.count("*").alias("kinds"))
+                          .join(followed, "code"), "words")
+    *counts, n_words, n_kinds = words.agg(*_frequencies(F.col("kinds")), F.count("*"), F.sum("kinds")).first()
+    taken_kinds = discounts(counts)
+    rest = words.agg(F.sum(_taken(F.col("kinds"), taken_kinds))).first()[0]
+    unknown = rest / (n_words + 1) / n_kinds if n_words else 1.0
+    # "spare" is what the discounts leave of a word's count for other words after it
+    words = words.select("code", "spare", ((F.col("kinds") - _taken(F.col("kinds"), taken_kinds)) / F.lit(n_kinds or 1)
+                                           + F.lit(unknown)).alias("chance"), "n")
+
+    def with_word(rows: DataFrame, side: str, column: str) -> DataFrame:
+        """Frequent words go to every task, so that only pairs with rare ones are shuffled."""
+        known = words.select(F.col("code").alias(side), column)
+        often = vocabulary.is_frequent(F.col(side))
+        return (rows.where(often).join(F.broadcast(known.where(often)), side)
+                .unionByName(rows.where(~often).join(known.where(~often), side)))
+
+    def valued(rows: DataFrame) -> DataFrame:
+        gain = (F.col("n") - _taken(F.col("n"), taken)) / (F.col("spare") * F.col("chance"))
+        return with_word(with_word(rows, "before", "spare"), "word", "chance").select(
+            "word", "before", F.log1p(gain).cast("float").alias("value"))
+
+    word_value = (F.log("chance") + F.log(F.col("spare") / F.col("n")) - F.log(F.lit(unknown))).cast("float")
+    of_words = words.select(F.col("code").alias("word"), F.lit(None).cast("long").alias("before"), word_value.alias("value"))
+    held = of_words.where(vocabulary.is_frequent(F.col("word"))).toArrow()
+    word_values = np.zeros(len(vocabulary.hashes) + 1, np.float32)
+    word_values[held["word"].to_numpy()] = held["value"].to_numpy()
+    often = valued(pairs.orderBy(F.desc("n"), "word", "before").limit(FREQUENT_PAIRS)).toArrow()
+    keys = keys_of(often["word"].to_numpy(), often["before"].to_numpy()).view(np.int64)
+    order = np.argsort(keys)
+    return WordModel(vocabulary, float(np.log(unknown)), word_values, (keys[order], often["value"].to_numpy()[order]),
+                     valued(pairs).unionByName(of_words.where(~vocabulary.is_frequent(F.col("word")))), pairs.count() + n_words)
 
 
 def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -197,83 +210,105 @@ def _lists(values: pa.Array, cuts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), values)
 
 
+def _by_shard(shard: np.ndarray, kind: int, batch: int, columns: list[np.ndarray]) -> pa.RecordBatch:
+    """One block for each shard, of columns that are sorted by shard."""
+    shards, starts = np.unique(shard, return_index=True)
+    cuts = np.append(starts, len(shard))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(shards.astype(np.int32)), pa.array(np.full(len(shards), kind, np.int32)),
+         pa.array(np.full(len(shards), batch, np.int64)), *(_lists(pa.array(c), cuts) for c in columns)], names=_NAMES)
+
+
 def add_costs(docs: DataFrame, model: WordModel, text: str = "text", key: str = "doc_id") -> DataFrame:
     """For each id, the number of ``words`` of its text, end mark included,
     and their ``cost``: the negative logarithm of the text's probability.
     Rows of one id count as parts of one text; texts without words have no
     words and no cost."""
     ship_package(docs.sparkSession)
-    bits = max(LEAST_SHARDS, model.n_pairs // SHARD_PAIRS).bit_length() - 1
-    shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.word_values, model.frequent))
+    bits = max(LEAST_SHARDS, model.n_values // SHARD_VALUES).bit_length() - 1
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (model.vocabulary, model.unknown, model.word_values, model.pair_values))
 
-    def shard_and_key(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        mixed = mix(pairs.astype(np.uint64))
-        return (mixed >> np.uint64(64 - bits)).astype(np.int32), mixed.view(np.int64)
+    def shard_of(keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) >> np.uint64(64 - bits)).astype(np.int32)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, word_values, frequent = shared.value
-        for piece in (p for b in batches for p in slices(b, text)):
+        vocabulary, unknown, word_values, pair_values = shared.value
+        first = TaskContext.get().partitionId() << 32
+        for number, piece in enumerate((p for b in batches for p in slices(b, text)), first):
             ids = piece.column("id")
-            words, owner, pairs = vocabulary.pairs(piece.column(text))
-            found, values = look_up(*frequent, pairs)
-            cost = -np.bincount(owner, weights=word_values[words] + values, minlength=len(ids))
-            number = np.bincount(owner, minlength=len(ids))
+            hashes, before, owner = rings(piece.column(text))
+            codes = vocabulary.codes(hashes)
+            often = vocabulary.is_frequent(codes)
+            pairs = keys_of(codes, codes[before]).view(np.int64)
+            found, values = look_up(*pair_values, pairs)
+            values = values + unknown + np.where(often, word_values[np.where(often, codes, 0)], 0)
             ends = np.array([0, len(ids)])
             yield pa.RecordBatch.from_arrays(
-                [pa.array([int(number.sum()) % (1 << bits)], pa.int32()), pa.array([_WORDS], pa.int32()), _lists(ids, ends),
-                 _lists(pa.array(number), ends), _lists(pa.array(cost.astype(np.float32)), ends)], names=names)
-            rest = np.flatnonzero(~found & (pairs >= 0))
-            shard, asked = shard_and_key(pairs[rest])
-            order = np.lexsort((asked, owner[rest], shard))
-            shard, asked, owner = shard[order], asked[order], owner[rest][order]
-            new = np.ones(len(asked), bool)
-            new[1:] = (np.diff(asked) != 0) | (np.diff(owner) != 0) | (np.diff(shard) != 0)
-            first = np.flatnonzero(new)
-            times = np.diff(np.append(first, len(asked))).astype(np.float32)
-            shards, starts = np.unique(shard[first], return_index=True)
-            cuts = np.append(starts, len(first))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(shards), pa.array(np.full(len(shards), _PAIRS, np.int32)), _lists(ids.take(pa.array(owner[first])), cuts),
-                 _lists(pa.array(asked[first]), cuts), _lists(pa.array(times), cuts)], names=names)
+                [pa.array([number % (1 << bits)], pa.int32()), pa.array([_TEXTS], pa.int32()), pa.array([number]),
+                 _lists(ids, ends), _lists(pa.array(np.bincount(owner, minlength=len(ids))), ends),
+                 _lists(pa.array(-np.bincount(owner, values, len(ids)).astype(np.float32)), ends)], names=_NAMES)
+            wanted = np.concatenate([pairs[~found], keys_of(codes[~often]).view(np.int64)])
+            places = np.concatenate([owner[~found], owner[~often]])
+            order = np.lexsort((wanted, places, shard_of(wanted)))
+            wanted, places = wanted[order], places[order]
+            new = np.ones(len(wanted), bool)
+            new[1:] = (np.diff(wanted) != 0) | (np.diff(places) != 0)
+            once = np.flatnonzero(new)
+            times = np.diff(np.append(once, len(wanted))).astype(np.float32)
+            yield _by_shard(shard_of(wanted[once]), _WANTED, number, [places[once], wanted[once], times])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shard, asked = shard_and_key(batch.column("pair").to_numpy())
-            order = np.argsort(shard, kind="stable")
-            shards, starts = np.unique(shard[order], return_index=True)
-            cuts = np.append(starts, len(order))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(shards), pa.array(np.full(len(shards), _MODEL, np.int32)),
-                 _lists(pa.array(np.zeros(len(order), np.int64)), cuts), _lists(pa.array(asked[order]), cuts),
-                 _lists(batch.column("value").take(pa.array(order)), cuts)], names=names)
+            word, before = batch.column("word").to_numpy(), batch.column("before")
+            single = before.is_null().to_numpy(zero_copy_only=False)
+            keys = np.where(single, keys_of(word), keys_of(word, before.fill_null(0).to_numpy())).view(np.int64)
+            order = np.argsort(shard_of(keys), kind="stable")
+            yield _by_shard(shard_of(keys[order]), _MODEL, 0, [
+                np.zeros(len(order), np.int64), keys[order], batch.column("value").to_numpy()[order]])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, parts, keys, values = None, [], None, None
         for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
             shard, kind = row.column("shard")[0].as_py(), row.column("kind")[0].as_py()
-            ids, asked, numbers = (row.column(c).flatten() for c in ("docs", "keys", "numbers"))
-            asked, numbers = asked.to_numpy(), numbers.to_numpy()
             if shard != current:
                 current, parts, keys = shard, [], None
+            if kind == _TEXTS:
+                yield row
+                continue
+            places, asked, numbers = (row.column(c).flatten().to_numpy() for c in ("docs", "keys", "numbers"))
             if kind == _MODEL:
                 parts.append((asked, numbers))
                 continue
-            if kind == _PAIRS:
-                if keys is None:
-                    keys, values = (np.concatenate([p[i] for p in parts]) if parts else np.zeros(0) for i in (0, 1))
-                    order = np.argsort(keys)
-                    keys, values, parts = keys[order], values[order], []
-                found, value = look_up(keys, values, asked)
-                ids, numbers, asked = ids.filter(pa.array(found)), -(value * numbers)[found], np.zeros(found.sum())
-            sums = pa.table({key: ids, "words": asked.astype(np.int64), "cost": numbers.astype(float)}).group_by(key).aggregate(
-                [("words", "sum"), ("cost", "sum")]).select([key, "words_sum", "cost_sum"])
-            yield from sums.rename_columns([key, "words", "cost"]).to_batches()
-
-    names = ["shard", "kind", "docs", "keys", "numbers"]
+            if keys is None:
+                keys, values = (np.concatenate([p[i] for p in parts]) if parts else np.zeros(0) for i in (0, 1))
+                order = np.argsort(keys)
+                keys, values, parts = keys[order], values[order], []
+            found, value = look_up(keys, values, asked)
+            sums = np.bincount(places[found], (value * numbers)[found])
+            known = np.flatnonzero(sums)
+            yield _by_shard(np.full(len(known), shard), _WANTED, row.column("batch")[0].as_py(), [
+                known, np.zeros(len(known), np.int64), -sums[known].astype(np.float32)])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = words = costs = None
+        done = lambda: pa.RecordBatch.from_arrays([ids, words, pa.array(costs)], names=[key, "words", "cost"])
+        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            places, numbers = row.column("docs").flatten(), row.column("numbers").flatten().to_numpy()
+            if row.column("kind")[0].as_py() == _TEXTS:
+                if ids is not None:
+                    yield done()
+                ids, words, costs = places, row.column("keys").flatten(), numbers.astype(float)
+            else:
+                costs[places.to_numpy()] += numbers
+        if ids is not None:
+            yield done()
+
     asked = docs.select(F.col(key).cast("long").alias("id"), text).mapInArrow(ask, _BLOCK)
-    stored = model.pairs.select("pair", "value").mapInArrow(pack, _BLOCK)
-    return (stored.union(asked).repartition("shard").sortWithinPartitions("shard", "kind")
-            .mapInArrow(answer, f"`{key}` long, words long, cost double")
+    stored = model.values.mapInArrow(pack, _BLOCK)
+    answers = stored.union(asked).repartition("shard").sortWithinPartitions("shard", "kind").mapInArrow(answer, _BLOCK)
+    return (answers.repartition("batch").sortWithinPartitions("batch", "kind")
+            .mapInArrow(add_up, f"`{key}` long, words long, cost double")
             .groupBy(key).agg(F.sum("words").alias("words"), F.sum("cost").alias("cost")))
 
 
