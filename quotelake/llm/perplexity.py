@@ -160,7 +160,11 @@ def train(trusted: DataFrame, space: Workspace, text: str = "text") -> WordModel
 
     pairs = space.persist(trusted.select(text).mapInArrow(count_pairs, "word long, before long, n long")
                           .groupBy("word", "before").agg(F.sum("n").alias("n")), "pairs")
-    taken = discounts(list(pairs.agg(*_frequencies(F.col("n"))).first()))
+    # the pairs seen at least this often are at most FREQUENT_PAIRS
+    by_count = pairs.groupBy("n").agg(F.count("*").alias("pairs")).toArrow().to_pandas().sort_values("n", ascending=False)
+    least = by_count.n[by_count.pairs.cumsum() <= FREQUENT_PAIRS].min() if len(by_count) else 1
+    number = dict(zip(by_count.n, by_count.pairs))
+    taken = discounts([number.get(n, 0) for n in (1, 2, 3, 4)])
     followed = pairs.groupBy(F.col("before").alias("code")).agg(
         F.sum("n").alias("n"), F.sum(_taken(F.col("n"), taken)).alias("spare"))
     words = space.persist(pairs.groupBy(F.col("word").alias("code")).agg(F.count("*").alias("kinds"))
@@ -190,11 +194,11 @@ def train(trusted: DataFrame, space: Workspace, text: str = "text") -> WordModel
     held = of_words.where(vocabulary.is_frequent(F.col("word"))).toArrow()
     word_values = np.zeros(len(vocabulary.hashes) + 1, np.float32)
     word_values[held["word"].to_numpy()] = held["value"].to_numpy()
-    often = valued(pairs.orderBy(F.desc("n"), "word", "before").limit(FREQUENT_PAIRS)).toArrow()
+    often = valued(pairs.where(F.lit(None if np.isnan(least) else int(least)) <= F.col("n"))).toArrow()
     keys = keys_of(often["word"].to_numpy(), often["before"].to_numpy()).view(np.int64)
     order = np.argsort(keys)
     return WordModel(vocabulary, float(np.log(unknown)), word_values, (keys[order], often["value"].to_numpy()[order]),
-                     valued(pairs).unionByName(of_words.where(~vocabulary.is_frequent(F.col("word")))), pairs.count() + n_words)
+                     valued(pairs).unionByName(of_words.where(~vocabulary.is_frequent(F.col("word")))), sum(number.values()) + n_words)
 
 
 def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
