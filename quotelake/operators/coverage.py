@@ -7,7 +7,7 @@ the attempt without being requested is ``ignored``.  Matching is exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.operators.silver import ARRIVAL
@@ -57,6 +57,40 @@ def slot_gaps(runs: DataFrame, quotes: DataFrame) -> DataFrame:
             .where(~F.coalesce("processed", F.lit(False))).select(*key, "newest.*"))
 
 
+def outages(runs: DataFrame, quotes: DataFrame, least: int = 3) -> DataFrame:
+    """Unbroken series of at least ``least`` attempts that requested a pair and
+    did not deliver it, by extraction instant and attempt id.
+
+    An attempt delivers a pair if it succeeded and one of ``quotes`` (loadable,
+    with ``run_id``) came from it, however late.  Attempts between the same two
+    deliveries form a group.  The delivery before an attempt is looked up
+    within its day, and for the rest in one summary row a day, so that no
+    task holds all attempts of a pair.
+    """
+    delivered = quotes.where(F.col("run_id").isNotNull()).select("run_id", "pair", F.lit(True).alias("quoted")).distinct()
+    at = F.struct("extracted_at", "run_id")
+    tries = (requested_pairs(runs, "extracted_at", "status").distinct().join(delivered, ["run_id", "pair"], "left")
+             .select("pair", at.alias("at"), F.to_date("extracted_at").alias("day"),
+                     (F.coalesce("quoted", F.lit(False)) & (F.col("status") == "success")).alias("ok")))
+    delivery = F.when(F.col("ok"), F.col("at"))
+    before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    days = tries.groupBy("pair", "day").agg(F.max(delivery).alias("newest")).select(
+        "pair", "day", F.max("newest").over(before(Window.partitionBy("pair").orderBy("day"))).alias("carried"))
+    since = F.coalesce(F.max(delivery).over(before(Window.partitionBy("pair", "day").orderBy("at"))), F.col("carried"))
+    # attempts before the first delivery form a group as well
+    grouped = tries.join(days, ["pair", "day"]).select(
+        "pair", "at", "ok", F.coalesce(F.to_json(since), F.lit("")).alias("since"))
+    series = (grouped.groupBy("pair", "since")
+              .agg(F.count_if(~F.col("ok")).alias("missed_attempts"), F.min(delivery)["extracted_at"].alias("recovered_at"))
+              .where(F.col("missed_attempts") >= least))
+    place = F.row_number().over(Window.partitionBy("pair", "since").orderBy("at"))
+    starts = (grouped.where(~F.col("ok")).withColumn("place", place).where(F.col("place") <= least)
+              .groupBy("pair", "since").agg(F.min("at").alias("first"), F.max("at").alias("last")))
+    return series.join(starts, ["pair", "since"]).select(
+        "pair", F.col("first.run_id").alias("first_run_id"), F.col("first.extracted_at").alias("started_at"),
+        F.col("last.extracted_at").alias("alerted_at"), "missed_attempts", "recovered_at")
+
+
 def require_rows(df: DataFrame, stage: str) -> DataFrame:
     """Fail a stage that was given no input instead of writing empty output."""
     if df.isEmpty():

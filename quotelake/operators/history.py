@@ -167,6 +167,22 @@ def volume_jumps(history: DataFrame, factor: int = 10) -> DataFrame:
             .select("pair", "extracted_at", F.col("volume_24h_previous").alias("previous_volume_24h"), "volume_24h"))
 
 
+def hourly_restatements(history: DataFrame, delay_minutes: int = 15) -> DataFrame:
+    """Hours whose figures changed after they were published, ``delay_minutes``
+    after the hour's end: number and average of the prices known then and now.
+    ``known_at`` is the instant from which a row of ``history`` was known."""
+    hour = F.date_trunc("hour", "extracted_at")
+    in_time = F.unix_micros("known_at") <= F.unix_micros(hour) + (60 + delay_minutes) * 60_000_000
+    average = lambda total, n: F.when(F.col(n) > 0, F.col(total).cast("double") / F.col(n))
+    return (history.groupBy("pair", hour.alias("hour_start"))
+            .agg(F.count_if(in_time).alias("published_quotes"), F.count("*").alias("quotes"),
+                 F.sum(F.when(in_time, F.col("price"))).alias("_then"), F.sum("price").alias("_now"))
+            .where(F.col("published_quotes") < F.col("quotes"))
+            .select("pair", "hour_start", "published_quotes", "quotes",
+                    average("_then", "published_quotes").alias("published_avg_price"),
+                    average("_now", "quotes").alias("avg_price")))
+
+
 def hourly_prices(history: DataFrame) -> DataFrame:
     """Count, exact-sum average (as double), min and max price per pair and
     UTC hour of extraction."""

@@ -372,3 +372,14 @@ def volume_anomalies(spark: SparkSession, tables_dir: str, factor: int = 10) ->
 def return_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How closely the daily returns of every two pairs move together."""
     return correlation.return_correlation(full_history(spark, tables_dir, "return_correlation"))
+
+
+def hourly_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published hourly average prices that late quotes changed.  A landed
+    quote is known from the end of its delivery window, a stored one from its
+    insertion."""
+    known = times.window_end(F.col("batch_id"), params.WINDOW_ORIGIN, params.WINDOW_MINUTES)
+    landed = conform.loadable(silver.with_lineage(_landings(spark, tables_dir)), known)
+    columns = ["pair", "extracted_at", "price"]
+    stored = tables.history_base(spark, tables_dir).select(*columns, F.col("inserted_at").alias("known_at"))
+    return hist.hourly_restatements(stored.unionByName(landed.select(*columns, F.col("updated_at").alias("known_at"))))

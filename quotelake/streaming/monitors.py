@@ -1,10 +1,12 @@
 """Streaming monitors over the landing stream.
 
 Every monitor works per micro-batch in ``foreachBatch``: it deduplicates the
-batch's rows (a landing listed twice always arrives in one delivery window,
-hence one micro-batch), computes the batch's partial result, and writes it
-as that epoch's output.  The monitor's table is the merge of all epochs,
-which keeps late quotes forever and never rewrites old results.
+batch's rows, computes the batch's partial result, and writes it as that
+epoch's output.  The monitor's table is the merge of all epochs, which keeps
+late quotes forever and never rewrites old results.
+
+A landing listed twice may come in two micro-batches, if these share a
+delivery window.  Monitors that count landings remember which they have seen.
 """
 
 from __future__ import annotations
@@ -29,6 +31,19 @@ def loadable(batch: DataFrame, window_origin: str, window_minutes: int) -> DataF
     return conform.loadable(silver.with_arrival(batch), end)
 
 
+def first_seen(batch: DataFrame, root: str, epoch_id: int) -> DataFrame:
+    """The distinct landings of a micro-batch that no earlier one held.  The
+    landings of every micro-batch are kept beside the monitor's output; only
+    the delivery windows of this one are looked up."""
+    rows = silver.with_landing_id(silver.distinct_landings(batch))
+    memory = f"{root.rstrip('/')}-seen"
+    epoch_log.write_epoch(rows.select("batch_id", "landing_id").sort("batch_id"), memory, epoch_id)
+    seen = epoch_log.read_epochs(batch.sparkSession, memory, _struct("batch_id long, landing_id long"))
+    ends = seen.where(F.col("epoch") == epoch_id).agg(F.min("batch_id"), F.max("batch_id")).first()
+    earlier = seen.where((F.col("epoch") < epoch_id) & F.col("batch_id").between(*ends))
+    return rows.join(earlier, ["batch_id", "landing_id"], "left_anti").drop("landing_id")
+
+
 def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
@@ -39,11 +54,9 @@ class HourlyPrices:
     """Count, exact sum, min and max price per pair and UTC hour."""
     spark: SparkSession
     root: str
-    window_origin: str
-    window_minutes: int
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        rows = loadable(batch, self.window_origin, self.window_minutes)
+        rows = conform.loadable(silver.accepted(silver.decode(first_seen(batch, self.root, epoch_id))))
         part = (rows.groupBy("pair", F.date_trunc("hour", "extracted_at").alias("hour_start"))
                 .agg(F.count(F.lit(1)).alias("quotes"), F.sum("price").alias("total"),
                      F.min("price").alias("min_price"), F.max("price").alias("max_price")))
@@ -116,7 +129,7 @@ class Rejects:
     root: str
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        refused = silver.refused(silver.decode(silver.distinct_landings(batch)))
+        refused = silver.refused(silver.decode(first_seen(batch, self.root, epoch_id)))
         epoch_log.write_epoch(refused, self.root, epoch_id)
 
     def table(self) -> DataFrame:
