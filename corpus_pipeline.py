@@ -6,7 +6,7 @@ back from storage, and all but the last return the columns of documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.llm import bpe, decontaminate, passages, toxicity
@@ -30,11 +30,13 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     least 80 % of its five-word sequences, and one row of each id.  Documents
     without an id stay."""
     linked = link_sets(docs, Similarity(words=5, percent=80))
-    further = linked.where("doc_id <> component").select("doc_id").distinct()
-    repeated = linked.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.join(further, "doc_id", "left_anti")
-    return (kept.join(repeated, "doc_id", "left_anti").select(*docs.columns)
-            .unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)))
+    marks = (linked.where("doc_id IS NOT NULL").groupBy("doc_id")
+             .agg(F.max(F.col("doc_id") != F.col("component")).alias("_further"), F.count(F.lit(1)).alias("_rows"))
+             .where("_further OR _rows > 1"))
+    # the texts are shuffled once, for both the join and the numbering
+    kept = docs.join(marks, "doc_id", "left").where("_further IS NULL OR NOT _further")
+    number = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+    return kept.withColumn("_number", number).where("_rows IS NULL OR _number = 1").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
