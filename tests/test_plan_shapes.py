@@ -6,6 +6,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from quotelake.functions.once import with_columns_once
+from quotelake.operators import coverage
+from quotelake.plans.landing_reads import loadable_rows
+from quotelake.sources import tables
 
 
 def plan_lines(df) -> list[str]:
@@ -18,3 +21,9 @@ def test_shared_parts_are_evaluated_once_per_row(spark):
     assert [tuple(r) for r in rows.where("twice = '11'").collect()] == [("1x", "11")]
     generator = [line for line in plan_lines(rows) if "Generate" in line]
     assert generator and not any("regexp_replace" in line for line in generator)
+
+
+def test_requested_pairs_are_not_broadcast(spark, small_dir):
+    gaps = coverage.slot_gaps(tables.runs(spark, small_dir), loadable_rows(spark, small_dir, keep=("run_id",)))
+    joins = [line for line in plan_lines(gaps) if "Join [run_id" in line and ", pair" in line.split("]")[0]]
+    assert joins and all("SortMergeJoin" in line for line in joins)
