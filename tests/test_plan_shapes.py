@@ -6,9 +6,12 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from quotelake.functions.once import with_columns_once
-from quotelake.operators import coverage
+from quotelake.operators import coverage, load, silver
+from quotelake.plans import gold_queries, landing_reads, params
 from quotelake.plans.landing_reads import loadable_rows
-from quotelake.sources import tables
+from quotelake.sources import silver_store, tables
+from quotelake.sources.workspace import Workspace
+from quotelake.streaming import monitors
 
 
 def plan_lines(df) -> list[str]:
@@ -27,3 +30,36 @@ def test_requested_pairs_are_not_broadcast(spark, small_dir):
     gaps = coverage.slot_gaps(tables.runs(spark, small_dir), loadable_rows(spark, small_dir, keep=("run_id",)))
     joins = [line for line in plan_lines(gaps) if "Join [run_id" in line and ", pair" in line.split("]")[0]]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def persisted_plans(monkeypatch):
+    """The plans of all tables that jobs write to their work folder, by name."""
+    plans, persist = {}, Workspace.persist
+
+    def noted(self, df, name, by=()):
+        plans[name] = plan_text(df)
+        return persist(self, df, name, by)
+    monkeypatch.setattr(Workspace, "persist", noted)
+    return plans
+
+
+def plan_text(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_history_is_numbered_without_a_second_shuffle(spark, small_dir):
+    assert plan_text(landing_reads.history_records(spark, small_dir)).count("Exchange ") == 1
+
+
+def test_history_numbers_rise_in_arrival_order(spark, small_dir):
+    rows = loadable_rows(spark, small_dir, in_ranges=True)
+    numbered = load.sequence(rows, 7, params.LOAD_TIME, in_ranges=True).select("load_seq", *silver.ARRIVAL).collect()
+    by_number = [tuple(r)[1:] for r in sorted(numbered)]
+    assert by_number == sorted(by_number) and min(numbered).load_seq > 7
+    assert len({r.load_seq for r in numbered}) == loadable_rows(spark, small_dir).count()
+
+
+def test_history_append_decodes_landings_once(spark, small_dir, monkeypatch):
+    plans = persisted_plans(monkeypatch)
+    gold_queries.history_append(spark, small_dir)
+    assert [name for name, plan in plans.items() if "from_json" in plan] == ["records"]
