@@ -63,3 +63,9 @@ def test_history_append_decodes_landings_once(spark, small_dir, monkeypatch):
     plans = persisted_plans(monkeypatch)
     gold_queries.history_append(spark, small_dir)
     assert [name for name, plan in plans.items() if "from_json" in plan] == ["records"]
+
+
+def test_current_upsert_decodes_landings_once(spark, small_dir, monkeypatch):
+    plans = persisted_plans(monkeypatch)
+    gold_queries.current_upsert(spark, small_dir)
+    assert sum(plan.count("from_json") for plan in plans.values()) == 1
