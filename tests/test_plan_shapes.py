@@ -69,3 +69,9 @@ def test_current_upsert_decodes_landings_once(spark, small_dir, monkeypatch):
     plans = persisted_plans(monkeypatch)
     gold_queries.current_upsert(spark, small_dir)
     assert sum(plan.count("from_json") for plan in plans.values()) == 1
+
+
+def test_late_arrival_report_decodes_landings_once(spark, small_dir, monkeypatch):
+    plans = persisted_plans(monkeypatch)
+    report = landing_reads.late_arrival_report(spark, small_dir)
+    assert sum(plan.count("from_json") for plan in [*plans.values(), plan_text(report)]) == 1
