@@ -75,3 +75,7 @@ def test_late_arrival_report_decodes_landings_once(spark, small_dir, monkeypatch
     plans = persisted_plans(monkeypatch)
     report = landing_reads.late_arrival_report(spark, small_dir)
     assert sum(plan.count("from_json") for plan in [*plans.values(), plan_text(report)]) == 1
+
+
+def test_precision_loss_report_decodes_landings_once(spark, small_dir):
+    assert plan_text(landing_reads.precision_loss_report(spark, small_dir)).count("from_json") == 1
