@@ -21,8 +21,9 @@ from pyspark.sql.types import StructType
 from quotelake.functions import times
 from quotelake.operators import conform, silver
 from quotelake.operators.load import last_arrival, upsert
-from quotelake.schemas import CURRENT, column_names
+from quotelake.schemas import CURRENT, LANDINGS, column_names
 from quotelake.sources import epoch_log, silver_store
+from quotelake.sources.workspace import Workspace
 
 
 def loadable(batch: DataFrame, window_origin: str, window_minutes: int) -> DataFrame:
@@ -34,10 +35,14 @@ def loadable(batch: DataFrame, window_origin: str, window_minutes: int) -> DataF
 def first_seen(batch: DataFrame, root: str, epoch_id: int) -> DataFrame:
     """The distinct landings of a micro-batch that no earlier one held.  The
     landings of every micro-batch are kept beside the monitor's output; only
-    the delivery windows of this one are looked up."""
-    rows = silver.with_landing_id(silver.distinct_landings(batch))
+    the delivery windows of this one are looked up.
+
+    The landings themselves are shuffled once, by the columns that serve both
+    removing repeats and the lookup."""
+    landed = silver.with_landing_id(batch.select(*column_names(LANDINGS)))
+    rows = landed.repartition("batch_id", "landing_id").distinct()
     memory = f"{root.rstrip('/')}-seen"
-    epoch_log.write_epoch(rows.select("batch_id", "landing_id").sort("batch_id"), memory, epoch_id)
+    epoch_log.write_epoch(landed.select("batch_id", "landing_id").sort("batch_id"), memory, epoch_id)
     seen = epoch_log.read_epochs(batch.sparkSession, memory, _struct("batch_id long, landing_id long"))
     ends = seen.where(F.col("epoch") == epoch_id).agg(F.min("batch_id"), F.max("batch_id")).first()
     earlier = seen.where((F.col("epoch") < epoch_id) & F.col("batch_id").between(*ends))

@@ -79,3 +79,12 @@ def test_late_arrival_report_decodes_landings_once(spark, small_dir, monkeypatch
 
 def test_precision_loss_report_decodes_landings_once(spark, small_dir):
     assert plan_text(landing_reads.precision_loss_report(spark, small_dir)).count("from_json") == 1
+
+
+def test_first_seen_landings_are_dealt_by_the_key_of_their_lookup(spark, small_dir, tmp_path):
+    batch = tables.landings(spark, small_dir)
+    monitors.first_seen(batch, str(tmp_path / "monitor"), 0)
+    seen = monitors.first_seen(batch, str(tmp_path / "monitor"), 1)
+    assert seen.isEmpty()
+    shuffles = [line for line in plan_text(seen).splitlines() if "Exchange hashpartitioning(" in line]
+    assert not any("payload" in line for line in shuffles)
