@@ -151,9 +151,13 @@ class SilverStream:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         decoded = silver.decode(silver.with_landing_id(silver.distinct_landings(batch)))
-        refused = decoded.where(F.col("reason").isNotNull()).select(
+        # decoded once: the Silver files, the quarantine and the list of taken landings all read it
+        staged = Workspace(self.spark, f"{self.root.rstrip('/')}-staged").persist(
+            decoded.select(*silver.quote_columns(F.col("doc")), *silver.LINEAGE, "run_id", "landing_id", "reason"),
+            f"epoch-{epoch_id}")
+        refused = staged.where(F.col("reason").isNotNull()).select(
             "object_key", "batch_id", "pair", F.lit("silver").alias("stage"), "reason", "landed_at", "landing_id")
-        silver_store.write(self.spark, self.root, silver.accepted(decoded, ("landing_id", "run_id")), refused)
+        silver_store.write(self.spark, self.root, staged.where(F.col("reason").isNull()), refused)
 
     def table(self) -> DataFrame:
         return silver_store.scan(self.spark, self.root)

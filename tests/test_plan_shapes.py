@@ -88,3 +88,10 @@ def test_first_seen_landings_are_dealt_by_the_key_of_their_lookup(spark, small_d
     assert seen.isEmpty()
     shuffles = [line for line in plan_text(seen).splitlines() if "Exchange hashpartitioning(" in line]
     assert not any("payload" in line for line in shuffles)
+
+
+def test_silver_stream_decodes_a_micro_batch_once(spark, small_dir, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(silver_store, "write", lambda spark, root, *tables: written.extend(map(plan_text, tables)))
+    monitors.SilverStream(spark, str(tmp_path / "silver"))(tables.landings(spark, small_dir), 0)
+    assert len(written) == 2 and not any("from_json" in plan for plan in written)
