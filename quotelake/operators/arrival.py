@@ -52,9 +52,15 @@ def in_parts(rows: DataFrame, order: list[str], parts: int, work: Workspace) ->
     Rows are sorted over all tasks and numbered within each; only the row
     counts of the tasks come together to number them as a whole.
     """
-    index = F.monotonically_increasing_id()
-    numbered = work.persist(rows.orderBy(*order).select(
-        "*", F.shiftright(index, 33).alias("_task"), (index.bitwiseAND((1 << 33) - 1) + 1).alias("_row")), "numbered")
+    numbered = rows.orderBy(*order).withColumn("_number", F.monotonically_increasing_id())
+    return numbered_in_parts(work.persist(numbered, "numbered"), "_number", parts, work).drop("_number")
+
+
+def numbered_in_parts(rows: DataFrame, number: str, parts: int, work: Workspace) -> DataFrame:
+    """``in_parts`` for stored rows with a ``number`` of the task that sorted
+    them and the position there (the lower 33 bits)."""
+    index = F.col(number)
+    numbered = rows.withColumns({"_task": F.shiftright(index, 33), "_row": index.bitwiseAND((1 << 33) - 1) + 1})
     sizes = numbered.groupBy("_task").agg(F.count(F.lit(1)).alias("_size"))
     total = numbered.count()
     before = sizes.select("_task", (F.sum("_size").over(Window.orderBy("_task")) - F.col("_size")).alias("_before"))

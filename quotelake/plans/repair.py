@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from quotelake.operators import arrival, conform
 from quotelake.operators import history as hist
 from quotelake.operators.load import CHANGE_COLUMNS, HISTORY_COLUMNS, upsert
-from quotelake.operators.silver import ARRIVAL
 from quotelake.plans import jobs
 from quotelake.plans.schedule import window_number
 from quotelake.sources import silver_store
@@ -23,7 +22,7 @@ def incremental_load_job(spark: SparkSession, landings: DataFrame, zones: jobs.Z
     """Loads a backlog in ``runs`` equal parts in arrival order, each onto the
     Gold state that the one before left.  Parts may end inside a delivery
     window.  Run k is stamped ``first_load`` plus k - 1 hours."""
-    staged = arrival.in_parts(jobs.stage_landings(zones.work, landings), ARRIVAL, runs, zones.work)
+    staged = arrival.numbered_in_parts(jobs.stage_landings(zones.work, landings), "arrival_number", runs, zones.work)
     for part in range(runs):
         load_part(spark, staged.where(F.col("part") == part).drop("part"), zones, store,
                   first_load + dt.timedelta(hours=part))

@@ -9,6 +9,7 @@ from quotelake.functions.once import with_columns_once
 from quotelake.operators import coverage, load, silver
 from quotelake.plans import gold_queries, landing_reads, params
 from quotelake.plans.landing_reads import loadable_rows
+from quotelake.schemas import AMOUNT_FIELDS
 from quotelake.sources import silver_store, tables
 from quotelake.sources.workspace import Workspace
 from quotelake.streaming import monitors
@@ -59,6 +60,18 @@ def test_history_numbers_rise_in_arrival_order(spark, small_dir):
     assert len({r.load_seq for r in numbered}) == loadable_rows(spark, small_dir).count()
 
 
+def test_each_amount_is_converted_once(spark, small_dir):
+    plan = plan_text(silver.decode(tables.landings(spark, small_dir)))
+    assert plan.count("as double") == len(AMOUNT_FIELDS)
+
+
+def test_gold_load_does_not_sort_its_quotes_again(spark, small_dir, monkeypatch):
+    plans = persisted_plans(monkeypatch)
+    gold_queries.load_gold(spark, small_dir)
+    assert "arrival_number" in plans["staged_landings"]
+    assert not any("rangepartitioning" in plan for name, plan in plans.items() if name != "staged_landings")
+
+
 def test_history_append_decodes_landings_once(spark, small_dir, monkeypatch):
     plans = persisted_plans(monkeypatch)
     gold_queries.history_append(spark, small_dir)
